@@ -97,8 +97,8 @@ def cells_to_sessions(cells: DataFrame) -> DataFrame:
     parts = F.split(q, "_")
     n = F.size(parts)
     ok = n >= 4
-    ms = F.when(ok, F.coalesce(F.try_cast(F.get(parts, 1), "long"), F.lit(0))).otherwise(F.lit(0)).cast("long")
-    seq = F.when(ok, F.coalesce(F.try_cast(F.get(parts, n - 1), "int"), F.lit(0))).otherwise(F.lit(0)).cast("int")
+    ms = F.when(ok, F.coalesce(F.get(parts, 1).try_cast("long"), F.lit(0))).otherwise(F.lit(0)).cast("long")
+    seq = F.when(ok, F.coalesce(F.get(parts, n - 1).try_cast("int"), F.lit(0))).otherwise(F.lit(0)).cast("int")
     middle = F.array_join(F.slice(parts, 3, F.greatest(n - 3, F.lit(0))), "_")
     ptype = F.when(ok & (F.coalesce(middle, F.lit("")) != ""), middle).otherwise(F.lit("unknown"))
     # A millisecond value outside the timestamp range (for example the 0 of a
