@@ -6,13 +6,38 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DataType, MapType, StructType
+
+
+def _has_map(t: DataType) -> bool:
+    if isinstance(t, MapType):
+        return True
+    if isinstance(t, ArrayType):
+        return _has_map(t.elementType)
+    if isinstance(t, StructType):
+        return any(_has_map(f.dataType) for f in t.fields)
+    return False
 
 
 def distinct_by(df: DataFrame, key: str) -> DataFrame:
-    """One row per key.  The shop's repeated rows are identical copies, so any
-    copy is the row; the shuffle is on the key and is reused by later
-    operators grouping on the same key."""
-    return df.dropDuplicates([key])
+    """One row per ``key`` for tables whose repeated keys are identical copies.
+
+    Identical copies make this a plain ``distinct()`` over the projected
+    columns, which plans as a hash aggregate (map-side combine, no sort).
+    Keeping one copy per key with ``dropDuplicates`` would instead carry the
+    other columns through ``first()``, which for arrays and strings falls back
+    to a sort-based aggregate on both sides of the shuffle.  Top-level map
+    columns, which cannot be grouped on, travel as sorted entry arrays.
+    """
+    fields = df.schema.fields
+    if any(_has_map(f.dataType) and not isinstance(f.dataType, MapType) for f in fields):
+        return df.dropDuplicates([key])
+    maps = [f.name for f in fields if isinstance(f.dataType, MapType)]
+    if not maps:
+        return df.distinct()
+    enc = df.select(*[F.array_sort(F.map_entries(F.col(c))).alias(c) if c in maps else F.col(c) for c in df.columns])
+    return enc.distinct().select(
+        *[F.map_from_entries(F.col(c)).alias(c) if c in maps else F.col(c) for c in df.columns])
 
 
 def attach_row(df: DataFrame, one_row: DataFrame) -> DataFrame:

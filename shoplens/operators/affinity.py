@@ -48,7 +48,12 @@ def coview_pairs(sessions: DataFrame) -> DataFrame:
 
 def product_cooccurrence(sessions: DataFrame) -> DataFrame:
     """Sessions per unordered product pair (map-side partial counts, then one shuffle)."""
-    pairs = session_products(sessions).select(F.inline(_pairs()))
+    return cooccurrence_of(session_products(sessions))
+
+
+def cooccurrence_of(products: DataFrame) -> DataFrame:
+    """Pair counts from a ``session_products`` frame."""
+    pairs = products.select(F.inline(_pairs()))
     return pairs.groupBy("product_a", "product_b").agg(F.count("*").alias("co_occurrence_count"))
 
 
@@ -64,9 +69,13 @@ def affinity_baseline(sessions: DataFrame, cooccurrence: DataFrame | None = None
 
     Pair instances are summed as k(k-1)/2 per session, without generating pairs.
     """
-    sp = session_products(sessions)
+    return baseline_of(session_products(sessions), cooccurrence)
+
+
+def baseline_of(sp: DataFrame, cooccurrence: DataFrame | None = None) -> DataFrame:
+    """The baseline row from a ``session_products`` frame (and its pair counts)."""
     if cooccurrence is None:
-        cooccurrence = product_cooccurrence(sessions)
+        cooccurrence = cooccurrence_of(sp)
     n_products = sp.select(F.explode("products").alias("p")).distinct().agg(
         F.count("*").alias("distinct_products"))
     instances = sp.select(F.size("products").cast("long").alias("k")).agg(
@@ -90,7 +99,7 @@ def affinity_lift(sessions: DataFrame, cooccurrence: DataFrame | None = None) ->
     """
     sp = session_products(sessions)
     if cooccurrence is None:
-        cooccurrence = product_cooccurrence(sessions)
+        cooccurrence = cooccurrence_of(sp)
     s_total = sp.agg(F.count("*").alias("S"))
     per_product = sp.select(F.explode("products").alias("p")).groupBy("p").agg(F.count("*").alias("n"))
     a = per_product.select(F.col("p").alias("product_a"), F.col("n").alias("count_a"))

@@ -49,10 +49,12 @@ def spark_analysis_job(spark: SparkSession, root: str, out_dir: str, k_pairs: in
     orders = cleaning.clean_transactions(read_declared(spark, root, T.TRANSACTIONS))
     users = read_declared(spark, root, T.USERS)
 
-    cooc_path = storage.write_version(A.product_cooccurrence(raw_sessions), f"{out}/product_cooccurrence")
-    cooc = spark.read.parquet(cooc_path)
+    # Distinct multi-product sessions and their pair counts are written once and
+    # shared by the pair file and the baseline file.
+    sp = spark.read.parquet(storage.write_version(A.session_products(raw_sessions), f"{out}/_session_products"))
+    cooc = spark.read.parquet(storage.write_version(A.cooccurrence_of(sp), f"{out}/product_cooccurrence"))
     files.write_result_csv(A.top_product_pairs(cooc, k_pairs), f"{out}/product_affinity")
-    files.write_result_csv(A.affinity_baseline(raw_sessions, cooc), f"{out}/affinity_baseline")
+    files.write_result_csv(A.baseline_of(sp, cooc), f"{out}/affinity_baseline")
     states = revenue.top_states(revenue.state_revenue(orders, users), k_states)
     files.write_result_csv(states, f"{out}/state_revenue")
     return files.read_result_csv(spark, f"{out}/state_revenue", files.STATE_REVENUE_CSV_SCHEMA)
