@@ -74,13 +74,33 @@ def build_carts(events: DataFrame) -> DataFrame:
 
 
 def sessionize_events(events: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS) -> DataFrame:
-    """Split each visit key's events into sessions at event-time gaps over ``gap_seconds``."""
+    """Split each visit key's events into sessions at event-time gaps over ``gap_seconds``.
+
+    Skew-safe: ordering work is split by (visit key, hour of event time), so a
+    key with a very large share of the feed is ordered in parallel.  The first
+    event of each hour takes its predecessor from the previous active hour's
+    last event (a window over the small per-key hour table), and session
+    numbers are the per-hour local counts offset by the starts in earlier
+    hours.  Every step is exact.
+    """
     e = distinct_events(events.select("event_id", "session_key", "user_id", "event_time", "event_type"))
-    e = e.filter(F.col("session_key").isNotNull())
-    w = Window.partitionBy("session_key").orderBy("event_time", "event_id")
-    gap = _micros_between(F.col("event_time"), F.lag("event_time").over(w))
-    starts = e.withColumn("_new", F.when(gap.isNull() | (gap > F.lit(gap_seconds * 1000000)), 1).otherwise(0))
-    numbered = starts.withColumn("session_no", F.sum("_new").over(w.rowsBetween(Window.unboundedPreceding, 0)))
+    e = e.filter(F.col("session_key").isNotNull()).withColumn("_h", F.date_trunc("hour", "event_time"))
+    hours = e.groupBy("session_key", "_h").agg(F.max("event_time").alias("_last"))
+    w_hours = Window.partitionBy("session_key").orderBy("_h")
+    hours = hours.select("session_key", "_h", F.lag("_last").over(w_hours).alias("_prev_hour_last"))
+
+    w_in = Window.partitionBy("session_key", "_h").orderBy("event_time", "event_id")
+    prev = F.coalesce(F.lag("event_time").over(w_in), F.col("_prev_hour_last"))
+    gap = _micros_between(F.col("event_time"), prev)
+    flagged = e.join(hours, ["session_key", "_h"]).withColumn(
+        "_new", F.when(prev.isNull() | (gap > F.lit(gap_seconds * 1000000)), 1).otherwise(0))
+    local = flagged.withColumn("_local", F.sum("_new").over(w_in.rowsBetween(Window.unboundedPreceding, 0)))
+
+    starts = local.groupBy("session_key", "_h").agg(F.sum("_new").alias("_starts"))
+    before = F.coalesce(F.sum("_starts").over(w_hours.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    offsets = starts.select("session_key", "_h", before.alias("_before"))
+    numbered = local.join(offsets, ["session_key", "_h"]).withColumn(
+        "session_no", (F.col("_before") + F.col("_local")).cast("int"))
     return numbered.groupBy("session_key", "session_no").agg(
         F.max("user_id").alias("user_id"),
         F.min("event_time").alias("start_time"),
@@ -88,8 +108,8 @@ def sessionize_events(events: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS)
         F.count("*").alias("event_count"),
         F.count_if(F.col("event_type") == PAGE_VIEW).alias("page_views"),
         F.count_if(F.col("event_type") == ADD_TO_CART).alias("cart_adds"),
-    ).select("session_key", F.col("session_no").cast("int").alias("session_no"), "user_id", "start_time", "end_time",
-             "event_count", "page_views", "cart_adds")
+    ).select("session_key", "session_no", "user_id", "start_time", "end_time", "event_count", "page_views",
+             "cart_adds")
 
 
 def product_event_metrics(events: DataFrame) -> DataFrame:

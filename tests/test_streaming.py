@@ -99,3 +99,20 @@ def test_session_file_ingest_survives_restarts(spark):
     got = ingest.ingest_session_files(spark, f"{run}/landing/drop_*", f"{run}/t", f"{run}/c")
     want = sessions.select(*ingest.STORED_COLUMNS).dropDuplicates(["session_id"])
     assert rows(got) == rows(want)
+
+
+def test_hour_split_sessionize_equals_single_window(spark):
+    """The hour-split numbering equals one ordered pass per visit key."""
+    from pyspark.sql import Window
+
+    root = os.path.join(data_root(), "sf0.01")
+    ev = E.distinct_events(T.page_events(spark, root)).filter(F.col("session_key").isNotNull())
+    w = Window.partitionBy("session_key").orderBy("event_time", "event_id")
+    gap = F.unix_micros("event_time") - F.unix_micros(F.lag("event_time").over(w))
+    flags = ev.withColumn("_new", F.when(gap.isNull() | (gap > 1800 * 1000000), 1).otherwise(0))
+    numbered = flags.withColumn("session_no", F.sum("_new").over(w.rowsBetween(Window.unboundedPreceding, 0)))
+    want = numbered.groupBy("session_key", F.col("session_no").cast("int").alias("session_no")).agg(
+        F.min("event_time").alias("start_time"), F.count("*").alias("event_count"))
+    got = E.sessionize_events(T.page_events(spark, root)).select("session_key", "session_no", "start_time",
+                                                                   "event_count")
+    assert rows(got) == rows(want)
