@@ -30,36 +30,48 @@ def _bucket(x: Column) -> Column:
     return (F.signum(d) * mag).cast("long")
 
 
-def rank_quantiles(df: DataFrame, value_col: str, quantiles: Sequence[float], prefix: str) -> DataFrame:
-    """One row with ``<prefix><i>`` = value at position min(floor(n*q_i), n-1).
+def rank_quantiles(df: DataFrame, value_cols: str | Sequence[str], quantiles: Sequence[float],
+                   prefix: str | None = None) -> DataFrame:
+    """One row holding, for every column and quantile, the value at zero-based
+    position min(floor(n*q), n-1) of that column's non-null values.
 
-    Columns are named ``prefix`` + the index of the quantile in ``quantiles``.
-    With no (non-null) values every result is null.
+    Output columns are ``<column>_<i>`` (i = index in ``quantiles``), or
+    ``<prefix><i>`` when a single column and a prefix are given.  All columns
+    are handled in the same two passes; a column without values gives null.
     """
-    vals = df.select(F.col(value_col).alias("v")).filter(F.col("v").isNotNull())
+    cols = [value_cols] if isinstance(value_cols, str) else list(value_cols)
+    vals = df.select(F.inline(F.array(*[
+        F.struct(F.lit(m).alias("m"), F.col(c).cast("decimal(38,6)").alias("v")) for m, c in enumerate(cols)
+    ]))).filter(F.col("v").isNotNull())
     qs = F.array(*[F.struct(F.lit(i).alias("qi"), F.lit(float(q)).alias("q")) for i, q in enumerate(quantiles)])
 
-    hist = vals.groupBy(_bucket(F.col("v")).alias("b")).agg(F.count("*").alias("c"))
-    # The bucket table is small (bounded by the number of log buckets), so a
-    # single ordered window over it is cheap.
-    w = Window.orderBy("b").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    hist = hist.select("b", "c", (F.sum("c").over(w) - F.col("c")).alias("before"),
-                       F.sum("c").over(Window.partitionBy()).alias("n"))
+    hist = vals.groupBy("m", _bucket(F.col("v")).alias("b")).agg(F.count("*").alias("c"))
+    # The bucket table is small (bounded by the number of log buckets per
+    # column), so ordered windows over it are cheap.
+    w = Window.partitionBy("m").orderBy("b").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    hist = hist.select("m", "b", "c", (F.sum("c").over(w) - F.col("c")).alias("before"),
+                       F.sum("c").over(Window.partitionBy("m")).alias("n"))
     targets = (
         hist.select("*", F.inline(qs))
         .withColumn("pos", F.least(F.floor(F.col("n") * F.col("q")).cast("long"), F.col("n") - 1))
         .filter((F.col("before") <= F.col("pos")) & (F.col("pos") < F.col("before") + F.col("c")))
-        .select("qi", "b", (F.col("pos") - F.col("before")).alias("offset"))
+        .select("m", "qi", "b", (F.col("pos") - F.col("before")).alias("offset"))
     )
-    # At most len(quantiles) target rows: a proven bound for the broadcast.
-    cand = vals.withColumn("b", _bucket(F.col("v"))).join(F.broadcast(targets), "b")
-    per_value = cand.groupBy("qi", "offset", "v").agg(F.count("*").alias("c"))
-    w2 = Window.partitionBy("qi").orderBy("v").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    # At most (columns x quantiles) target rows: a proven bound for the broadcast.
+    cand = vals.withColumn("b", _bucket(F.col("v"))).join(F.broadcast(targets), ["m", "b"])
+    per_value = cand.groupBy("m", "qi", "offset", "v").agg(F.count("*").alias("c"))
+    w2 = Window.partitionBy("m", "qi").orderBy("v").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     picked = (
         per_value.withColumn("upto", F.sum("c").over(w2))
         .filter((F.col("upto") - F.col("c") <= F.col("offset")) & (F.col("offset") < F.col("upto")))
-        .select("qi", "v")
-    )
-    return picked.groupBy().agg(
-        *[F.max(F.when(F.col("qi") == i, F.col("v"))).alias(f"{prefix}{i}") for i in range(len(quantiles))]
+        .select("m", "qi", "v")
     )
+    types = dict(df.dtypes)
+
+    def name(c: str, i: int) -> str:
+        return f"{prefix}{i}" if (prefix is not None and len(cols) == 1) else f"{c}_{i}"
+
+    return picked.groupBy().agg(*[
+        F.max(F.when((F.col("m") == m) & (F.col("qi") == i), F.col("v"))).cast(types[c]).alias(name(c, i))
+        for m, c in enumerate(cols) for i in range(len(quantiles))
+    ])

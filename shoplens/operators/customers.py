@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoplens.functions.columns import MONEY
-from shoplens.functions.frames import attach_row
+from shoplens.functions.frames import attach_row, distinct_by
 from shoplens.functions.quantiles import rank_quantiles
 from shoplens.operators.cleaning import COMPLETED, completed_transactions
 
@@ -44,14 +44,12 @@ def user_lifetime_summary(transactions: DataFrame, status: str = COMPLETED) -> D
 
 def segmentation_thresholds(summary: DataFrame, high: float = HIGH_Q, mid: float = MID_Q) -> DataFrame:
     """p80 and p40 of buyer spend and order count by the rank rule; all 0 without buyers."""
-    spend = rank_quantiles(summary, "total_spent", [high, mid], "s")
-    count = rank_quantiles(summary, "transaction_count", [high, mid], "c")
-    both = attach_row(spend, count)
-    return both.select(
-        F.coalesce(F.col("s0"), F.lit(0)).cast(MONEY).alias("spend_p80"),
-        F.coalesce(F.col("s1"), F.lit(0)).cast(MONEY).alias("spend_p40"),
-        F.coalesce(F.col("c0"), F.lit(0)).cast("long").alias("count_p80"),
-        F.coalesce(F.col("c1"), F.lit(0)).cast("long").alias("count_p40"),
+    q = rank_quantiles(summary, ["total_spent", "transaction_count"], [high, mid])
+    return q.select(
+        F.coalesce(F.col("total_spent_0"), F.lit(0)).cast(MONEY).alias("spend_p80"),
+        F.coalesce(F.col("total_spent_1"), F.lit(0)).cast(MONEY).alias("spend_p40"),
+        F.coalesce(F.col("transaction_count_0"), F.lit(0)).cast("long").alias("count_p80"),
+        F.coalesce(F.col("transaction_count_1"), F.lit(0)).cast("long").alias("count_p40"),
     )
 
 
@@ -109,32 +107,41 @@ def preferred_category(transactions: DataFrame, products: DataFrame, categories:
                        status: str = COMPLETED) -> DataFrame:
     """Per buyer, the category on most completed order lines (ties: name, then id).
 
-    The winner per user is a min over (-lines, name, id) structs, an ordinary
-    aggregate with partial aggregation instead of a per-user window.
+    The fixed category table is ranked by (name, id) once; each (user,
+    category) count is packed with that rank into one bigint
+    ``-count * 2^20 + rank`` so the per-user winner is a plain ``min`` -- a
+    hash aggregate with map-side combining, no per-user window or sort.
     """
     lines = (
-        transactions.filter(F.col("status") == F.lit(status))
-        .select("transaction_id", "user_id", "items")
-        .dropDuplicates(["transaction_id"])
+        distinct_by(
+            transactions.filter(F.col("status") == F.lit(status)).select("transaction_id", "user_id", "items"),
+            "transaction_id")
         .filter(F.col("user_id").isNotNull())
         .select("user_id", F.explode("items").alias("it"))
         .select("user_id", F.col("it.product_id").alias("product_id"))
     )
     prod = products.select("product_id", "category_id")
-    cats = categories.select("category_id", F.col("name").alias("category_name"))
+    # The category table is small and fixed, so ranking it in one window is cheap.
+    ranked = categories.select(
+        "category_id", F.col("name").alias("category_name"),
+        F.row_number().over(Window.orderBy("name", "category_id")).cast("long").alias("_rank"))
     counted = (
         lines.join(prod, "product_id")
-        .join(F.broadcast(cats), "category_id")
-        .groupBy("user_id", "category_id", "category_name")
+        .join(F.broadcast(ranked.select("category_id", "_rank")), "category_id")
+        .groupBy("user_id", "_rank")
         .agg(F.count("*").alias("line_count"))
     )
-    best = counted.groupBy("user_id").agg(
-        F.min(F.struct((-F.col("line_count")).alias("neg"), "category_name", "category_id")).alias("b")
-    )
-    return best.select(
-        "user_id", F.col("b.category_id").alias("category_id"), F.col("b.category_name").alias("category_name"),
-        (-F.col("b.neg")).alias("line_count"),
+    packed = -F.col("line_count") * F.lit(_RANK_SPAN) + F.col("_rank")
+    best = counted.groupBy("user_id").agg(F.min(packed).alias("_best"))
+    unpacked = best.select(
+        "user_id",
+        F.pmod(F.col("_best"), F.lit(_RANK_SPAN)).alias("_rank"),
+        (-F.floor(F.col("_best") / F.lit(_RANK_SPAN))).cast("long").alias("line_count"),
     )
+    return unpacked.join(F.broadcast(ranked), "_rank").select("user_id", "category_id", "category_name", "line_count")
+
+
+_RANK_SPAN = 1 << 20
 
 
 # Spark's sketch answers the 1-based rank ceil(q*n); nudging q up by a hair makes

@@ -126,6 +126,9 @@ def stock_ledger(transactions: DataFrame, products: DataFrame, hot_rows: int = 1
         F.count("*").alias("_n"), F.min("timestamp").alias("_t0"), F.max("timestamp").alias("_t1"))
     req = req.join(stats, "product_id")
     hot = F.col("_n") > F.lit(hot_rows)
+    # One tiny aggregate decides whether the chunked path is needed at all, so
+    # the common plan carries no idle hot-product stages.
+    any_hot = stats.filter(F.col("_n") > F.lit(hot_rows)).limit(1).count() > 0
 
     cold = (
         req.filter(~hot)
@@ -135,6 +138,9 @@ def stock_ledger(transactions: DataFrame, products: DataFrame, hot_rows: int = 1
         .mapInPandas(_fold_sorted_partition, LEDGER_SCHEMA)
     )
 
+    if not any_hot:
+        return cold
+
     span = F.unix_micros("_t1") - F.unix_micros("_t0") + F.lit(1)
     n_chunks = F.ceil(F.col("_n") / F.lit(chunk_rows))
     chunk = F.floor((F.unix_micros("timestamp") - F.unix_micros("_t0")) * n_chunks / span).cast("long")
