@@ -24,7 +24,7 @@ def distinct_orders(transactions: DataFrame) -> DataFrame:
 def clean_sessions(sessions: DataFrame) -> DataFrame:
     """Sessions with a null referrer read as 'direct', device type and state pulled out.
 
-    Every row is judged on its own: a bad value nulls that field only.
+    Every row is kept on its own merits: a bad value nulls that field only.
     """
     s = sessions.select(
         "session_id", "user_id", "start_time", "end_time", "duration_seconds",

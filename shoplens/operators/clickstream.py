@@ -217,3 +217,22 @@ def approx_daily_visitors(sessions: DataFrame, rsd: float = 0.01) -> DataFrame:
         F.approx_count_distinct("user_id", rsd).cast("double").alias("approx_visitors"),
         F.count_distinct("session_id").alias("sessions"),
     )
+
+
+def referrer_funnel(sessions: DataFrame) -> DataFrame:
+    """Per referrer (null read as 'direct'): sessions, sessions with a cart, sessions
+    stored as converted, and the two rates between the stages."""
+    s = distinct_sessions(sessions.select("session_id", "referrer", "cart_contents", "conversion_status"))
+    per = s.select(
+        F.coalesce(F.col("referrer"), F.lit("direct")).alias("referrer"),
+        (cart_size("cart_contents") > 0).alias("_cart"),
+        (F.col("conversion_status") == F.lit(CONVERTED)).alias("_conv"),
+    )
+    agg = per.groupBy("referrer").agg(
+        F.count("*").alias("sessions"), F.count_if("_cart").alias("cart_sessions"),
+        F.count_if("_conv").alias("converted_sessions"))
+    return agg.select(
+        "referrer", "sessions", "cart_sessions", "converted_sessions",
+        pct("cart_sessions", "sessions").alias("view_to_cart_rate"),
+        pct("converted_sessions", "cart_sessions").alias("cart_to_conversion_rate"),
+    )

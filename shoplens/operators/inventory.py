@@ -120,7 +120,7 @@ def _replay(pdf: pd.DataFrame) -> pd.DataFrame:
 
 def stock_ledger(transactions: DataFrame, products: DataFrame, hot_rows: int = 1_000_000,
                  chunk_rows: int = 100_000) -> DataFrame:
-    """One row per request with its verdict and the stock left after it."""
+    """One row per request: accepted or not, and the stock left after it."""
     req = stock_requests(transactions, products)
     stats = req.groupBy("product_id").agg(
         F.count("*").alias("_n"), F.min("timestamp").alias("_t0"), F.max("timestamp").alias("_t1"))

@@ -115,3 +115,27 @@ def dataset_totals(products: DataFrame, transactions: DataFrame) -> DataFrame:
     orders = distinct_orders(transactions.select("transaction_id", "total"))
     rev = orders.agg(F.sum("total").cast(MONEY).alias("all_status_revenue"), F.count("*").alias("order_count"))
     return one_row(stock, rev)
+
+
+def category_gross_margin(transactions: DataFrame, product_docs: DataFrame, status: str = COMPLETED) -> DataFrame:
+    """Per (date, category) over completed orders: item revenue and estimated gross
+    margin, the sum of line subtotal times the product's subcategory margin.
+
+    Margins are applied as exact decimals (6 places) and the sum is rounded
+    half-up to cents; lines of unknown products add revenue but no margin.
+    """
+    orders = distinct_orders(
+        transactions.filter(F.col("status") == F.lit(status)).select("transaction_id", "timestamp", "items"))
+    lines = orders.select(F.to_date("timestamp").alias("date"), F.inline("items")).select(
+        "date", "product_id", "subtotal")
+    look = product_docs.select(
+        F.col("product_id").alias("_pid"), F.col("category.id").alias("category_id"),
+        F.col("category.name").alias("category_name"),
+        F.col("category.subcategory.profit_margin").cast("decimal(10,6)").alias("_margin"))
+    j = lines.join(look, lines["product_id"] == look["_pid"], "left")
+    agg = j.groupBy("date", "category_id", "category_name").agg(
+        F.sum("subtotal").alias("_rev"), F.sum(F.col("subtotal") * F.col("_margin")).alias("_gm"))
+    return agg.select(
+        "date", "category_id", "category_name", F.col("_rev").cast(MONEY).alias("revenue"),
+        F.round("_gm", 2).cast(MONEY).alias("gross_margin"),
+    )

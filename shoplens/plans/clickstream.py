@@ -54,6 +54,10 @@ def approx_daily_visitors(spark: SparkSession, root: str) -> DataFrame:
     return K.approx_daily_visitors(T.sessions(spark, root))
 
 
+def referrer_funnel(spark: SparkSession, root: str) -> DataFrame:
+    return K.referrer_funnel(T.sessions(spark, root))
+
+
 def sessions_to_cells(spark: SparkSession, root: str) -> DataFrame:
     return cells.sessions_to_cells(T.sessions(spark, root))
 
@@ -194,3 +198,17 @@ FROM m, LATERAL (VALUES ('views', CAST(views AS VARCHAR)), ('carts', CAST(carts
                         ('purchases', CAST(purchases AS VARCHAR)), ('conversion_rate', CAST(conversion_rate AS VARCHAR)))
      x(q, v)
 """
+
+REFERRER_FUNNEL_SQL = _SESSIONS + """
+, a AS (SELECT coalesce(referrer, 'direct') AS referrer, count(*) AS sessions,
+               count(*) FILTER (WHERE coalesce(cardinality(cart_contents), 0) > 0) AS cart_sessions,
+               count(*) FILTER (WHERE conversion_status = 'converted') AS converted_sessions
+        FROM s GROUP BY 1)
+SELECT referrer, sessions, cart_sessions, converted_sessions,
+       CAST((CAST(cart_sessions AS HUGEINT) * 20000 + sessions) // (2 * sessions) AS DOUBLE) / 100
+         AS view_to_cart_rate,
+       CASE WHEN cart_sessions > 0
+            THEN CAST((CAST(converted_sessions AS HUGEINT) * 20000 + cart_sessions) // (2 * cart_sessions) AS DOUBLE) / 100
+            ELSE 0.0 END AS cart_to_conversion_rate
+FROM a
+"""

@@ -31,6 +31,13 @@ def category_revenue_trend(spark: SparkSession, root: str, n: int = 5) -> DataFr
     return S.category_revenue_trend(daily, S.top_categories(daily, n))
 
 
+def category_gross_margin(spark: SparkSession, root: str) -> DataFrame:
+    from shoplens.operators.documents import product_documents
+
+    docs = product_documents(T.products(spark, root), T.categories(spark, root))
+    return S.category_gross_margin(T.transactions(spark, root), docs)
+
+
 def dataset_totals(spark: SparkSession, root: str) -> DataFrame:
     return S.dataset_totals(T.products(spark, root), T.transactions(spark, root))
 
@@ -82,3 +89,22 @@ SELECT (SELECT CAST(sum(current_stock) AS BIGINT) FROM shop_products) AS remaini
           FROM shop_transactions WHERE transaction_id IS NOT NULL)) AS all_status_revenue,
        (SELECT count(DISTINCT transaction_id) FROM shop_transactions) AS order_count
 """
+
+CATEGORY_GROSS_MARGIN_SQL = """
+WITH o AS (
+  SELECT DISTINCT ON (transaction_id) transaction_id, "timestamp", items FROM shop_transactions
+  WHERE status = 'completed'
+),
+l AS (SELECT CAST(timezone('UTC', "timestamp") AS DATE) AS date, unnest(items) AS it FROM o),
+p AS (
+  SELECT p.product_id, p.category_id,
+         CASE WHEN c.category_id IS NULL THEN 'Unknown' ELSE c.name END AS category_name,
+         CAST(coalesce((SELECT s.profit_margin FROM unnest(c.subcategories) AS x(s)
+                        WHERE s.subcategory_id = p.subcategory_id LIMIT 1), 0.0) AS DECIMAL(10,6)) AS margin
+  FROM shop_products p LEFT JOIN shop_categories c ON p.category_id = c.category_id
+)
+SELECT l.date, p.category_id, p.category_name, CAST(sum(l.it.subtotal) AS DECIMAL(18,2)) AS revenue,
+       CAST(round(sum(l.it.subtotal * p.margin), 2) AS DECIMAL(18,2)) AS gross_margin
+FROM l LEFT JOIN p ON l.it.product_id = p.product_id
+GROUP BY ALL
+"""

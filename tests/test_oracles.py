@@ -35,6 +35,8 @@ CASES = {
     "top_category_sales": (sales.top_category_sales, sales.TOP_CATEGORY_SALES_SQL),
     "category_revenue_trend": (sales.category_revenue_trend, sales.CATEGORY_REVENUE_TREND_SQL),
     "dataset_totals": (sales.dataset_totals, sales.DATASET_TOTALS_SQL),
+    "category_gross_margin": (sales.category_gross_margin, sales.CATEGORY_GROSS_MARGIN_SQL),
+    "referrer_funnel": (clickstream.referrer_funnel, clickstream.REFERRER_FUNNEL_SQL),
     "state_revenue": (revenue.state_revenue, revenue.STATE_REVENUE_SQL),
     "top_states": (revenue.top_states, revenue.TOP_STATES_SQL),
     "revenue_per_user": (revenue.revenue_per_user, revenue.REVENUE_PER_USER_SQL),
