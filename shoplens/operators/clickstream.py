@@ -23,16 +23,18 @@ CHECKOUT_PAGES = ("checkout", "confirmation")
 _CONTRIB = "array<struct<product_id:string,views:int,carts:int,purchases:bigint>>"
 
 
-def product_daily_metrics(sessions: DataFrame) -> DataFrame:
+def product_daily_metrics(sessions: DataFrame, already_distinct: bool = False) -> DataFrame:
     """Per product and session-start date: views, carts, purchases and conversion rate.
 
     views counts page views naming the product (repeats count); carts counts
     sessions holding it in the cart; purchases sums cart units of converted
-    sessions (a null quantity counts 1).  Both kinds of contribution come out
+    sessions (a null quantity counts 1).  ``already_distinct`` skips the
+    de-duplication for a session table stored one row per session.  Both kinds of contribution come out
     of one generator per session and meet in a single partially-aggregated sum.
     """
-    s = distinct_sessions(sessions.select("session_id", "start_time", "page_views", "cart_contents",
-                                          "conversion_status"))
+    s = sessions.select("session_id", "start_time", "page_views", "cart_contents", "conversion_status")
+    if not already_distinct:
+        s = distinct_sessions(s)
     converted = F.col("conversion_status") == F.lit(CONVERTED)
     views = F.transform(
         F.filter("page_views", lambda v: v["product_id"].isNotNull()),

@@ -109,7 +109,7 @@ def clickstream_store_load(spark: SparkSession, session_paths: list[str], out_di
     distinct = cleaning.distinct_sessions(sessions)
     files.write_clustered(distinct, f"{out}/user_sessions", "user_id", "start_time")
     stored = files.read_table(spark, f"{out}/user_sessions")
-    metrics = clickstream.product_daily_metrics(stored)
+    metrics = clickstream.product_daily_metrics(stored, already_distinct=True)
     laid = metrics.repartitionByRange("product_id").sortWithinPartitions("product_id", "date")
     storage.write_version(laid, f"{out}/product_metrics")
     return files.read_table(spark, f"{out}/product_metrics")

@@ -46,7 +46,7 @@ class VersionedBatchSink:
         w = df.write.mode("errorifexists")
         if self.partition_by:
             w = w.partitionBy(*self.partition_by)
-        w.parquet(f"{self._batch_dir(batch_id)}/attempt={uuid.uuid4().hex}")
+        w.parquet(f"{self._batch_dir(batch_id)}/attempt=a{uuid.uuid4().hex}")
         return True
 
     def committed_paths(self, spark: SparkSession, before: int | None = None) -> list[tuple[int, str]]:
@@ -63,13 +63,31 @@ class VersionedBatchSink:
         return out
 
     def read(self, spark: SparkSession, schema, before: int | None = None) -> DataFrame:
-        """All committed rows, with the batch number in ``_batch``."""
+        """All committed rows, with the batch number in ``_batch``.
+
+        The committed attempt folders are read as one table below the sink's
+        folder, so ``batch`` (and any ``partition_by`` column) are partition
+        columns that filters can prune on.
+        """
         parts = self.committed_paths(spark, before)
+        if self.partition_by:
+            # A batch without rows has no partition folders; leave it out so
+            # every path read has the same partition layout.
+            key = f"{self.partition_by[0]}="
+            parts = [(n, p) for n, p in parts if any(d.startswith(key) for d in storage.list_dirs(spark, p))]
         if not parts:
             return spark.createDataFrame([], schema).withColumn(BATCH_COL, F.lit(0).cast("long"))
-        df = spark.read.schema(schema).parquet(*[p for _, p in parts])
-        batch = F.regexp_extract(F.col("_metadata.file_path"), r"/batch=(\d+)/", 1).cast("long")
-        return df.withColumn(BATCH_COL, batch)
+        df = spark.read.option("basePath", self.target).schema(schema).parquet(*[p for _, p in parts])
+        names = [f.name for f in spark.createDataFrame([], schema).schema.fields]
+        return df.select(*names, F.col("batch").cast("long").alias(BATCH_COL))
+
+    def read_batch(self, spark: SparkSession, schema, batch_id: int) -> DataFrame:
+        """The committed rows of one batch (empty if it is not committed)."""
+        p = self.committed(spark, batch_id)
+        if p is None or (self.partition_by and not any(
+                d.startswith(f"{self.partition_by[0]}=") for d in storage.list_dirs(spark, p))):
+            return spark.createDataFrame([], schema)
+        return spark.read.schema(schema).parquet(p)
 
     def read_latest(self, spark: SparkSession, schema, keys: Sequence[str]) -> DataFrame:
         """Rows of the newest batch that wrote each key (running results)."""

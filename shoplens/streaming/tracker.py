@@ -37,7 +37,8 @@ METRICS_SCHEMA = "product_id string, date date, views bigint, cart_adds bigint,
 VISIT_SCHEMA = "date date, session_key string, cart boolean, checkout boolean, confirmation boolean"
 SESSION_SCHEMA = ("session_key string, session_no int, user_id string, start_time timestamp, end_time timestamp, "
                   "event_count bigint, page_views bigint, cart_adds bigint")
-STORE_SCHEMA = "event_id bigint, session_key string, user_id string, event_time timestamp, event_type string"
+STORE_SCHEMA = ("event_id bigint, session_key string, user_id string, event_time timestamp, event_type string, "
+                "_d date")
 LATE_SCHEMA = "event_id bigint, event_time timestamp, received_at timestamp, lateness_seconds bigint, kind string"
 
 
@@ -119,20 +120,23 @@ def visit_funnel(spark: SparkSession, source: FeedSource, work: str) -> DataFram
 def sessionize(spark: SparkSession, source: FeedSource, work: str,
                gap_seconds: int = E.SESSION_GAP_SECONDS) -> DataFrame:
     """Event-time sessions per visit key over the whole stream, late events included."""
-    store = VersionedBatchSink(f"{work}/session_events")
+    # Stored events are partitioned by event date: a repeat delivery is an
+    # identical row, so the check for already-stored events only needs the
+    # dates present in the batch, and the join on (date, event_id) lets
+    # dynamic partition pruning skip every other date.
+    store = VersionedBatchSink(f"{work}/session_events", partition_by=["_d"])
     out = VersionedBatchSink(f"{work}/sessions")
 
     def handle(batch: DataFrame, n: int) -> None:
         spark_ = batch.sparkSession
         fresh = batch.filter(F.col("session_key").isNotNull()).select(
-            "event_id", "session_key", "user_id", "event_time", "event_type").dropDuplicates(["event_id"])
-        earlier = store.read(spark_, STORE_SCHEMA, before=n).drop("_batch")
-        fresh = fresh.join(earlier.select("event_id"), "event_id", "left_anti")
-        store.write(fresh, n)
-        stored = store.read(spark_, STORE_SCHEMA, before=n + 1).drop("_batch")
-        touched = store.read(spark_, STORE_SCHEMA).filter(F.col("_batch") == n).select("session_key").distinct()
-        events = stored.join(touched, "session_key", "left_semi")
-        out.write(E.sessionize_events(events, gap_seconds), n)
+            "event_id", "session_key", "user_id", "event_time", "event_type",
+            F.to_date("event_time").alias("_d")).dropDuplicates(["event_id"])
+        earlier = store.read(spark_, STORE_SCHEMA, before=n).select("_d", "event_id")
+        store.write(fresh.join(earlier, ["_d", "event_id"], "left_anti"), n)
+        touched = store.read_batch(spark_, STORE_SCHEMA, n).select("session_key").distinct()
+        events = store.read(spark_, STORE_SCHEMA, before=n + 1).drop("_batch", "_d")
+        out.write(E.sessionize_events(events.join(touched, "session_key", "left_semi"), gap_seconds), n)
 
     _run(source.stream(spark).writeStream.foreachBatch(handle), f"{work}/_checkpoint_sessions")
     return out.read_latest(spark, SESSION_SCHEMA, ["session_key"])
