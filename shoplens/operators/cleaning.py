@@ -99,6 +99,11 @@ def lookup_user_transactions(transactions: DataFrame, user_id: str) -> DataFrame
     return distinct_orders(t)
 
 
+def lookup_transaction(transactions: DataFrame, transaction_id: str) -> DataFrame:
+    """One order by id (the equality filter reaches the Parquet scan)."""
+    return distinct_orders(transactions.filter(F.col("transaction_id") == F.lit(transaction_id)))
+
+
 def sample_transaction(transactions: DataFrame, status: str = COMPLETED) -> DataFrame:
     """The completed order with the smallest transaction_id: a deterministic sample."""
     return (

@@ -148,6 +148,18 @@ def recent_user_sessions(sessions: DataFrame, n: int = 5) -> DataFrame:
     return ranked.select("user_id", "rank", "session_id", "start_time", "duration_seconds", "conversion_status")
 
 
+def user_sessions(sessions: DataFrame, user_id: str, limit: int | None = None) -> DataFrame:
+    """One user's sessions newest first (ties by session_id), optionally the first ``limit``.
+
+    The user filter is pushed into the scan, and on a table written with
+    ``sources.files.write_clustered`` it also skips every file whose user
+    range excludes the user.
+    """
+    s = distinct_sessions(sessions.filter(F.col("user_id") == F.lit(user_id)))
+    s = s.orderBy(*_recent_order())
+    return s.limit(limit) if limit is not None else s
+
+
 def user_session_summary(sessions: DataFrame, k: int = 5) -> DataFrame:
     """Per user: distinct sessions and the ids of the ``k`` latest, newest first."""
     s = distinct_sessions(sessions.filter(F.col("user_id").isNotNull()).select("user_id", "session_id", "start_time"))

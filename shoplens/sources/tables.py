@@ -48,3 +48,25 @@ def transactions(spark: SparkSession, root: str) -> DataFrame:
 
 def page_events(spark: SparkSession, root: str) -> DataFrame:
     return read(spark, root, PAGE_EVENTS)
+
+
+def register_views(spark: SparkSession, root: str, prefix: str = "") -> list[str]:
+    """Expose the cleaned tables to ad hoc SQL as temporary views.
+
+    Views: categories, products, users, sessions, transactions (one row per
+    key, ids present) and page_events (one row per event).  They are lazy, so
+    a SQL query only scans the columns and rows it needs.
+    """
+    from shoplens.operators import cleaning, tracker
+
+    views = {
+        "categories": categories(spark, root),
+        "products": products(spark, root),
+        "users": cleaning.clean_users(users(spark, root)),
+        "sessions": cleaning.clean_sessions(sessions(spark, root)),
+        "transactions": cleaning.clean_transactions(transactions(spark, root)),
+        "page_events": tracker.distinct_events(page_events(spark, root)),
+    }
+    for name, df in views.items():
+        df.createOrReplaceTempView(prefix + name)
+    return [prefix + n for n in views]
