@@ -47,9 +47,23 @@ def from_reversed_millis(c: Column | str) -> Column:
     return F.timestamp_millis(F.lit(MAX_LONG).cast("long") - col_or(c))
 
 
+def utc_date(ts: Column | str) -> Column:
+    """The UTC calendar date of a timestamp, whatever the session time zone.
+
+    Epoch microseconds do not depend on the zone, so whole days since the
+    epoch give the UTC date directly.
+    """
+    return F.date_from_unix_date(F.floor(F.unix_micros(col_or(ts)) / F.lit(86_400_000_000)).cast("int"))
+
+
+def utc_wall_clock(ts: Column | str) -> Column:
+    """The timestamp shifted so that rendering it in the session zone shows UTC time."""
+    return F.to_utc_timestamp(col_or(ts), F.current_timezone())
+
+
 def iso_seconds(ts: Column | str) -> Column:
-    """ISO-8601 text to the second, without zone: 'YYYY-MM-DDTHH:MM:SS'."""
-    return F.date_format(col_or(ts), "yyyy-MM-dd'T'HH:mm:ss")
+    """UTC ISO-8601 text to the second, without zone: 'YYYY-MM-DDTHH:MM:SS'."""
+    return F.date_format(utc_wall_clock(ts), "yyyy-MM-dd'T'HH:mm:ss")
 
 
 def short_name(name: Column | str, limit: int = 25, keep: int = 22) -> Column:

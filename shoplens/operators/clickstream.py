@@ -13,7 +13,7 @@ from decimal import Decimal
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shoplens.functions.columns import MONEY, cart_size, pct
+from shoplens.functions.columns import MONEY, cart_size, pct, utc_date
 from shoplens.functions.frames import distinct_by, ranked_top, top_n_per_key
 from shoplens.operators.cleaning import COMPLETED, distinct_sessions
 
@@ -49,7 +49,7 @@ def product_daily_metrics(sessions: DataFrame, already_distinct: bool = False) -
         ),
     )
     contrib = s.select(
-        F.to_date("start_time").alias("date"),
+        utc_date("start_time").alias("date"),
         F.inline(F.concat(F.coalesce(views, F.array().cast(_CONTRIB)), carts)),
     )
     agg = contrib.groupBy("product_id", "date").agg(
@@ -226,7 +226,7 @@ def price_orders(sessions: DataFrame, discount_rate: float = 0.0) -> DataFrame:
 
 def approx_daily_visitors(sessions: DataFrame, rsd: float = 0.01) -> DataFrame:
     """Per start date: estimated distinct users (HyperLogLog++) and exact distinct sessions."""
-    s = sessions.filter(F.col("user_id").isNotNull()).select(F.to_date("start_time").alias("date"), "user_id", "session_id")
+    s = sessions.filter(F.col("user_id").isNotNull()).select(utc_date("start_time").alias("date"), "user_id", "session_id")
     return s.groupBy("date").agg(
         F.approx_count_distinct("user_id", rsd).cast("double").alias("approx_visitors"),
         F.count_distinct("session_id").alias("sessions"),

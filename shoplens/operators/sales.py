@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shoplens.functions.columns import MONEY
+from shoplens.functions.columns import MONEY, utc_date
 from shoplens.functions.frames import one_row, ranked_top
 from shoplens.operators.cleaning import COMPLETED, distinct_orders
 from shoplens.operators.documents import UNKNOWN
@@ -26,7 +26,7 @@ def daily_sales_by_category(transactions: DataFrame, products: DataFrame, catego
         transactions.filter(F.col("status") == F.lit(status)).select("transaction_id", "timestamp", "items")
     )
     lines = orders.select(
-        "transaction_id", F.to_date("timestamp").alias("date"), F.inline("items")
+        "transaction_id", utc_date("timestamp").alias("date"), F.inline("items")
     ).select("transaction_id", "date", "product_id", "quantity", "subtotal")
     prod = products.select(F.col("product_id").alias("_pid"), F.col("category_id").alias("_cid"))
     cats = categories.select(F.col("category_id").alias("_cat"), F.col("name").alias("_cname"))
@@ -126,7 +126,7 @@ def category_gross_margin(transactions: DataFrame, product_docs: DataFrame, stat
     """
     orders = distinct_orders(
         transactions.filter(F.col("status") == F.lit(status)).select("transaction_id", "timestamp", "items"))
-    lines = orders.select(F.to_date("timestamp").alias("date"), F.inline("items")).select(
+    lines = orders.select(utc_date("timestamp").alias("date"), F.inline("items")).select(
         "date", "product_id", "subtotal")
     look = product_docs.select(
         F.col("product_id").alias("_pid"), F.col("category.id").alias("category_id"),

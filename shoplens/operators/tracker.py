@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shoplens.functions.columns import norm_page_type
+from shoplens.functions.columns import norm_page_type, utc_date
 from shoplens.functions.frames import distinct_by
 
 SESSION_GAP_SECONDS = 30 * 60
@@ -115,7 +115,7 @@ def sessionize_events(events: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS)
 def product_event_metrics(events: DataFrame) -> DataFrame:
     """Per product and event date: views, cart adds and units added."""
     e = events.filter(F.col("product_id").isNotNull())
-    return e.groupBy("product_id", F.to_date("event_time").alias("date")).agg(
+    return e.groupBy("product_id", utc_date("event_time").alias("date")).agg(
         F.count_if(F.col("event_type") == PAGE_VIEW).alias("views"),
         F.count_if(F.col("event_type") == ADD_TO_CART).alias("cart_adds"),
         F.sum(F.when(F.col("event_type") == ADD_TO_CART, F.coalesce(F.col("quantity"), F.lit(0))).otherwise(0))
@@ -132,7 +132,7 @@ def visit_funnel_counts(events: DataFrame) -> DataFrame:
     e = events.filter(F.col("session_key").isNotNull())
     pt = norm_page_type("page_type")
     view = F.col("event_type") == PAGE_VIEW
-    per_visit = e.groupBy(F.to_date("event_time").alias("date"), "session_key").agg(
+    per_visit = e.groupBy(utc_date("event_time").alias("date"), "session_key").agg(
         F.max(F.col("event_type") == ADD_TO_CART).alias("cart"),
         F.max(view & (pt == "checkout")).alias("checkout"),
         F.max(view & (pt == "confirmation")).alias("confirmation"),

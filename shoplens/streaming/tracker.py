@@ -26,7 +26,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoplens.functions.columns import norm_page_type
+from shoplens.functions.columns import norm_page_type, utc_date
 from shoplens.operators import tracker as E
 from shoplens.sources.schemas import PAGE_EVENTS_DDL
 from shoplens.streaming.sinks import VersionedBatchSink
@@ -101,7 +101,7 @@ def visit_funnel(spark: SparkSession, source: FeedSource, work: str) -> DataFram
     ev = ev.dropDuplicates(["event_id"]).filter(F.col("session_key").isNotNull())
     pt = norm_page_type("page_type")
     view = F.col("event_type") == E.PAGE_VIEW
-    flags = ev.groupBy(F.to_date("event_time").alias("date"), "session_key").agg(
+    flags = ev.groupBy(utc_date("event_time").alias("date"), "session_key").agg(
         F.max(F.col("event_type") == E.ADD_TO_CART).alias("cart"),
         F.max(view & (pt == "checkout")).alias("checkout"),
         F.max(view & (pt == "confirmation")).alias("confirmation"),
@@ -131,7 +131,7 @@ def sessionize(spark: SparkSession, source: FeedSource, work: str,
         spark_ = batch.sparkSession
         fresh = batch.filter(F.col("session_key").isNotNull()).select(
             "event_id", "session_key", "user_id", "event_time", "event_type",
-            F.to_date("event_time").alias("_d")).dropDuplicates(["event_id"])
+            utc_date("event_time").alias("_d")).dropDuplicates(["event_id"])
         earlier = store.read(spark_, STORE_SCHEMA, before=n).select("_d", "event_id")
         store.write(fresh.join(earlier, ["_d", "event_id"], "left_anti"), n)
         touched = store.read_batch(spark_, STORE_SCHEMA, n).select("session_key").distinct()

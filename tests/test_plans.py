@@ -72,3 +72,19 @@ def test_sql_views(spark, root):
     n = spark.sql("SELECT count(*) FROM t_sessions WHERE referrer IS NULL").first()[0]
     assert n == 0
     assert spark.sql("SELECT count(DISTINCT session_id) = count(*) FROM t_sessions").first()[0]
+
+
+def test_dates_and_texts_are_utc_in_any_session_zone(spark, root):
+    from shoplens.plans import clickstream as C
+
+    utc = sorted(tuple(r) for r in C.product_daily_metrics(spark, root).select("product_id", "date").collect())
+    cells_utc = sorted(tuple(r) for r in C.sessions_to_cells(spark, root).filter(
+        "qualifier = 'start_time'").select("session_id", "value").collect())
+    spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+    try:
+        west = sorted(tuple(r) for r in C.product_daily_metrics(spark, root).select("product_id", "date").collect())
+        cells_west = sorted(tuple(r) for r in C.sessions_to_cells(spark, root).filter(
+            "qualifier = 'start_time'").select("session_id", "value").collect())
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert utc == west and cells_utc == cells_west
