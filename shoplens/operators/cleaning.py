@@ -46,15 +46,18 @@ def clean_transactions(transactions: DataFrame) -> DataFrame:
 
 
 def clean_users(users: DataFrame) -> DataFrame:
-    """Users with city, state and country lifted out of geo_data, values as stored."""
-    u = users.select(
+    """Users with city, state and country lifted out of geo_data, values as stored.
+
+    The user table holds each user_id once, so this is a pure projection
+    with no shuffle.
+    """
+    return users.select(
         "user_id",
         F.col("geo_data.state").alias("state"),
         F.col("geo_data.city").alias("city"),
         F.col("geo_data.country").alias("country"),
         "registration_date", "last_active",
     )
-    return distinct_by(u, "user_id")
 
 
 def completed_transactions(transactions: DataFrame, status: str = COMPLETED) -> DataFrame:

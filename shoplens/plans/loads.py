@@ -17,6 +17,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from shoplens.functions.frames import distinct_by
 from shoplens.sources import storage
 
 SESSION_COLUMNS = ("session_id", "user_id", "start_time", "end_time", "duration_seconds", "conversion_status",
@@ -68,7 +69,7 @@ def load_session_batches(spark: SparkSession, batches: Sequence[DataFrame], targ
             continue
         if stop_after is not None and handled >= stop_after:
             break
-        rows = batch.dropDuplicates([key])
+        rows = distinct_by(batch, key)
         done = committed_paths(spark, target)
         if done:
             seen = spark.read.parquet(*done).select(key)

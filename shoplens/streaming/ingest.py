@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from shoplens.functions.frames import distinct_by
 from shoplens.sources.schemas import SESSIONS_DDL
 from shoplens.streaming.sinks import VersionedBatchSink
 
@@ -26,7 +27,7 @@ def ingest_session_files(spark: SparkSession, landing: str, target: str, checkpo
     sink = VersionedBatchSink(target)
 
     def handle(batch: DataFrame, n: int) -> None:
-        rows = batch.select(*STORED_COLUMNS).dropDuplicates(["session_id"])
+        rows = distinct_by(batch.select(*STORED_COLUMNS), "session_id")
         stored = sink.read(batch.sparkSession, STORED_SCHEMA, before=n)
         rows = rows.join(stored.select("session_id"), "session_id", "left_anti")
         sink.write(rows, n)

@@ -131,9 +131,10 @@ def sessionize(spark: SparkSession, source: FeedSource, work: str,
         spark_ = batch.sparkSession
         fresh = batch.filter(F.col("session_key").isNotNull()).select(
             "event_id", "session_key", "user_id", "event_time", "event_type",
-            utc_date("event_time").alias("_d")).dropDuplicates(["event_id"])
+            utc_date("event_time").alias("_d")).distinct()
         earlier = store.read(spark_, STORE_SCHEMA, before=n).select("_d", "event_id")
-        store.write(fresh.join(earlier, ["_d", "event_id"], "left_anti"), n)
+        # One file per event date and batch keeps the store free of tiny files.
+        store.write(fresh.join(earlier, ["_d", "event_id"], "left_anti").repartition("_d"), n)
         touched = store.read_batch(spark_, STORE_SCHEMA, n).select("session_key").distinct()
         events = store.read(spark_, STORE_SCHEMA, before=n + 1).drop("_batch", "_d")
         out.write(E.sessionize_events(events.join(touched, "session_key", "left_semi"), gap_seconds), n)

@@ -136,3 +136,17 @@ def test_restartable_load_leaves_each_session_once(spark, root, stop_after):
     expected = sessions.dropDuplicates(["session_id"])
     assert final.count() == expected.count() == final.select("session_id").distinct().count()
     assert same_multiset(final, expected) and same_multiset(again, expected)
+
+
+def test_user_lookup_reads_only_files_covering_the_user(spark, root):
+    sessions = jobs.read_declared(spark, root, T.SESSIONS).dropDuplicates(["session_id"])
+    target = new_run_dir(spark, "clustered_lookup")
+    path = files.write_clustered(sessions, target, "user_id", "start_time", files=8)
+    stored = files.read_table(spark, target)
+    per_file = stored.groupBy(F.col("_metadata.file_path").alias("f")).agg(
+        F.min("user_id").alias("lo"), F.max("user_id").alias("hi")).collect()
+    user = "user_000000100"
+    covering = {r["f"] for r in per_file if r["lo"] is not None and r["lo"] <= user <= r["hi"]}
+    read = {r[0] for r in stored.filter(F.col("user_id") == user).select("_metadata.file_path").distinct().collect()}
+    assert read and read <= covering and len(covering) < len(per_file)
+    assert path
