@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoplens.functions.columns import MONEY, cart_size, pct, utc_date
-from shoplens.functions.frames import distinct_by, ranked_top, top_n_per_key
+from shoplens.functions.frames import ranked_top, top_n_per_key
 from shoplens.operators.cleaning import COMPLETED, distinct_sessions
 
 CONVERTED = "converted"

@@ -18,14 +18,19 @@ MID_Q = 0.4
 TAGS_TYPE = "array<string>"
 
 
-def user_lifetime_summary(transactions: DataFrame, status: str = COMPLETED) -> DataFrame:
+def user_lifetime_summary(transactions: DataFrame, status: str = COMPLETED,
+                          already_distinct: bool = False) -> DataFrame:
     """Per buyer over distinct completed orders: spend, count, first/last purchase, mean order.
 
     The order de-duplication shuffles on transaction_id; the per-user sum then
     runs with map-side partial aggregation, so a very active account does not
     overload one task.
     """
-    orders = completed_transactions(transactions, status).filter(F.col("user_id").isNotNull())
+    if already_distinct:
+        orders = transactions.filter(F.col("status") == F.lit(status))
+    else:
+        orders = completed_transactions(transactions, status)
+    orders = orders.filter(F.col("user_id").isNotNull())
     agg = orders.groupBy("user_id").agg(
         F.sum("total").alias("_spent"),
         F.count("*").alias("transaction_count"),

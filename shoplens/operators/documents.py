@@ -73,9 +73,11 @@ def order_lines(orders: DataFrame) -> DataFrame:
     )
 
 
-def enrich_line_items(transactions: DataFrame, product_docs: DataFrame) -> DataFrame:
+def enrich_line_items(transactions: DataFrame, product_docs: DataFrame, already_distinct: bool = False) -> DataFrame:
     """Order lines (all statuses) with product name, category and margin; misses stay null."""
-    orders = distinct_orders(transactions.select("transaction_id", "items"))
+    orders = transactions.select("transaction_id", "items")
+    if not already_distinct:
+        orders = distinct_orders(orders)
     lines = order_lines(orders)
     return lines.join(product_lookup(product_docs), "product_id", "left").select(
         "transaction_id", "line_no", "product_id", "quantity", "unit_price", "subtotal",
@@ -83,15 +85,17 @@ def enrich_line_items(transactions: DataFrame, product_docs: DataFrame) -> DataF
     )
 
 
-def transaction_documents(transactions: DataFrame, product_docs: DataFrame) -> DataFrame:
+def transaction_documents(transactions: DataFrame, product_docs: DataFrame, already_distinct: bool = False) -> DataFrame:
     """Order documents: enriched item lines in stored order, nested financials.
 
     Lines are re-nested by sorting (line_no, line) structs collected per order,
     since collect_list alone does not keep order.  Orders without lines keep
-    an empty list.
+    an empty list.  The orders are de-duplicated once and both the document
+    rows and their lines come from that one shuffle (``already_distinct``
+    skips it for an order table stored one row per order).
     """
-    orders = distinct_orders(transactions)
-    lines = enrich_line_items(transactions, product_docs)
+    orders = transactions if already_distinct else distinct_orders(transactions)
+    lines = enrich_line_items(orders, product_docs, already_distinct=True)
     item_fields = ["product_id", "quantity", "unit_price", "subtotal", "product_name", "category_id",
                    "category_name", "profit_margin"]
     nested = lines.groupBy("transaction_id").agg(

@@ -14,7 +14,7 @@ TREND_ROWS = 7
 
 
 def daily_sales_by_category(transactions: DataFrame, products: DataFrame, categories: DataFrame,
-                            status: str = COMPLETED) -> DataFrame:
+                            status: str = COMPLETED, already_distinct: bool = False) -> DataFrame:
     """Per (date, category_id, category_name) over completed orders: item revenue
     before discount, units and distinct orders.
 
@@ -22,9 +22,9 @@ def daily_sales_by_category(transactions: DataFrame, products: DataFrame, catego
     category is missing reads 'Unknown'.  Lines are counted straight from the
     flat exploded items, so no re-nesting shuffle is needed.
     """
-    orders = distinct_orders(
-        transactions.filter(F.col("status") == F.lit(status)).select("transaction_id", "timestamp", "items")
-    )
+    orders = transactions.filter(F.col("status") == F.lit(status)).select("transaction_id", "timestamp", "items")
+    if not already_distinct:
+        orders = distinct_orders(orders)
     lines = orders.select(
         "transaction_id", utc_date("timestamp").alias("date"), F.inline("items")
     ).select("transaction_id", "date", "product_id", "quantity", "subtotal")

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from shoplens.operators import cleaning
-from shoplens.plans import jobs, revenue
+from shoplens.plans import clickstream, customers, jobs, revenue
 from shoplens.session import new_run_dir
 from shoplens.sources import files
 from shoplens.sources import tables as T
@@ -58,3 +58,14 @@ def replace_products(spark: SparkSession, root: str, target: str | None = None)
         "product_id", "name", "category_id", "base_price", "current_stock", "is_active")
     files.replace_table(products, target)
     return files.read_table(spark, target)
+
+
+WRITE_CLUSTERED_SQL = """
+SELECT DISTINCT session_id, user_id, start_time, conversion_status FROM web_sessions
+"""
+
+WRITE_RESULT_CSV_SQL = revenue.STATE_REVENUE_SQL
+
+DOCUMENT_STORE_LOAD_SQL = customers.USER_DOCUMENTS_SQL
+
+CLICKSTREAM_STORE_LOAD_SQL = clickstream.PRODUCT_DAILY_METRICS_SQL

@@ -74,13 +74,18 @@ def document_store_load(spark: SparkSession, root: str, out_dir: str) -> DataFra
 
     prod_path = storage.write_version(documents.product_documents(products, cats), f"{out}/products")
     prod_docs = spark.read.parquet(prod_path)
-    storage.write_version(documents.transaction_documents(txns, prod_docs), f"{out}/transactions")
+    # Orders are de-duplicated once, stored, and shared by every output below.
+    orders = spark.read.parquet(storage.write_version(cleaning.distinct_orders(txns), f"{out}/_orders"))
+    storage.write_version(documents.transaction_documents(orders, prod_docs, already_distinct=True),
+                          f"{out}/transactions")
 
-    summary_path = storage.write_version(customers.user_lifetime_summary(txns), f"{out}/_user_summary")
+    summary_path = storage.write_version(customers.user_lifetime_summary(orders, already_distinct=True),
+                                         f"{out}/_user_summary")
     summary = spark.read.parquet(summary_path)
     tags = customers.segmentation_tags(summary, customers.segmentation_thresholds(summary))
     user_path = storage.write_version(customers.user_documents(users, summary, tags), f"{out}/users")
-    storage.write_version(sales.daily_sales_by_category(txns, products, cats), f"{out}/daily_sales_by_category")
+    storage.write_version(sales.daily_sales_by_category(orders, products, cats, already_distinct=True),
+                          f"{out}/daily_sales_by_category")
     return spark.read.parquet(user_path)
 
 
@@ -172,3 +177,14 @@ def table_counts(spark: SparkSession, root: str) -> DataFrame:
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+TABLE_COUNTS_SQL = """
+SELECT 'shop_categories' AS table_name, count(*) AS row_count, count(DISTINCT category_id) AS distinct_keys
+  FROM shop_categories
+UNION ALL SELECT 'shop_products', count(*), count(DISTINCT product_id) FROM shop_products
+UNION ALL SELECT 'shop_users', count(*), count(DISTINCT user_id) FROM shop_users
+UNION ALL SELECT 'web_sessions', count(*), count(DISTINCT session_id) FROM web_sessions
+UNION ALL SELECT 'shop_transactions', count(*), count(DISTINCT transaction_id) FROM shop_transactions
+UNION ALL SELECT 'page_events', count(*), count(DISTINCT event_id) FROM page_events
+"""

@@ -33,3 +33,51 @@ def stream_funnel_counts(spark: SparkSession, root: str) -> DataFrame:
 
 def stream_late_events(spark: SparkSession, root: str) -> DataFrame:
     return ST.late_events(spark, _feed(root), new_run_dir(spark, "stream_late"))
+
+
+_EVENTS = "WITH e AS (SELECT DISTINCT ON (event_id) * FROM page_events)\n"
+
+STREAM_DEDUPE_EVENTS_SQL = _EVENTS + """
+SELECT event_id, session_key, user_id, event_time, received_at, event_type, page_type, product_id FROM e
+"""
+
+STREAM_LATE_EVENTS_SQL = _EVENTS + """
+, l AS (SELECT event_id, event_time, received_at,
+               CAST(trunc((epoch_us(received_at) - epoch_us(event_time)) / 1000000) AS BIGINT) AS lateness_seconds
+        FROM e)
+SELECT *, CASE WHEN lateness_seconds > 3600 THEN 'late' ELSE 'ahead' END AS kind
+FROM l WHERE lateness_seconds > 3600 OR lateness_seconds < 0
+"""
+
+STREAM_PRODUCT_DAILY_METRICS_SQL = _EVENTS + """
+SELECT product_id, CAST(timezone('UTC', event_time) AS DATE) AS date,
+       count(*) FILTER (WHERE event_type = 'page_view') AS views,
+       count(*) FILTER (WHERE event_type = 'add_to_cart') AS cart_adds,
+       CAST(coalesce(sum(CASE WHEN event_type = 'add_to_cart' THEN coalesce(quantity, 0) ELSE 0 END), 0) AS BIGINT)
+         AS units_added
+FROM e WHERE product_id IS NOT NULL GROUP BY ALL
+"""
+
+STREAM_FUNNEL_COUNTS_SQL = _EVENTS + """
+, v AS (SELECT CAST(timezone('UTC', event_time) AS DATE) AS date, session_key,
+               bool_or(event_type = 'add_to_cart') AS cart,
+               bool_or(event_type = 'page_view' AND lower(trim(page_type)) = 'checkout') AS checkout,
+               bool_or(event_type = 'page_view' AND lower(trim(page_type)) = 'confirmation') AS confirmation
+        FROM e WHERE session_key IS NOT NULL GROUP BY ALL)
+SELECT date, count(*) AS active_visits, count(*) FILTER (WHERE cart) AS cart_visits,
+       count(*) FILTER (WHERE checkout) AS checkout_visits, count(*) FILTER (WHERE confirmation) AS confirmation_visits
+FROM v GROUP BY date
+"""
+
+STREAM_SESSIONIZE_EVENTS_SQL = _EVENTS + """
+, g AS (SELECT *, epoch_us(event_time) - epoch_us(lag(event_time) OVER w) AS gap
+        FROM e WHERE session_key IS NOT NULL WINDOW w AS (PARTITION BY session_key ORDER BY event_time, event_id)),
+n AS (SELECT *, sum(CASE WHEN gap IS NULL OR gap > 1800000000 THEN 1 ELSE 0 END)
+                  OVER (PARTITION BY session_key ORDER BY event_time, event_id ROWS UNBOUNDED PRECEDING) AS session_no
+      FROM g)
+SELECT session_key, CAST(session_no AS INTEGER) AS session_no, max(user_id) AS user_id,
+       min(event_time) AS start_time, max(event_time) AS end_time, count(*) AS event_count,
+       count(*) FILTER (WHERE event_type = 'page_view') AS page_views,
+       count(*) FILTER (WHERE event_type = 'add_to_cart') AS cart_adds
+FROM n GROUP BY session_key, session_no
+"""

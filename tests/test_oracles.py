@@ -6,7 +6,19 @@ from __future__ import annotations
 
 import pytest
 
-from shoplens.plans import affinity, clickstream, core, customers, inventory, revenue, sales, tracker
+from shoplens.plans import (
+    affinity,
+    clickstream,
+    core,
+    customers,
+    exports,
+    inventory,
+    jobs,
+    revenue,
+    sales,
+    streams,
+    tracker,
+)
 from tests.conftest import assert_same_rows, duck, spark_rows
 
 CASES = {
@@ -67,6 +79,17 @@ CASES = {
     "build_carts": (tracker.build_carts, tracker.BUILD_CARTS_SQL),
     "assemble_sessions": (tracker.assemble_sessions, tracker.ASSEMBLE_SESSIONS_SQL),
     "stock_ledger": (inventory.stock_ledger, inventory.STOCK_LEDGER_SQL),
+    "write_clustered_sessions": (exports.write_clustered_sessions, exports.WRITE_CLUSTERED_SQL),
+    "write_state_revenue_csv": (exports.write_state_revenue_csv, exports.WRITE_RESULT_CSV_SQL),
+    "document_store_load": (exports.document_store_load, exports.DOCUMENT_STORE_LOAD_SQL),
+    "clickstream_store_load": (exports.clickstream_store_load, exports.CLICKSTREAM_STORE_LOAD_SQL),
+    "spark_analysis_job": (exports.spark_analysis_job, revenue.TOP_STATES_SQL),
+    "table_counts": (jobs.table_counts, jobs.TABLE_COUNTS_SQL),
+    "stream_dedupe_events": (streams.stream_dedupe_events, streams.STREAM_DEDUPE_EVENTS_SQL),
+    "stream_late_events": (streams.stream_late_events, streams.STREAM_LATE_EVENTS_SQL),
+    "stream_product_daily_metrics": (streams.stream_product_daily_metrics, streams.STREAM_PRODUCT_DAILY_METRICS_SQL),
+    "stream_funnel_counts": (streams.stream_funnel_counts, streams.STREAM_FUNNEL_COUNTS_SQL),
+    "stream_sessionize_events": (streams.stream_sessionize_events, streams.STREAM_SESSIONIZE_EVENTS_SQL),
 }
 
 ORDERED = {"product_metric_history"}
