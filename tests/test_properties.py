@@ -171,3 +171,17 @@ def test_top_viewed_products_are_the_top(spark, root):
     for r in got:
         assert exact[r["product_id"]] >= c20 - 0.001 * total
         assert abs(r["approx_views"] - exact[r["product_id"]]) <= 0.001 * total
+
+
+def test_pivot_cells_are_daily_name_sums(spark, root):
+    from shoplens.plans import sales
+
+    daily = sales.daily_sales_by_category(spark, root).filter("category_name is not null")
+    want = {(r[0], r[1]): r[2] for r in daily.groupBy("date", "category_name").agg(F.sum("revenue")).collect()}
+    pivot = sales.category_revenue_pivot(spark, root)
+    got = {}
+    for r in pivot.collect():
+        for name in pivot.columns[1:]:
+            if r[name] is not None:
+                got[(r["date"], name)] = r[name]
+    assert got == want
