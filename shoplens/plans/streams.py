@@ -7,32 +7,38 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from shoplens.session import new_run_dir
+from shoplens.sources import storage
 from shoplens.sources import tables as T
 from shoplens.streaming import tracker as ST
 
 
-def _feed(root: str) -> ST.FeedSource:
+def _feed(spark: SparkSession, root: str) -> ST.FeedSource:
+    """The stored feed as a file stream: a table folder is streamed file by file;
+    a single-file table is picked out of its parent folder by name."""
+    path = T.table_path(root, T.PAGE_EVENTS)
+    if storage.is_dir(spark, path):
+        return ST.FeedSource(path, "*.parquet")
     return ST.FeedSource(root.rstrip("/"), f"{T.PAGE_EVENTS}.parquet")
 
 
 def stream_dedupe_events(spark: SparkSession, root: str) -> DataFrame:
-    return ST.dedupe_events(spark, _feed(root), new_run_dir(spark, "stream_dedupe"))
+    return ST.dedupe_events(spark, _feed(spark, root), new_run_dir(spark, "stream_dedupe"))
 
 
 def stream_sessionize_events(spark: SparkSession, root: str) -> DataFrame:
-    return ST.sessionize(spark, _feed(root), new_run_dir(spark, "stream_sessions"))
+    return ST.sessionize(spark, _feed(spark, root), new_run_dir(spark, "stream_sessions"))
 
 
 def stream_product_daily_metrics(spark: SparkSession, root: str) -> DataFrame:
-    return ST.product_daily_metrics(spark, _feed(root), new_run_dir(spark, "stream_metrics"))
+    return ST.product_daily_metrics(spark, _feed(spark, root), new_run_dir(spark, "stream_metrics"))
 
 
 def stream_funnel_counts(spark: SparkSession, root: str) -> DataFrame:
-    return ST.visit_funnel(spark, _feed(root), new_run_dir(spark, "stream_funnel"))
+    return ST.visit_funnel(spark, _feed(spark, root), new_run_dir(spark, "stream_funnel"))
 
 
 def stream_late_events(spark: SparkSession, root: str) -> DataFrame:
-    return ST.late_events(spark, _feed(root), new_run_dir(spark, "stream_late"))
+    return ST.late_events(spark, _feed(spark, root), new_run_dir(spark, "stream_late"))
 
 
 _EVENTS = "WITH e AS (SELECT DISTINCT ON (event_id) * FROM page_events)\n"

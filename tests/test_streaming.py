@@ -116,3 +116,9 @@ def test_hour_split_sessionize_equals_single_window(spark):
     got = E.sessionize_events(T.page_events(spark, root)).select("session_key", "session_no", "start_time",
                                                                    "event_count")
     assert rows(got) == rows(want)
+
+
+def test_hot_key_path_equals_plain_path(spark):
+    root = os.path.join(data_root(), "odd")
+    ev = T.page_events(spark, root)
+    assert rows(E.sessionize_events(ev, hot_events=0)) == rows(E.sessionize_events(ev))
