@@ -85,33 +85,43 @@ def enrich_line_items(transactions: DataFrame, product_docs: DataFrame, already_
     )
 
 
+ORDER_COLUMNS = ("transaction_id", "session_id", "user_id", "timestamp", "subtotal", "discount", "total",
+                 "payment_method", "status")
+ITEM_FIELDS = ("product_id", "quantity", "unit_price", "subtotal", "product_name", "category_id", "category_name",
+               "profit_margin")
+
+
 def transaction_documents(transactions: DataFrame, product_docs: DataFrame, already_distinct: bool = False) -> DataFrame:
     """Order documents: enriched item lines in stored order, nested financials.
 
-    Lines are re-nested by sorting (line_no, line) structs collected per order,
-    since collect_list alone does not keep order.  Orders without lines keep
-    an empty list.  The orders are de-duplicated once and both the document
-    rows and their lines come from that one shuffle (``already_distinct``
-    skips it for an order table stored one row per order).
+    Lines are exploded with their position (keeping orders without lines),
+    enriched, and re-nested in a single aggregation keyed by the order's own
+    columns -- functionally dependent on transaction_id once orders are
+    distinct -- so the order needs no second shuffle or join to get its
+    columns back.  Sorting (position, line) structs restores stored order;
+    an empty list stays empty.  ``already_distinct`` skips the
+    de-duplication for an order table stored one row per order.
     """
     orders = transactions if already_distinct else distinct_orders(transactions)
-    lines = enrich_line_items(orders, product_docs, already_distinct=True)
-    item_fields = ["product_id", "quantity", "unit_price", "subtotal", "product_name", "category_id",
-                   "category_name", "profit_margin"]
-    nested = lines.groupBy("transaction_id").agg(
-        F.array_sort(F.collect_list(F.struct("line_no", F.struct(*item_fields).alias("item")))).alias("_lines")
+    exploded = orders.select(*ORDER_COLUMNS, F.posexplode_outer("items").alias("_pos", "_it"))
+    look = product_lookup(product_docs).withColumnRenamed("product_id", "_pid")
+    lines = exploded.join(look, F.col("_it.product_id") == F.col("_pid"), "left")
+    item = F.struct(
+        F.col("_it.product_id").alias("product_id"), F.col("_it.quantity").alias("quantity"),
+        F.col("_it.unit_price").alias("unit_price"), F.col("_it.subtotal").alias("subtotal"),
+        "product_name", "category_id", "category_name", "profit_margin",
     )
-    item_type = "array<struct<product_id:string,quantity:int,unit_price:decimal(18,2),subtotal:decimal(18,2),"\
-                "product_name:string,category_id:string,category_name:string,profit_margin:double>>"
-    items = F.coalesce(F.transform("_lines", lambda e: e["item"]), F.array().cast(item_type))
+    line = F.when(F.col("_pos").isNotNull(), F.struct(F.col("_pos").alias("pos"), item.alias("item")))
+    nested = lines.groupBy(*ORDER_COLUMNS).agg(F.array_sort(F.collect_list(line)).alias("_lines"))
     financials = F.struct(
         F.col("subtotal"), F.col("discount"),
         pct("discount", "subtotal").alias("discount_percentage"),
         F.lit(0).cast(MONEY).alias("tax"),
         F.col("total"),
     )
-    return orders.join(nested, "transaction_id", "left").select(
-        "transaction_id", "session_id", "user_id", "timestamp", items.alias("items"),
+    return nested.select(
+        "transaction_id", "session_id", "user_id", "timestamp",
+        F.transform("_lines", lambda e: e["item"]).alias("items"),
         financials.alias("financials"), "payment_method", "status",
         F.lit(None).cast(SESSION_CONTEXT_TYPE).alias("session_context"),
     )

@@ -153,3 +153,31 @@ SELECT p.product_id, CAST(coalesce(a.n, 0) AS INTEGER) AS price_points, a.latest
        a.latest_price = p.base_price AS matches_base
 FROM shop_products p LEFT JOIN agg a USING (product_id)
 """
+
+TRANSACTION_DOCUMENTS_SQL = """
+WITH o AS (SELECT DISTINCT ON (transaction_id) * FROM shop_transactions),
+subs AS (
+  SELECT p.product_id, p.name AS product_name, p.category_id,
+         CASE WHEN c.category_id IS NULL THEN 'Unknown' ELSE c.name END AS category_name,
+         coalesce((SELECT s.profit_margin FROM unnest(c.subcategories) AS x(s)
+                   WHERE s.subcategory_id = p.subcategory_id LIMIT 1), 0.0) AS profit_margin
+  FROM shop_products p LEFT JOIN shop_categories c ON p.category_id = c.category_id
+),
+l AS (SELECT transaction_id, generate_subscripts(items, 1) AS line_no, unnest(items) AS it FROM o),
+e AS (
+  SELECT l.transaction_id, l.line_no,
+         {'product_id': l.it.product_id, 'quantity': l.it.quantity, 'unit_price': l.it.unit_price,
+          'subtotal': l.it.subtotal, 'product_name': s.product_name, 'category_id': s.category_id,
+          'category_name': s.category_name, 'profit_margin': s.profit_margin} AS item
+  FROM l LEFT JOIN subs s ON l.it.product_id = s.product_id
+),
+n AS (SELECT transaction_id, list(item ORDER BY line_no) AS items FROM e GROUP BY 1)
+SELECT o.transaction_id, o.session_id, o.user_id, o."timestamp", coalesce(n.items, []) AS items,
+       {'subtotal': o.subtotal, 'discount': o.discount,
+        'discount_percentage': CASE WHEN o.subtotal > 0
+          THEN CAST((CAST(o.discount * 100 AS HUGEINT) * 20000 + CAST(o.subtotal * 100 AS HUGEINT))
+                    // (2 * CAST(o.subtotal * 100 AS HUGEINT)) AS DOUBLE) / 100 ELSE 0.0 END,
+        'tax': CAST(0 AS DECIMAL(18,2)), 'total': o.total} AS financials,
+       o.payment_method, o.status, NULL AS session_context
+FROM o LEFT JOIN n USING (transaction_id)
+"""
