@@ -212,3 +212,44 @@ SELECT referrer, sessions, cart_sessions, converted_sessions,
             ELSE 0.0 END AS cart_to_conversion_rate
 FROM a
 """
+
+SESSIONS_TO_CELLS_SQL = _SESSIONS + """
+, k AS (SELECT *, coalesce(user_id, '') || '|' || CAST(9223372036854775807 - epoch_ms(start_time) AS VARCHAR) AS row_key
+        FROM s),
+fixed AS (
+  SELECT session_id, row_key, f.family, f.qualifier, f.value
+  FROM k, LATERAL (VALUES
+    ('session', 'session_id', coalesce(session_id, '')),
+    ('session', 'duration_seconds', coalesce(CAST(duration_seconds AS VARCHAR), '')),
+    ('session', 'conversion_status', coalesce(conversion_status, '')),
+    ('session', 'referrer', coalesce(referrer, 'direct')),
+    ('session', 'start_time', coalesce(strftime(timezone('UTC', start_time), '%Y-%m-%dT%H:%M:%S'), '')),
+    ('session', 'end_time', coalesce(strftime(timezone('UTC', end_time), '%Y-%m-%dT%H:%M:%S'), '')),
+    ('geo', 'city', coalesce(geo_data.city, '')), ('geo', 'state', coalesce(geo_data.state, '')),
+    ('geo', 'country', coalesce(geo_data.country, '')), ('geo', 'ip_address', coalesce(geo_data.ip_address, '')),
+    ('device', 'type', coalesce(device_profile.type, '')), ('device', 'os', coalesce(device_profile.os, '')),
+    ('device', 'browser', coalesce(device_profile.browser, ''))) f(family, qualifier, value)
+),
+pv AS (
+  SELECT session_id, row_key, page_views[i] AS v, i - 1 AS pos
+  FROM (SELECT session_id, row_key, page_views, generate_subscripts(page_views, 1) AS i FROM k)
+),
+views AS (
+  SELECT session_id, row_key, 'activity' AS family,
+         'pv_' || CAST(9223372036854775807 - epoch_ms(v.timestamp) AS VARCHAR) || '_' || v.page_type || '_'
+           || lpad(CAST(pos AS VARCHAR), CAST(greatest(3, length(CAST(pos AS VARCHAR))) AS INTEGER), '0') AS qualifier,
+         CAST(to_json({'duration': v.view_duration, 'product_id': v.product_id, 'category_id': v.category_id})
+              AS VARCHAR) AS value
+  FROM pv
+),
+carts AS (
+  SELECT session_id, row_key, 'activity' AS family, 'cart_' || e.key AS qualifier,
+         CAST(to_json({'quantity': e.value.quantity, 'price': e.value.price}) AS VARCHAR) AS value
+  FROM (SELECT session_id, row_key, unnest(map_entries(cart_contents)) AS e FROM k WHERE cart_contents IS NOT NULL)
+)
+SELECT * FROM fixed UNION ALL SELECT * FROM views UNION ALL SELECT * FROM carts
+"""
+
+UPSERT_CELLS_SQL = "WITH c AS (" + SESSIONS_TO_CELLS_SQL + """)
+SELECT row_key, family, qualifier, arg_max(value, session_id) AS value FROM c GROUP BY ALL
+"""
