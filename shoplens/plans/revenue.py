@@ -67,3 +67,16 @@ SELECT (max(total_revenue) - min(total_revenue)) / nullif(min(total_revenue), 0)
          / nullif(min(CAST(total_revenue AS DOUBLE) / total_users), 0) * 100.0 AS per_buyer_spread_pct
 FROM top HAVING count(*) > 0
 """
+
+
+def _region_values() -> str:
+    rows = ", ".join("('{}', '{}')".format(code, name.replace("'", "''"))
+                     for code, name in sorted(reports.STATE_NAMES.items()))
+    return f"(VALUES {rows}) m(code, name)"
+
+
+LABEL_REGIONS_SQL = _STATES + f"""
+SELECT t.state, CASE WHEN t.state IS NULL THEN NULL ELSE coalesce(m.name, t.state) END AS region,
+       t.total_revenue, CAST(t.total_revenue AS DOUBLE) / 1000000.0 AS revenue_m
+FROM top t LEFT JOIN {_region_values()} ON t.state = m.code
+"""

@@ -56,6 +56,7 @@ CASES = {
     "top_states": (revenue.top_states, revenue.TOP_STATES_SQL),
     "revenue_per_user": (revenue.revenue_per_user, revenue.REVENUE_PER_USER_SQL),
     "revenue_spread": (revenue.revenue_spread, revenue.REVENUE_SPREAD_SQL),
+    "label_regions": (revenue.label_regions, revenue.LABEL_REGIONS_SQL),
     "product_daily_metrics": (clickstream.product_daily_metrics, clickstream.PRODUCT_DAILY_METRICS_SQL),
     "product_metric_history": (clickstream.product_metric_history, clickstream.PRODUCT_METRIC_HISTORY_SQL),
     "product_performance": (clickstream.product_performance, clickstream.PRODUCT_PERFORMANCE_SQL),
