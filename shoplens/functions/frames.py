@@ -76,13 +76,18 @@ def top_n_per_key(df: DataFrame, key: str, order: Sequence[Column], n: int,
                   rank_col: str = "rank", salt_buckets: int = 32, salt_col: str | None = None) -> DataFrame:
     """Rows ranked 1..n within each ``key`` by ``order``, skew-safe.
 
-    A first window ranks inside (key, salt) groups and keeps n per group, so a
-    hot key is spread over ``salt_buckets`` tasks; the second window ranks the
-    at most ``n * salt_buckets`` survivors of each key.  The result is exact.
+    For small ``n`` Spark plans a partial ``WindowGroupLimit`` before the
+    shuffle: every map task keeps at most n rows per key, so even a key with
+    a large share of all rows reaches the final window as n rows per task.
+    Above Spark's group-limit threshold a salted first pass keeps n rows per
+    (key, salt) group before the final per-key window.  Both are exact.
     """
+    threshold = int(df.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold", "1000"))
+    w = Window.partitionBy(key).orderBy(*order)
+    if n <= threshold:
+        return df.withColumn(rank_col, F.row_number().over(w).cast("int")).filter(F.col(rank_col) <= n)
     salt_src = F.col(salt_col) if salt_col else F.monotonically_increasing_id()
     salted = df.withColumn("_salt", F.pmod(F.xxhash64(salt_src), F.lit(salt_buckets)))
     w1 = Window.partitionBy(key, "_salt").orderBy(*order)
     pre = salted.withColumn("_r1", F.row_number().over(w1)).filter(F.col("_r1") <= n).drop("_r1", "_salt")
-    w2 = Window.partitionBy(key).orderBy(*order)
-    return pre.withColumn(rank_col, F.row_number().over(w2).cast("int")).filter(F.col(rank_col) <= n)
+    return pre.withColumn(rank_col, F.row_number().over(w).cast("int")).filter(F.col(rank_col) <= n)

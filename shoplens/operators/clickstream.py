@@ -136,9 +136,9 @@ def _recent_order():
 def recent_user_sessions(sessions: DataFrame, n: int = 5) -> DataFrame:
     """Each user's ``n`` newest sessions, ranked 1..n (ties by session_id).
 
-    Ranking is skew-safe: a salted first pass keeps n per (user, salt), so a
-    crawler-like account with a large share of all sessions is ranked in
-    parallel before the final per-user pass.
+    Ranking is skew-safe: each map task keeps at most n sessions per user
+    before the shuffle, so a crawler-like account with a large share of all
+    sessions reaches the final per-user window as a handful of rows.
     """
     s = distinct_sessions(
         sessions.filter(F.col("user_id").isNotNull()).select(

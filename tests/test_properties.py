@@ -185,3 +185,19 @@ def test_pivot_cells_are_daily_name_sums(spark, root):
             if r[name] is not None:
                 got[(r["date"], name)] = r[name]
     assert got == want
+
+
+def test_top_n_paths_agree(spark, root):
+    from shoplens.functions.frames import top_n_per_key
+
+    s = T.sessions(spark, root).filter("user_id is not null").dropDuplicates(["session_id"]).select(
+        "user_id", "session_id", "start_time")
+    order = [F.desc("start_time"), F.asc("session_id")]
+    plain = top_n_per_key(s, "user_id", order, 3)
+    spark.conf.set("spark.sql.optimizer.windowGroupLimitThreshold", "1")
+    try:
+        salted = top_n_per_key(s, "user_id", order, 3, salt_col="session_id")
+        salted_rows = sorted(tuple(r) for r in salted.collect())
+    finally:
+        spark.conf.unset("spark.sql.optimizer.windowGroupLimitThreshold")
+    assert sorted(tuple(r) for r in plain.collect()) == salted_rows
