@@ -181,3 +181,28 @@ SELECT o.transaction_id, o.session_id, o.user_id, o."timestamp", coalesce(n.item
        o.payment_method, o.status, NULL AS session_context
 FROM o LEFT JOIN n USING (transaction_id)
 """
+
+PRODUCT_DOCUMENTS_SQL = """
+WITH j AS (
+  SELECT p.*, c.category_id AS cid, c.name AS cname,
+         list_filter(c.subcategories, lambda s: s.subcategory_id = p.subcategory_id)[1] AS m
+  FROM shop_products p LEFT JOIN shop_categories c ON p.category_id = c.category_id
+)
+SELECT product_id, name, base_price, current_stock, is_active,
+       {'id': category_id, 'name': CASE WHEN cid IS NULL THEN 'Unknown' ELSE cname END,
+        'subcategory': {'id': subcategory_id, 'name': CASE WHEN m IS NULL THEN 'Unknown' ELSE m.name END,
+                        'profit_margin': CASE WHEN m IS NULL THEN 0.0 ELSE m.profit_margin END}} AS category,
+       price_history, creation_date
+FROM j
+"""
+
+TRANSACTION_SESSION_CONTEXT_SQL = """
+WITH o AS (SELECT DISTINCT ON (transaction_id) transaction_id, session_id FROM shop_transactions),
+s AS (SELECT DISTINCT ON (session_id) session_id, device_profile.type AS device_type,
+             coalesce(referrer, 'direct') AS referrer, duration_seconds FROM web_sessions)
+SELECT o.transaction_id, o.session_id,
+       CASE WHEN s.session_id IS NULL THEN NULL
+            ELSE {'device_type': s.device_type, 'referrer': s.referrer, 'duration_seconds': s.duration_seconds} END
+         AS session_context
+FROM o LEFT JOIN s ON o.session_id = s.session_id
+"""

@@ -35,6 +35,8 @@ CASES = {
     "enrich_line_items": (core.enrich_line_items, core.ENRICH_LINE_ITEMS_SQL),
     "current_prices": (core.current_prices, core.CURRENT_PRICES_SQL),
     "transaction_documents": (core.transaction_documents, core.TRANSACTION_DOCUMENTS_SQL),
+    "product_documents": (core.product_documents, core.PRODUCT_DOCUMENTS_SQL),
+    "transaction_session_context": (core.transaction_session_context, core.TRANSACTION_SESSION_CONTEXT_SQL),
     "sessions_to_cells": (clickstream.sessions_to_cells, clickstream.SESSIONS_TO_CELLS_SQL),
     "upsert_cells": (clickstream.upsert_cells, clickstream.UPSERT_CELLS_SQL),
     "user_lifetime_summary": (customers.user_lifetime_summary, customers.USER_LIFETIME_SUMMARY_SQL),
