@@ -46,7 +46,9 @@ def spark_analysis_job(spark: SparkSession, root: str, out_dir: str, k_pairs: in
     out = out_dir.rstrip("/")
     raw_sessions = read_declared(spark, root, T.SESSIONS).withColumn(
         "referrer", F.coalesce(F.col("referrer"), F.lit("direct")))
-    orders = cleaning.clean_transactions(read_declared(spark, root, T.TRANSACTIONS))
+    # Orders lacking a transaction or user id are dropped, and repeats removed,
+    # inside the revenue operator's single de-duplication of completed orders.
+    orders = read_declared(spark, root, T.TRANSACTIONS)
     users = read_declared(spark, root, T.USERS)
 
     # Distinct multi-product sessions and their pair counts are written once and
