@@ -7,12 +7,15 @@ from pyspark.sql import functions as F
 
 from shoplens.llm import (
     decontamination,
+    html_extraction,
     packing,
     quality_classifier,
     quality_rules,
+    secret_scan,
     simhash,
     token_counts,
     token_files,
+    warc,
 )
 from shoplens.llm.encoding import vocabulary
 from shoplens.llm.storage import stored
@@ -62,3 +65,22 @@ def quality_scores(spark: SparkSession, root: str) -> DataFrame:
     labels = read(spark, root, "labels").where(~held_out()).select("doc_id", F.col("quality").alias("label"))
     scores = quality_classifier.score(described, quality_classifier.fit(described.join(labels, "doc_id")))
     return scores.select("doc_id", F.coalesce(held_out(), F.lit(False)).alias("held_out"), "score", "predicted")
+
+
+def archived_pages(spark: SparkSession, root: str) -> DataFrame:
+    """Every page written to web archives, found through the capture index and read back."""
+    pages = read(spark, root, "pages")
+    captures = warc.write_archives(pages)
+    found = warc.find_captures(pages, warc.write_index(captures))
+    tasks = max(1, captures.select("archive").distinct().count())
+    return warc.read_records(found, tasks).drop("payload")
+
+
+def main_texts(spark: SparkSession, root: str) -> DataFrame:
+    """The article of every page as plain text."""
+    return html_extraction.extract(read(spark, root, "pages"))
+
+
+def found_secrets(spark: SparkSession, root: str) -> DataFrame:
+    """Every possible credential in the documents, scored; values are shortened to their first characters."""
+    return secret_scan.scan(read(spark, root, "documents")).withColumn("value", F.concat(F.left("value", F.lit(6)), F.lit("...")))
