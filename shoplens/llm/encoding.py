@@ -36,7 +36,7 @@ class PieceEncoder:
     Special tokens' names inside a text count as ordinary text.
     """
 
-    def __init__(self, path: str, remembered: int = 1_000_000):
+    def __init__(self, path: str, remembered: int = 700_000):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs the tasks side by side already
         from tokenizers import Tokenizer
 
@@ -44,6 +44,9 @@ class PieceEncoder:
         self._separator = self._tokenizer.token_to_id(SEPARATOR)
         self._remembered = remembered
         self._ids: dict[str, bytes] = {}
+        self._older: dict[str, bytes] = {}
+        capital, small = (self._tokenizer.encode(c, add_special_tokens=False).ids for c in "Aa")
+        self._folds_case = capital == small
 
     def encode_pieces(self, pieces: list[str]) -> list[bytes]:
         self.learn(set(pieces))
@@ -68,21 +71,30 @@ class PieceEncoder:
 
     def learn(self, pieces: set[str]) -> None:
         """Make sure that the ids of all these pieces are in memory."""
-        ids = self._ids
-        if len(ids) > self._remembered:
-            ids.clear()
-        new = pieces.difference(ids)
-        split = {piece: m.groups() for piece in new if (m := WORD_AND_POINTS.fullmatch(piece))}
-        self._encode_new(list(new.difference(split).union(*split.values()).difference(ids)))
-        for piece, (word, points) in split.items():
-            ids[piece] = ids[word] + ids[points]
-
-    def _encode_new(self, pieces: list[str], together: int = 256) -> None:
+        if len(self._ids) > self._remembered:
+            self._older, self._ids = self._ids, {}  # what is still in use comes back from there
+        new = pieces.difference(self._ids)
+        known = new.intersection(self._older)
+        self._ids.update(zip(known, map(self._older.__getitem__, known)))
+        new -= known
+        parts = {piece: self._parts(piece) for piece in new}
+        self._encode_new(list(set().union(*parts.values()).difference(self._ids)))
+        for piece, of in parts.items():
+            self._ids[piece] = b"".join(map(self._ids.__getitem__, of))
+
+    def _parts(self, piece: str) -> tuple[str, ...]:
+        """What a piece is put together from, so that its word is encoded once with any punctuation and case."""
+        if self._folds_case and piece.isascii():
+            piece = piece.lower()
+        match = WORD_AND_POINTS.fullmatch(piece)
+        return match.groups() if match else (piece,)
+
+    def _encode_new(self, pieces: list[str], together: int = 32) -> None:
         """Encode pieces many at a time, with a special token between them."""
         plain = [p for p in pieces if "<|" not in p]
         groups = [plain[i:i + together] for i in range(0, len(plain), together)]
         self._tokenizer.encode_special_tokens = False
-        found = self._tokenizer.encode_batch([SEPARATOR.join(g) + SEPARATOR for g in groups], add_special_tokens=False)
+        found = self._tokenizer.encode_batch_fast([SEPARATOR.join(g) + SEPARATOR for g in groups], add_special_tokens=False)
         for group, encoding in zip(groups, found):
             ids = np.array(encoding.ids, "<u4")
             ends = np.flatnonzero(ids == self._separator) * ID_BYTES
