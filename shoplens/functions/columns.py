@@ -26,16 +26,22 @@ def money(c: Column | str) -> Column:
     return col_or(c).cast(MONEY)
 
 
-def pct(num: Column | str, den: Column | str, digits: int = 2) -> Column:
-    """num / den * 100 rounded half-up on the exact decimal quotient, as double.
+def ratio_half_up(num: Column | str, den: Column | str, digits: int, times: int = 1) -> Column:
+    """times * num / den rounded half-up to ``digits`` places, as decimal; null unless den > 0.
 
-    Returns 0 when the denominator is null or not above zero.  Working in
-    decimals avoids the double-rounding drift of ``round(1.005, 2)``.
+    Both sides are whole numbers or money.  The quotient is formed in whole
+    numbers and rounded once: a decimal division would cut it to a few places
+    first, and rounding that again can end one step too high.
     """
-    n = col_or(num).cast("decimal(38,6)")
-    d = col_or(den).cast("decimal(38,6)")
-    q = F.try_divide(n * F.lit(100), d)
-    return F.when(d > 0, F.round(q, digits).cast("double")).otherwise(F.lit(0.0))
+    n, d = ((col_or(c).cast("decimal(20,2)") * 100).cast("decimal(22,0)") for c in (num, den))
+    doubled = (F.abs(n) * (2 * times * 10**digits)).cast("decimal(38,0)") + d
+    units = F.call_function("div", doubled, (d * 2).cast("decimal(38,0)")) * F.signum(n).cast("int")
+    return F.when(d > 0, (units.cast("decimal(20,0)") / 10**digits).cast(f"decimal(22,{digits})"))
+
+
+def pct(num: Column | str, den: Column | str, digits: int = 2) -> Column:
+    """num / den * 100 rounded half-up, as double; 0 when the denominator is null or not above zero."""
+    return F.coalesce(ratio_half_up(num, den, digits, times=100).cast("double"), F.lit(0.0))
 
 
 def reversed_millis(ts: Column | str) -> Column:

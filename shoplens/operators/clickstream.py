@@ -88,21 +88,20 @@ def page_dwell_times(sessions: DataFrame) -> DataFrame:
 
     The next view is read by index inside the array, so no window is needed.
     """
-    s = distinct_sessions(sessions.select("session_id", "end_time", "page_views"))
+    s = distinct_sessions(sessions.select(
+        "session_id", "end_time", F.col("page_views.page_type").alias("pages"), F.col("page_views.timestamp").alias("times")))
 
     def secs(a, b):
         return F.when(a.isNotNull() & b.isNotNull(),
                       ((F.unix_micros(a) - F.unix_micros(b)) / F.lit(1000000)).cast("long"))
 
     views = F.transform(
-        "page_views",
-        lambda v, i: F.struct(
+        "pages",
+        lambda page, i: F.struct(
             (i + 1).alias("position"),
-            v["page_type"].alias("page_type"),
-            secs(
-                F.when(i + 1 < F.size("page_views"), F.get(F.col("page_views"), i + 1)["timestamp"]).otherwise(F.col("end_time")),
-                v["timestamp"],
-            ).alias("dwell_seconds"),
+            page.alias("page_type"),
+            secs(F.when(i + 1 < F.size("times"), F.get("times", i + 1)).otherwise(F.col("end_time")),
+                 F.get("times", i)).alias("dwell_seconds"),
         ),
     )
     return s.select("session_id", F.inline(views)).select(
@@ -116,13 +115,10 @@ def page_transitions(sessions: DataFrame) -> DataFrame:
     Transitions come from adjacent array elements; the share window runs over
     the small (from, to) count table, partitioned by from_page.
     """
-    s = distinct_sessions(sessions.select("session_id", "page_views"))
+    s = distinct_sessions(sessions.select("session_id", F.col("page_views.page_type").alias("pages")))
     pairs = F.transform(
-        "page_views",
-        lambda v, i: F.struct(
-            F.when(i > 0, F.get(F.col("page_views"), i - 1)["page_type"]).alias("from_page"),
-            v["page_type"].alias("to_page"),
-        ),
+        "pages",
+        lambda page, i: F.struct(F.when(i > 0, F.get("pages", i - 1)).alias("from_page"), page.alias("to_page")),
     )
     counts = s.select(F.inline(pairs)).groupBy("from_page", "to_page").agg(F.count("*").alias("transitions"))
     w = Window.partitionBy("from_page")
@@ -182,20 +178,21 @@ def preview_sessions(sessions: DataFrame, n: int = 10) -> DataFrame:
 
 def classify_sessions(sessions: DataFrame, transactions: DataFrame, status: str = COMPLETED) -> DataFrame:
     """Conversion status derived from cart, checkout pages and a linked completed order."""
-    s = distinct_sessions(sessions.select("session_id", "cart_contents", "page_views", "conversion_status"))
+    checkout = F.coalesce(F.exists("page_views", lambda v: v["page_type"].isin(*CHECKOUT_PAGES)), F.lit(False))
+    s = distinct_sessions(sessions.select(
+        "session_id", (cart_size("cart_contents") > 0).alias("has_cart"), checkout.alias("reached_checkout"),
+        "conversion_status"))
     linked = (
         transactions.filter((F.col("status") == F.lit(status)) & F.col("session_id").isNotNull())
         .select(F.col("session_id").alias("_sid"))
         .distinct()
     )
     j = s.join(linked, s["session_id"] == linked["_sid"], "left")
-    has_cart = cart_size("cart_contents") > 0
-    checkout = F.coalesce(F.exists("page_views", lambda v: v["page_type"].isin(*CHECKOUT_PAGES)), F.lit(False))
-    has_order = F.col("_sid").isNotNull()
+    has_cart, checkout, has_order = F.col("has_cart"), F.col("reached_checkout"), F.col("_sid").isNotNull()
     return j.select(
         "session_id",
-        has_cart.alias("has_cart"),
-        checkout.alias("reached_checkout"),
+        "has_cart",
+        "reached_checkout",
         has_order.alias("has_order"),
         F.when(has_cart & checkout & has_order, F.lit("converted"))
         .when(has_cart, F.lit("abandoned"))
@@ -226,20 +223,22 @@ def price_orders(sessions: DataFrame, discount_rate: float = 0.0) -> DataFrame:
 
 def approx_daily_visitors(sessions: DataFrame, rsd: float = 0.01) -> DataFrame:
     """Per start date: estimated distinct users (HyperLogLog++) and exact distinct sessions."""
-    s = sessions.filter(F.col("user_id").isNotNull()).select(utc_date("start_time").alias("date"), "user_id", "session_id")
+    s = sessions.filter(F.col("user_id").isNotNull()).select(
+        utc_date("start_time").alias("date"), "user_id", "session_id").distinct()
     return s.groupBy("date").agg(
         F.approx_count_distinct("user_id", rsd).cast("double").alias("approx_visitors"),
-        F.count_distinct("session_id").alias("sessions"),
+        F.count("*").alias("sessions"),
     )
 
 
 def referrer_funnel(sessions: DataFrame) -> DataFrame:
     """Per referrer (null read as 'direct'): sessions, sessions with a cart, sessions
     stored as converted, and the two rates between the stages."""
-    s = distinct_sessions(sessions.select("session_id", "referrer", "cart_contents", "conversion_status"))
+    s = distinct_sessions(sessions.select(
+        "session_id", "referrer", (cart_size("cart_contents") > 0).alias("_cart"), "conversion_status"))
     per = s.select(
         F.coalesce(F.col("referrer"), F.lit("direct")).alias("referrer"),
-        (cart_size("cart_contents") > 0).alias("_cart"),
+        "_cart",
         (F.col("conversion_status") == F.lit(CONVERTED)).alias("_conv"),
     )
     agg = per.groupBy("referrer").agg(

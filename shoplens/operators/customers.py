@@ -112,10 +112,8 @@ def preferred_category(transactions: DataFrame, products: DataFrame, categories:
                        status: str = COMPLETED) -> DataFrame:
     """Per buyer, the category on most completed order lines (ties: name, then id).
 
-    The fixed category table is ranked by (name, id) once; each (user,
-    category) count is packed with that rank into one bigint
-    ``-count * 2^20 + rank`` so the per-user winner is a plain ``min`` -- a
-    hash aggregate with map-side combining, no per-user window or sort.
+    The fixed category table is ranked by (name, id) once; the per-user winner
+    is the smallest (-count, rank), a partial aggregate without a window.
     """
     lines = (
         distinct_by(
@@ -136,19 +134,11 @@ def preferred_category(transactions: DataFrame, products: DataFrame, categories:
         .groupBy("user_id", "_rank")
         .agg(F.count("*").alias("line_count"))
     )
-    packed = -F.col("line_count") * F.lit(_RANK_SPAN) + F.col("_rank")
-    best = counted.groupBy("user_id").agg(F.min(packed).alias("_best"))
-    unpacked = best.select(
-        "user_id",
-        F.pmod(F.col("_best"), F.lit(_RANK_SPAN)).alias("_rank"),
-        (-F.floor(F.col("_best") / F.lit(_RANK_SPAN))).cast("long").alias("line_count"),
-    )
+    best = counted.groupBy("user_id").agg(F.min(F.struct((-F.col("line_count")).alias("less"), "_rank")).alias("_best"))
+    unpacked = best.select("user_id", F.col("_best._rank").alias("_rank"), (-F.col("_best.less")).alias("line_count"))
     return unpacked.join(F.broadcast(ranked), "_rank").select("user_id", "category_id", "category_name", "line_count")
 
 
-_RANK_SPAN = 1 << 20
-
-
 # Spark's sketch answers the 1-based rank ceil(q*n); nudging q up by a hair makes
 # that rank floor(q*n)+1, i.e. the zero-based position floor(q*n) of the rank rule.
 _NUDGE = 1e-9

@@ -141,9 +141,11 @@ def transaction_session_context(transactions: DataFrame, sessions: DataFrame) ->
         ),
         "_sid",
     )
-    return orders.join(s, orders["session_id"] == s["_sid"], "left").select(
-        "transaction_id", "session_id", "session_context"
-    )
+    placed = orders.where("session_id is not null")
+    found = placed.join(s, placed["session_id"] == s["_sid"], "left").select("transaction_id", "session_id", "session_context")
+    context_type = found.schema["session_context"].dataType
+    # Orders without a session, a large share, would all meet in one partition of the join.
+    return found.unionByName(orders.where("session_id is null").withColumn("session_context", F.lit(None).cast(context_type)))
 
 
 def current_prices(products: DataFrame) -> DataFrame:

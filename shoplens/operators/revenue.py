@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shoplens.functions.columns import MONEY
+from shoplens.functions.columns import MONEY, ratio_half_up
 from shoplens.operators.cleaning import COMPLETED, distinct_orders
 
 REVENUE_FLOOR = 10000
@@ -40,7 +40,7 @@ def state_revenue(transactions: DataFrame, users: DataFrame, status: str = COMPL
         "state",
         "total_users",
         F.col("_rev").cast(MONEY).alias("total_revenue"),
-        F.round(F.col("_rev") / F.col("_orders"), 2).cast(MONEY).alias("avg_order_value"),
+        ratio_half_up("_rev", "_orders", 2).cast(MONEY).alias("avg_order_value"),
     )
     if floor is not None:
         out = out.filter(F.col("total_revenue") > F.lit(floor))

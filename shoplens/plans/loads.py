@@ -20,9 +20,6 @@ from pyspark.sql import DataFrame, SparkSession
 from shoplens.functions.frames import distinct_by
 from shoplens.sources import storage
 
-SESSION_COLUMNS = ("session_id", "user_id", "start_time", "end_time", "duration_seconds", "conversion_status",
-                   "referrer")
-
 
 def _batch_dir(target: str, n: int) -> str:
     return f"{target.rstrip('/')}/batch={n:06d}"

@@ -15,10 +15,6 @@ from shoplens.functions.frames import distinct_by
 from shoplens.sources.schemas import SESSIONS_DDL
 from shoplens.streaming.sinks import VersionedBatchSink
 
-STORED_COLUMNS = ("session_id", "user_id", "start_time", "end_time", "duration_seconds", "conversion_status",
-                  "referrer")
-STORED_SCHEMA = ("session_id string, user_id string, start_time timestamp, end_time timestamp, "
-                 "duration_seconds int, conversion_status string, referrer string")
 
 
 def ingest_session_files(spark: SparkSession, landing: str, target: str, checkpoint: str,
@@ -27,8 +23,8 @@ def ingest_session_files(spark: SparkSession, landing: str, target: str, checkpo
     sink = VersionedBatchSink(target)
 
     def handle(batch: DataFrame, n: int) -> None:
-        rows = distinct_by(batch.select(*STORED_COLUMNS), "session_id")
-        stored = sink.read(batch.sparkSession, STORED_SCHEMA, before=n)
+        rows = distinct_by(batch, "session_id")
+        stored = sink.read(batch.sparkSession, SESSIONS_DDL, before=n)
         rows = rows.join(stored.select("session_id"), "session_id", "left_anti")
         sink.write(rows, n)
 
@@ -37,4 +33,4 @@ def ingest_session_files(spark: SparkSession, landing: str, target: str, checkpo
     q = (stream.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint)
          .trigger(availableNow=True).start())
     q.awaitTermination()
-    return sink.read(spark, STORED_SCHEMA).drop("_batch")
+    return sink.read(spark, SESSIONS_DDL).drop("_batch")

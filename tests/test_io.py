@@ -119,7 +119,7 @@ def test_raw_json_arrays_with_broken_and_absent_files(spark, tmp_path):
 
 @pytest.mark.parametrize("stop_after", [0, 3, 9])
 def test_restartable_load_leaves_each_session_once(spark, root, stop_after):
-    sessions = jobs.read_declared(spark, root, T.SESSIONS).select(*loads.SESSION_COLUMNS)
+    sessions = jobs.read_declared(spark, root, T.SESSIONS)
     numbered = sessions.withColumn("_b", F.pmod(F.monotonically_increasing_id(), F.lit(10)))
     batches = [numbered.filter(F.col("_b") == i).drop("_b") for i in range(10)]
     target = f"{new_run_dir(spark, 'load')}"
@@ -134,7 +134,10 @@ def test_restartable_load_leaves_each_session_once(spark, root, stop_after):
     final = loads.load_session_batches(spark, batches, target)
     again = loads.load_session_batches(spark, batches, target)
     expected = sessions.dropDuplicates(["session_id"])
+    assert final.columns == sessions.columns
     assert final.count() == expected.count() == final.select("session_id").distinct().count()
+    final, again, expected = (  # maps can't be compared as they are
+        d.withColumn("cart_contents", F.array_sort(F.map_entries("cart_contents"))) for d in (final, again, expected))
     assert same_multiset(final, expected) and same_multiset(again, expected)
 
 

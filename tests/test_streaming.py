@@ -97,7 +97,7 @@ def test_session_file_ingest_survives_restarts(spark):
         if i in (1, 3):
             ingest.ingest_session_files(spark, f"{run}/landing/drop_*", f"{run}/t", f"{run}/c")
     got = ingest.ingest_session_files(spark, f"{run}/landing/drop_*", f"{run}/t", f"{run}/c")
-    want = sessions.select(*ingest.STORED_COLUMNS).dropDuplicates(["session_id"])
+    want = sessions.dropDuplicates(["session_id"])
     assert rows(got) == rows(want)
 
 
