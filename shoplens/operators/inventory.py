@@ -1,45 +1,48 @@
-"""Stock ledger: replay order lines against opening stock, product by product.
-
-A request is accepted when its quantity is known and the remaining stock
-covers it; otherwise it is rejected and stock stays, so a later smaller
-request may still pass.  This is an ordered fold, not a running sum.
-
-Two execution paths keep the fold distributed:
-
-* Ordinary products: rows are hash-partitioned by product and sorted by
-  (timestamp, transaction_id, line_no) inside each partition; a streaming
-  ``mapInPandas`` pass folds them in order, holding only the current
-  product's stock, never a whole group.
-* Hot products (more than ``hot_rows`` requests): their requests are cut into
-  time chunks of about ``chunk_rows`` rows.  Each chunk computes, in one
-  vectorised numpy pass, its transition table ``end_stock[s]`` for every
-  possible start stock ``s`` in 0..opening stock; the small tables are
-  composed in chunk order to get each chunk's start stock, and the chunks are
-  then replayed in parallel.  The result is exact.
+"""Stock ledger: replay requests against opening stock, product by product.
+
+A request is accepted when its quantity is known and the remaining stock covers
+it; otherwise it is rejected and stock stays, so a later smaller request may
+still pass.  A negative quantity is a delivery and raises the stock.  This is an
+ordered fold, not a running sum, and one product may hold most requests.
+
+So the requests are laid out in order and cut into chunks of bounded size, and
+every chunk is replayed on its own once its start stock is known.  That takes
+two steps over the chunks.  A request never lowers the stock by more than its
+quantity, and never below zero, which gives a lower bound from running sums alone.
+A request is only ever rejected while stock is below its quantity, so the true
+stock exceeds that bound by at most the product's largest quantity.  Each chunk
+is folded for those few possible start stocks, and the true one follows from
+chunk to chunk.
 """
 
 from __future__ import annotations
 
 import sys
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from shoplens.functions.frames import distinct_by
 from shoplens.operators.cleaning import distinct_orders
+from shoplens.session import new_run_dir
+from shoplens.sources import storage
 
-# The pandas functions below travel to the Python workers by value, so the
-# executors need numpy and pandas but not this package.
+# The functions below travel to the Python workers by value, so the executors
+# need numpy, pandas and Arrow but not this package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-LEDGER_SCHEMA = "transaction_id string, line_no int, product_id string, quantity int, accepted boolean, stock_after int"
-_ORDER = ["product_id", "timestamp", "transaction_id", "line_no"]
+CHUNK_BITS = 17
+"""A chunk holds at most 2 ** CHUNK_BITS requests."""
 
+CHUNK = ["product_id", "chunk"]
 
-def stock_requests(transactions: DataFrame, products: DataFrame) -> DataFrame:
+
+def order_requests(transactions: DataFrame, products: DataFrame) -> DataFrame:
     """Order lines (distinct orders, any status, known time) of catalogue products,
     with the product's opening stock."""
     orders = distinct_orders(transactions.select("transaction_id", "timestamp", "items")).filter(
@@ -48,109 +51,111 @@ def stock_requests(transactions: DataFrame, products: DataFrame) -> DataFrame:
         "transaction_id", "timestamp", (F.col("_pos") + 1).cast("int").alias("line_no"),
         F.col("_it.product_id").alias("product_id"), F.col("_it.quantity").alias("quantity"),
     )
-    stock = products.select("product_id", F.col("current_stock").alias("opening_stock"))
-    return lines.join(stock, "product_id")
-
-
+    return with_opening_stock(lines, products)
+
+
+def with_opening_stock(requests: DataFrame, products: DataFrame) -> DataFrame:
+    """Requests for catalogue products; a missing or negative opening stock counts as 0."""
+    stock = F.greatest(F.coalesce("current_stock", F.lit(0)), F.lit(0)).cast("long")
+    return requests.join(products.select("product_id", stock.alias("opening_stock")), "product_id")
+
+
+def _in_chunks(requests: DataFrame, order: Sequence[str], chunk_bits: int) -> DataFrame:
+    """The requests stored in order, with rising chunk numbers.
+
+    Range partitioning by product and time splits a product with many requests;
+    storing the rows fixes the cut for all later steps.
+    """
+    spark = requests.sparkSession
+    laid = requests.repartitionByRange("product_id", *order).sortWithinPartitions("product_id", *order)
+    numbered = laid.withColumn("chunk", F.shiftright(F.monotonically_increasing_id(), chunk_bits))
+    return spark.read.parquet(storage.write_version(numbered, new_run_dir(spark, "stock_requests")))
+
+
+def _lower_bounds(chunked: DataFrame, order: Sequence[str]) -> DataFrame:
+    """Per chunk: opening stock, the next chunk of the product, the least possible
+    stock at its start and how far the true stock can lie above that."""
+    so_far = F.sum("quantity").over(
+        Window.partitionBy(*CHUNK).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0))
+    chunks = chunked.withColumn("so_far", so_far).groupBy(*CHUNK).agg(
+        F.max("opening_stock").alias("opening_stock"), F.coalesce(F.sum("quantity"), F.lit(0)).alias("total"),
+        F.greatest(F.max("so_far"), F.lit(0)).alias("peak"),
+        F.greatest(F.max("quantity"), F.lit(0)).cast("long").alias("largest"))
+    product = Window.partitionBy("product_id")
+    earlier = product.orderBy("chunk").rowsBetween(Window.unboundedPreceding, -1)
+    return chunks.withColumn("before", F.coalesce(F.sum("total").over(earlier), F.lit(0))).select(
+        *CHUNK, "opening_stock", F.lead("chunk").over(product.orderBy("chunk")).alias("next"),
+        (F.greatest("opening_stock", F.max(F.col("peak") + F.col("before")).over(earlier)) - F.col("before")).alias("low"),
+        F.max("largest").over(product).alias("width"))
+
+
+def _end_stocks(order: Sequence[str]):
+    def fold(rows: pd.DataFrame) -> pd.DataFrame:
+        """The stock after a chunk for each stock that it may start with."""
+        first = rows.iloc[0]
+        stock = first["low"] + np.arange(first["width"] + 1)
+        for quantity in rows.sort_values(list(order))["quantity"].dropna().astype("int64"):
+            stock = np.where(stock >= quantity, stock - quantity, stock)
+        return pd.DataFrame({"product_id": [first["product_id"]], "next": [first["next"]], "low": [first["low"]],
+                             "opening_stock": [first["opening_stock"]], "ends": [stock]})
+    return fold
+
+
+def _follow(chunks: pd.DataFrame) -> pd.DataFrame:
+    """The true start stock of every later chunk of one product."""
+    chunks = chunks.sort_values("next")
+    stock, starts = int(chunks["opening_stock"].iloc[0]), []
+    for low, ends in zip(chunks["low"], chunks["ends"]):
+        stock = int(ends[stock - low])
+        starts.append(stock)
+    return pd.DataFrame({"product_id": chunks["product_id"], "chunk": chunks["next"], "start": starts})
 
 
-def _fold_sorted_partition(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def _replay(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Accept or reject requests that arrive chunk by chunk in order."""
     current, stock = None, 0
-    for pdf in batches:
-        acc = np.zeros(len(pdf), dtype=bool)
-        after = np.zeros(len(pdf), dtype=np.int64)
-        prods = pdf["product_id"].to_numpy()
-        qty = pdf["quantity"].to_numpy(dtype="float64", na_value=np.nan)
-        opening = pdf["opening_stock"].to_numpy(dtype="float64", na_value=np.nan)
-        for i in range(len(pdf)):
-            if prods[i] != current:
-                current = prods[i]
-                stock = 0 if np.isnan(opening[i]) else int(opening[i])
-            q = qty[i]
-            if not np.isnan(q) and q <= stock:
-                stock -= int(q)
-                acc[i] = True
-            after[i] = stock
-        yield pd.DataFrame({
-            "transaction_id": pdf["transaction_id"], "line_no": pdf["line_no"], "product_id": pdf["product_id"],
-            "quantity": pdf["quantity"], "accepted": acc, "stock_after": after.astype("int32"),
-        })
-
-
-def _chunk_table(pdf: pd.DataFrame) -> pd.DataFrame:
-    """Transition table of one chunk: end stock for every start stock 0..opening."""
-    pdf = pdf.sort_values(["timestamp", "transaction_id", "line_no"])
-    top = int(pdf["opening_stock"].iloc[0] or 0)
-    s = np.arange(top + 1, dtype=np.int64)
-    for q in pdf["quantity"].to_numpy(dtype="float64", na_value=np.nan):
-        if not np.isnan(q):
-            s = np.where(s >= q, s - int(q), s)
-    return pd.DataFrame({"product_id": [pdf["product_id"].iloc[0]], "chunk": [pdf["chunk"].iloc[0]],
-                         "table": [s.tolist()]})
-
-
-def _compose(pdf: pd.DataFrame) -> pd.DataFrame:
-    """Start stock of each chunk of one product, composing the chunk tables in order."""
-    pdf = pdf.sort_values("chunk")
-    stock = int(pdf["opening_stock"].iloc[0] or 0)
-    starts = []
-    for table in pdf["table"]:
-        starts.append(stock)
-        stock = int(table[stock])
-    return pd.DataFrame({"product_id": pdf["product_id"].to_numpy(), "chunk": pdf["chunk"].to_numpy(),
-                         "start_stock": starts})
-
-
-def _replay(pdf: pd.DataFrame) -> pd.DataFrame:
-    pdf = pdf.sort_values(["timestamp", "transaction_id", "line_no"])
-    stock = int(pdf["start_stock"].iloc[0])
-    acc, after = [], []
-    for q in pdf["quantity"].to_numpy(dtype="float64", na_value=np.nan):
-        ok = not np.isnan(q) and q <= stock
-        if ok:
-            stock -= int(q)
-        acc.append(ok)
-        after.append(stock)
-    return pd.DataFrame({
-        "transaction_id": pdf["transaction_id"].to_numpy(), "line_no": pdf["line_no"].to_numpy(),
-        "product_id": pdf["product_id"].to_numpy(), "quantity": pdf["quantity"].to_numpy(),
-        "accepted": acc, "stock_after": np.asarray(after, dtype="int32"),
-    })
-
-
-def stock_ledger(transactions: DataFrame, products: DataFrame, hot_rows: int = 1_000_000,
-                 chunk_rows: int = 100_000) -> DataFrame:
-    """One row per request: accepted or not, and the stock left after it."""
-    req = stock_requests(transactions, products)
-    stats = req.groupBy("product_id").agg(
-        F.count("*").alias("_n"), F.min("timestamp").alias("_t0"), F.max("timestamp").alias("_t1"))
-    req = req.join(stats, "product_id")
-    hot = F.col("_n") > F.lit(hot_rows)
-    # One tiny aggregate decides whether the chunked path is needed at all, so
-    # the common plan carries no idle hot-product stages.
-    any_hot = stats.filter(F.col("_n") > F.lit(hot_rows)).limit(1).count() > 0
-
-    cold = (
-        req.filter(~hot)
-        .select("transaction_id", "line_no", "product_id", "quantity", "timestamp", "opening_stock")
-        .repartition("product_id")
-        .sortWithinPartitions(*_ORDER)
-        .mapInPandas(_fold_sorted_partition, LEDGER_SCHEMA)
-    )
-
-    if not any_hot:
-        return cold
-
-    span = F.unix_micros("_t1") - F.unix_micros("_t0") + F.lit(1)
-    n_chunks = F.ceil(F.col("_n") / F.lit(chunk_rows))
-    chunk = F.floor((F.unix_micros("timestamp") - F.unix_micros("_t0")) * n_chunks / span).cast("long")
-    hot_req = req.filter(hot).select("transaction_id", "line_no", "product_id", "quantity", "timestamp",
-                                     "opening_stock", chunk.alias("chunk"))
-    tables = hot_req.groupBy("product_id", "chunk").applyInPandas(
-        _chunk_table, "product_id string, chunk long, table array<long>")
-    opening = products.select("product_id", F.col("current_stock").alias("opening_stock"))
-    starts = tables.join(opening, "product_id").groupBy("product_id").applyInPandas(
-        _compose, "product_id string, chunk long, start_stock long")
-    replayed = hot_req.join(starts, ["product_id", "chunk"]).groupBy("product_id", "chunk").applyInPandas(
-        _replay, LEDGER_SCHEMA)
-    return cold.unionByName(replayed)
+    for batch in batches:
+        accepted, left = [], []
+        for product, chunk, start, quantity in zip(
+                *(batch[c].to_pylist() for c in ("product_id", "chunk", "start", "quantity"))):
+            if (product, chunk) != current:
+                current, stock = (product, chunk), start
+            covered = quantity is not None and quantity <= stock
+            if covered:
+                stock -= quantity
+            accepted.append(covered)
+            left.append(stock)
+        yield batch.append_column("accepted", pa.array(accepted, pa.bool_())).append_column(
+            "stock_after", pa.array(left, pa.int64()))
+
+
+def replay_requests(requests: DataFrame, order: Sequence[str], chunk_bits: int = CHUNK_BITS) -> DataFrame:
+    """``requests`` (product_id, quantity, opening_stock and others) with accepted and stock_after.
+
+    ``order`` names columns that put the requests of a product in a total order.
+    """
+    chunked = _in_chunks(requests, order, chunk_bits)
+    bounds = _lower_bounds(chunked, order)
+    # Only a chunk with another one behind it has to hand its stock on.
+    ends = chunked.select(*CHUNK, *order, "quantity").join(bounds.where("next is not null"), CHUNK).groupBy(
+        *CHUNK).applyInPandas(
+        _end_stocks(order), "product_id string, next long, low long, opening_stock long, ends array<long>")
+    later = ends.groupBy("product_id").applyInPandas(_follow, "product_id string, chunk long, start long")
+    ready = chunked.join(later, CHUNK, "left").withColumn("start", F.coalesce("start", "opening_stock"))
+    schema = ready.schema.add("accepted", "boolean").add("stock_after", "long")
+    return ready.repartition(*CHUNK).sortWithinPartitions(*CHUNK, *order).mapInArrow(_replay, schema)
+
+
+def stock_ledger(transactions: DataFrame, products: DataFrame, chunk_bits: int = CHUNK_BITS) -> DataFrame:
+    """One row per order line: accepted or not, and the stock left after it."""
+    replayed = replay_requests(
+        order_requests(transactions, products), ["timestamp", "transaction_id", "line_no"], chunk_bits)
+    return replayed.select("transaction_id", "line_no", "product_id", "quantity", "accepted",
+                           F.col("stock_after").cast("int").alias("stock_after"))
+
+
+def request_ledger(requests: DataFrame, products: DataFrame, chunk_bits: int = CHUNK_BITS) -> DataFrame:
+    """The same for a feed of stock requests and deliveries, each request_id once."""
+    distinct = distinct_by(requests.select("request_id", "product_id", "requested_at", "quantity"), "request_id")
+    replayed = replay_requests(with_opening_stock(distinct, products), ["requested_at", "request_id"], chunk_bits)
+    return replayed.select("request_id", "product_id", "quantity", "accepted", "stock_after")

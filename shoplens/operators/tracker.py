@@ -73,68 +73,42 @@ def build_carts(events: DataFrame) -> DataFrame:
     return g.filter(F.col("quantity") != 0)
 
 
-def _session_rows(numbered: DataFrame) -> DataFrame:
-    return numbered.groupBy("session_key", "session_no").agg(
+def event_slots(events: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS) -> DataFrame:
+    """Distinct events summed per visit key and slot of ``gap_seconds``.
+
+    Two events of one slot are never more than the gap apart, so sessions only
+    ever split between slots, and a visit key with very many events still has few.
+    """
+    slot = F.floor(F.unix_micros("event_time") / F.lit(gap_seconds * 1_000_000)).alias("slot")
+    return events.filter(F.col("session_key").isNotNull()).groupBy("session_key", slot).agg(
         F.max("user_id").alias("user_id"),
         F.min("event_time").alias("start_time"),
         F.max("event_time").alias("end_time"),
         F.count("*").alias("event_count"),
         F.count_if(F.col("event_type") == PAGE_VIEW).alias("page_views"),
         F.count_if(F.col("event_type") == ADD_TO_CART).alias("cart_adds"),
-    ).select("session_key", F.col("session_no").cast("int").alias("session_no"), "user_id", "start_time",
-             "end_time", "event_count", "page_views", "cart_adds")
-
+    )
 
-def _number_by_key(e: DataFrame, gap_seconds: int) -> DataFrame:
-    """Session numbers from one ordered pass per visit key."""
-    w = Window.partitionBy("session_key").orderBy("event_time", "event_id")
-    gap = _micros_between(F.col("event_time"), F.lag("event_time").over(w))
-    flagged = e.withColumn("_new", F.when(gap.isNull() | (gap > F.lit(gap_seconds * 1000000)), 1).otherwise(0))
-    return flagged.withColumn("session_no", F.sum("_new").over(w.rowsBetween(Window.unboundedPreceding, 0)))
 
+def sessions_of_slots(slots: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS) -> DataFrame:
+    """Sessions of each visit key, split where the gap between two slots' events exceeds ``gap_seconds``."""
+    w = Window.partitionBy("session_key").orderBy("slot")
+    gap = _micros_between(F.col("start_time"), F.lag("end_time").over(w))
+    starts = F.when(gap.isNull() | (gap > F.lit(gap_seconds * 1_000_000)), 1).otherwise(0)
+    numbered = slots.withColumn("_new", starts).withColumn(
+        "session_no", F.sum("_new").over(w.rowsBetween(Window.unboundedPreceding, 0)).cast("int"))
+    return numbered.groupBy("session_key", "session_no").agg(
+        F.max("user_id").alias("user_id"),
+        F.min("start_time").alias("start_time"),
+        F.max("end_time").alias("end_time"),
+        *(F.sum(c).alias(c) for c in ("event_count", "page_views", "cart_adds")),
+    )
 
-def _number_by_hour(e: DataFrame, gap_seconds: int) -> DataFrame:
-    """Session numbers with the ordering split by (visit key, hour of event time).
 
-    The first event of each hour takes its predecessor from the previous
-    active hour's last event (a window over the small per-key hour table),
-    and numbers are the per-hour local counts offset by the starts in earlier
-    hours.  Exact, and a very large key is ordered in parallel.
-    """
-    e = e.withColumn("_h", F.date_trunc("hour", "event_time"))
-    hours = e.groupBy("session_key", "_h").agg(F.max("event_time").alias("_last"))
-    w_hours = Window.partitionBy("session_key").orderBy("_h")
-    hours = hours.select("session_key", "_h", F.lag("_last").over(w_hours).alias("_prev_hour_last"))
-
-    w_in = Window.partitionBy("session_key", "_h").orderBy("event_time", "event_id")
-    prev = F.coalesce(F.lag("event_time").over(w_in), F.col("_prev_hour_last"))
-    gap = _micros_between(F.col("event_time"), prev)
-    flagged = e.join(hours, ["session_key", "_h"]).withColumn(
-        "_new", F.when(prev.isNull() | (gap > F.lit(gap_seconds * 1000000)), 1).otherwise(0))
-    local = flagged.withColumn("_local", F.sum("_new").over(w_in.rowsBetween(Window.unboundedPreceding, 0)))
-
-    starts = local.groupBy("session_key", "_h").agg(F.sum("_new").alias("_starts"))
-    before = F.coalesce(F.sum("_starts").over(w_hours.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
-    offsets = starts.select("session_key", "_h", before.alias("_before"))
-    return local.join(offsets, ["session_key", "_h"]).withColumn("session_no", F.col("_before") + F.col("_local"))
-
-
-def sessionize_events(events: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS,
-                      hot_events: int = 1_000_000) -> DataFrame:
-    """Split each visit key's events into sessions at event-time gaps over ``gap_seconds``.
-
-    Ordinary visit keys are ordered in one window pass per key.  Keys with
-    more than ``hot_events`` events -- at most (events / hot_events) keys, so
-    the list is small enough to broadcast -- take the hour-split path, which
-    orders a very large key in parallel.  Both paths give the same numbers.
-    """
+def sessionize_events(events: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS) -> DataFrame:
+    """Split each visit key's events into sessions at event-time gaps over ``gap_seconds``."""
     e = distinct_events(events.select("event_id", "session_key", "user_id", "event_time", "event_type"))
-    e = e.filter(F.col("session_key").isNotNull())
-    hot = e.groupBy("session_key").agg(F.count("*").alias("_n")).filter(F.col("_n") > F.lit(hot_events)).select(
-        "session_key")
-    cold = _number_by_key(e.join(F.broadcast(hot), "session_key", "left_anti"), gap_seconds)
-    heavy = _number_by_hour(e.join(F.broadcast(hot), "session_key", "left_semi"), gap_seconds)
-    return _session_rows(cold).unionByName(_session_rows(heavy))
+    return sessions_of_slots(event_slots(e, gap_seconds), gap_seconds)
 
 
 def product_event_metrics(events: DataFrame) -> DataFrame:

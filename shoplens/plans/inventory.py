@@ -12,6 +12,11 @@ def stock_ledger(spark: SparkSession, root: str) -> DataFrame:
     return inventory.stock_ledger(T.transactions(spark, root), T.products(spark, root))
 
 
+def request_ledger(spark: SparkSession, root: str) -> DataFrame:
+    """The feed of stock requests and deliveries replayed against opening stock."""
+    return inventory.request_ledger(T.read(spark, root, "stock_requests"), T.products(spark, root))
+
+
 STOCK_LEDGER_SQL = """
 WITH RECURSIVE o AS (
   SELECT DISTINCT ON (transaction_id) transaction_id, "timestamp", items FROM shop_transactions

@@ -14,9 +14,8 @@ repeats anything.
   funnel counts them when read.
 * ``sessionize``: event-time sessions (gap over 30 minutes) per visit key.
   Spark's session windows only emit after the watermark passes, which would
-  drop late events, so each micro-batch instead stores its new events and
-  recomputes the sessions of the visit keys it touched from the stored
-  events; the newest version of each key is the answer.
+  drop late events, so the stream keeps running sums per (visit, half hour) in
+  update mode, and the sessions are put together from those when read.
 """
 
 from __future__ import annotations
@@ -35,10 +34,8 @@ EVENT_COLUMNS = ("event_id", "session_key", "user_id", "event_time", "received_a
                  "product_id")
 METRICS_SCHEMA = "product_id string, date date, views bigint, cart_adds bigint, units_added bigint"
 VISIT_SCHEMA = "date date, session_key string, cart boolean, checkout boolean, confirmation boolean"
-SESSION_SCHEMA = ("session_key string, session_no int, user_id string, start_time timestamp, end_time timestamp, "
-                  "event_count bigint, page_views bigint, cart_adds bigint")
-STORE_SCHEMA = ("event_id bigint, session_key string, user_id string, event_time timestamp, event_type string, "
-                "_d date")
+SLOT_SCHEMA = ("session_key string, slot bigint, user_id string, start_time timestamp, end_time timestamp, "
+               "event_count bigint, page_views bigint, cart_adds bigint")
 LATE_SCHEMA = "event_id bigint, event_time timestamp, received_at timestamp, lateness_seconds bigint, kind string"
 
 
@@ -120,24 +117,9 @@ def visit_funnel(spark: SparkSession, source: FeedSource, work: str) -> DataFram
 def sessionize(spark: SparkSession, source: FeedSource, work: str,
                gap_seconds: int = E.SESSION_GAP_SECONDS) -> DataFrame:
     """Event-time sessions per visit key over the whole stream, late events included."""
-    # Stored events are partitioned by event date: a repeat delivery is an
-    # identical row, so the check for already-stored events only needs the
-    # dates present in the batch, and the join on (date, event_id) lets
-    # dynamic partition pruning skip every other date.
-    store = VersionedBatchSink(f"{work}/session_events", partition_by=["_d"])
-    out = VersionedBatchSink(f"{work}/sessions")
-
-    def handle(batch: DataFrame, n: int) -> None:
-        spark_ = batch.sparkSession
-        fresh = batch.filter(F.col("session_key").isNotNull()).select(
-            "event_id", "session_key", "user_id", "event_time", "event_type",
-            utc_date("event_time").alias("_d")).distinct()
-        earlier = store.read(spark_, STORE_SCHEMA, before=n).select("_d", "event_id")
-        # One file per event date and batch keeps the store free of tiny files.
-        store.write(fresh.join(earlier, ["_d", "event_id"], "left_anti").repartition("_d"), n)
-        touched = store.read_batch(spark_, STORE_SCHEMA, n).select("session_key").distinct()
-        events = store.read(spark_, STORE_SCHEMA, before=n + 1).drop("_batch", "_d")
-        out.write(E.sessionize_events(events.join(touched, "session_key", "left_semi"), gap_seconds), n)
-
-    _run(source.stream(spark).writeStream.foreachBatch(handle), f"{work}/_checkpoint_sessions")
-    return out.read_latest(spark, SESSION_SCHEMA, ["session_key"])
+    sink = VersionedBatchSink(f"{work}/session_slots")
+    events = source.stream(spark).select("event_id", "session_key", "user_id", "event_time", "event_type")
+    running = E.event_slots(events.dropDuplicates(["event_id"]), gap_seconds)
+    _run(running.writeStream.outputMode("update").foreachBatch(lambda df, n: sink.write(df, n)),
+         f"{work}/_checkpoint_sessions")
+    return E.sessions_of_slots(sink.read_latest(spark, SLOT_SCHEMA, ["session_key", "slot"]), gap_seconds)

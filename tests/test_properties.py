@@ -1,5 +1,5 @@
 """Laws and brute-force checks for operators whose answer has no SQL statement
-of its own: pair-count laws, exact quantiles, the chunked stock fold, cell
+of its own: pair-count laws, exact quantiles, the stock fold, cell
 round trips, upsert idempotence and the approximate queries' error bounds."""
 
 from __future__ import annotations
@@ -7,6 +7,7 @@ from __future__ import annotations
 import math
 import os
 
+import numpy as np
 import pytest
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
@@ -62,15 +63,28 @@ def test_rank_quantiles_on_decimals_with_repeats(spark):
     assert float(row["q0"]) == s[math.floor(n * 0.8)] and float(row["q1"]) == s[math.floor(n * 0.4)]
 
 
-def test_chunked_stock_fold_equals_plain_fold(spark, root):
-    tx, products = T.transactions(spark, root), T.products(spark, root)
-    plain = inventory.stock_ledger(tx, products)
-    chunked = inventory.stock_ledger(tx, products, hot_rows=0, chunk_rows=7)
-    assert plain.exceptAll(chunked).count() == 0 and chunked.exceptAll(plain).count() == 0
+@pytest.mark.parametrize("chunk_bits", [2, 17])
+def test_request_ledger_with_deliveries_and_one_hot_product(spark, chunk_bits):
+    """Any cut into chunks gives the plain fold's answer, for one product with most requests too."""
+    random = np.random.default_rng(5)
+    stock = {"hot": 5, "plain": 40, "none": None}
+    requests = [(i, str(random.choice(["hot", "hot", "hot", "plain", "none", "unknown"])), int(random.integers(0, 40)),
+                 None if i % 50 == 0 else int(random.choice([-30, -2, 1, 1, 1, 2, 3, 25]))) for i in range(900)]
+    feed = spark.createDataFrame(requests + requests[:20], "request_id long, product_id string, t int, quantity int")
+    products = spark.createDataFrame(list(stock.items()), "product_id string, current_stock int")
+    got = inventory.request_ledger(
+        feed.withColumn("requested_at", F.timestamp_seconds("t")), products, chunk_bits).collect()
+    left, want = {p: s or 0 for p, s in stock.items()}, []
+    for i, product, _, quantity in sorted(requests, key=lambda r: (r[2], r[0])):
+        if product in left:
+            accepted = quantity is not None and quantity <= left[product]
+            left[product] -= quantity if accepted else 0
+            want.append((i, product, quantity, accepted, left[product]))
+    assert sorted(map(tuple, got)) == sorted(want)
 
 
 def test_stock_ledger_against_python_fold(spark, root):
-    req = inventory.stock_requests(T.transactions(spark, root), T.products(spark, root)).collect()
+    req = inventory.order_requests(T.transactions(spark, root), T.products(spark, root)).collect()
     by_product = {}
     for r in sorted(req, key=lambda r: (r["product_id"], r["timestamp"], r["transaction_id"], r["line_no"])):
         by_product.setdefault(r["product_id"], []).append(r)

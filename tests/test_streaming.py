@@ -101,8 +101,8 @@ def test_session_file_ingest_survives_restarts(spark):
     assert rows(got) == rows(want)
 
 
-def test_hour_split_sessionize_equals_single_window(spark):
-    """The hour-split numbering equals one ordered pass per visit key."""
+def test_sessions_from_slots_equal_single_window(spark):
+    """Sessions put together from half-hour sums equal one ordered pass over all events."""
     from pyspark.sql import Window
 
     root = os.path.join(data_root(), "sf0.01")
@@ -116,9 +116,3 @@ def test_hour_split_sessionize_equals_single_window(spark):
     got = E.sessionize_events(T.page_events(spark, root)).select("session_key", "session_no", "start_time",
                                                                    "event_count")
     assert rows(got) == rows(want)
-
-
-def test_hot_key_path_equals_plain_path(spark):
-    root = os.path.join(data_root(), "odd")
-    ev = T.page_events(spark, root)
-    assert rows(E.sessionize_events(ev, hot_events=0)) == rows(E.sessionize_events(ev))
