@@ -102,6 +102,26 @@ def user_documents(users: DataFrame, summary: DataFrame, tags: DataFrame) -> Dat
     )
 
 
+def full_user_documents(users: DataFrame, summary: DataFrame, tags: DataFrame, preferred: DataFrame,
+                        visits: DataFrame) -> DataFrame:
+    """Every user with place, dates, lifetime summary, tags and latest sessions.
+
+    ``summary``, ``tags``, ``preferred`` and ``visits`` have at most one row per
+    user; where a user is missing, numbers are 0, lists empty and the rest null.
+    """
+    found = (
+        users.join(user_documents(users.select("user_id").distinct(), summary, tags), "user_id")
+        .join(preferred.select("user_id", "category_name"), "user_id", "left").join(visits, "user_id", "left"))
+    return found.select(
+        "user_id", "geo_data", "registration_date", "last_active",
+        F.struct(
+            F.coalesce("total_sessions", F.lit(0).cast("long")).alias("total_sessions"),
+            F.col("transaction_count").alias("total_purchases"), "total_spent", "avg_order_value",
+            F.col("category_name").alias("preferred_category"), F.col("first_purchase").alias("first_purchase_date"),
+            F.col("last_purchase").alias("last_purchase_date")).alias("lifetime_summary"),
+        "segmentation_tags", F.coalesce("recent_sessions", F.array().cast(TAGS_TYPE)).alias("recent_sessions"))
+
+
 def users_with_tag(user_docs: DataFrame, tag: str | None = "high_value") -> DataFrame:
     """Users whose tags contain ``tag`` exactly, or any tag when ``tag`` is None."""
     cond = F.size("segmentation_tags") > 0 if tag is None else F.array_contains("segmentation_tags", F.lit(tag))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from shoplens.operators import customers as C
-from shoplens.operators import reports
+from shoplens.operators import clickstream, reports
 from shoplens.sources import tables as T
 
 
@@ -32,6 +32,14 @@ def user_documents(spark: SparkSession, root: str) -> DataFrame:
     return C.user_documents(T.users(spark, root), summary, tags)
 
 
+def full_user_documents(spark: SparkSession, root: str) -> DataFrame:
+    """User documents with place, dates, preferred category and latest sessions."""
+    summary = user_lifetime_summary(spark, root)
+    return C.full_user_documents(
+        T.users(spark, root), summary, C.segmentation_tags(summary, C.segmentation_thresholds(summary)),
+        preferred_category(spark, root), clickstream.user_session_summary(T.sessions(spark, root)))
+
+
 def users_with_tag(spark: SparkSession, root: str, tag: str | None = "high_value") -> DataFrame:
     return C.users_with_tag(user_documents(spark, root), tag)
 

@@ -10,6 +10,7 @@ and avoids recomputing them per output.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from urllib.parse import unquote, urlsplit
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -94,17 +95,33 @@ def document_store_load(spark: SparkSession, root: str, out_dir: str) -> DataFra
 # ---------------------------------------------------------------- clickstream store
 
 
+def _place(uri: str) -> tuple[str, str]:
+    """Host and path of a file; Spark writes the same local file with one slash or three."""
+    parts = urlsplit(uri)
+    return parts.netloc, unquote(parts.path)
+
+
 def read_session_files(spark: SparkSession, paths: list[str]) -> tuple[DataFrame, DataFrame]:
-    """Stored session files read with the declared schema; absent files are
-    skipped and unreadable ones ignored.  Returns (sessions, rows per file)."""
+    """Stored session files read with the declared schema, and the rows read per file.
+
+    Absent files are skipped.  A file that cannot be read to its end counts 0 rows,
+    and none of its rows are used.  To find these, every file is read once in full
+    and its rows are compared with the number that its footer states.
+    """
     present = [p for p in paths if storage.exists(spark, p)]
+    counts_schema = "file_name string, rows_read bigint"
     if not present:
-        empty = spark.createDataFrame([], schema(T.SESSIONS))
-        return empty, spark.createDataFrame([], "file_name string, rows_read bigint")
-    df = (spark.read.schema(schema(T.SESSIONS)).option("ignoreCorruptFiles", "true").parquet(*present)
-          .withColumn("_file", F.col("_metadata.file_name")))
-    counts = df.groupBy(F.col("_file").alias("file_name")).agg(F.count("*").alias("rows_read"))
-    return df.drop("_file"), counts
+        return spark.createDataFrame([], schema(T.SESSIONS)), spark.createDataFrame([], counts_schema)
+    lenient = spark.read.schema(schema(T.SESSIONS)).option("ignoreCorruptFiles", "true").parquet(*present)
+    path = F.col("_metadata.file_path").alias("path")
+    stated = {_place(r["path"]): r["count"] for r in lenient.groupBy(path).count().collect()}
+    in_full = lenient.groupBy(path).agg(F.count("*").alias("rows"), *(F.count(c).alias(c) for c in lenient.columns))
+    whole = {_place(r["path"]) for r in in_full.collect() if r["rows"] == stated.get(_place(r["path"]))}
+    found = lenient.inputFiles()
+    good = [unquote(f) for f in found if _place(f) in whole]
+    sessions = spark.read.schema(schema(T.SESSIONS)).parquet(*(present if len(good) == len(found) else good))
+    counts = [(unquote(f).rsplit("/", 1)[-1], stated[_place(f)] if _place(f) in whole else 0) for f in found]
+    return sessions if good else lenient.limit(0), spark.createDataFrame(counts, counts_schema)
 
 
 def clickstream_store_load(spark: SparkSession, session_paths: list[str], out_dir: str) -> DataFrame:

@@ -51,6 +51,11 @@ def shared_dir(spark: SparkSession) -> str:
     return d.rstrip("/")
 
 
+def table_dir(spark: SparkSession, name: str) -> str:
+    """The fixed place of a job's stored tables, which every run of the job replaces."""
+    return f"{shared_dir(spark)}/shoplens/tables/{name}"
+
+
 def new_run_dir(spark: SparkSession, purpose: str) -> str:
     """A fresh, unique folder below the shared folder for one run of a job."""
     return f"{shared_dir(spark)}/shoplens/{purpose}-{uuid.uuid4().hex[:12]}"

@@ -1,10 +1,11 @@
 """Versioned table folders: atomic replacement without deleting anything.
 
 A logical table at ``target`` is a set of version folders
-``target/v=<epoch ms>-<random>``.  A version is committed when Spark's job
+``target/_versions/v=<epoch ms>-<random>``.  A version is committed when Spark's job
 commit has written its ``_SUCCESS`` marker; readers only ever see the newest
 committed version, so a reader never sees a mix of two runs and a run that
-stops half-way leaves nothing visible.  Re-running a load simply commits a
+stops half-way leaves nothing visible.  Spark passes over names with a leading
+underscore, so a plain read of the target stops with an error instead of mixing runs.  Re-running a load simply commits a
 newer version with the same rows.
 
 File-system calls go through Hadoop's FileSystem API of the active session,
@@ -19,6 +20,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 SUCCESS = "_SUCCESS"
+VERSIONS = "_versions"
 VERSION_PREFIX = "v="
 
 
@@ -58,11 +60,11 @@ def is_committed(spark: SparkSession, folder: str) -> bool:
 
 
 def new_version_path(target: str) -> str:
-    return f"{target.rstrip('/')}/{VERSION_PREFIX}{int(time.time() * 1000):015d}-{uuid.uuid4().hex[:8]}"
+    return f"{target.rstrip('/')}/{VERSIONS}/{VERSION_PREFIX}{int(time.time() * 1000):015d}-{uuid.uuid4().hex[:8]}"
 
 
 def committed_versions(spark: SparkSession, target: str) -> list[str]:
-    t = target.rstrip("/")
+    t = f"{target.rstrip('/')}/{VERSIONS}"
     return [f"{t}/{d}" for d in list_dirs(spark, t) if d.startswith(VERSION_PREFIX) and is_committed(spark, f"{t}/{d}")]
 
 

@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from shoplens.plans import exports, jobs, loads, revenue
-from shoplens.session import new_run_dir
+from shoplens.session import new_run_dir, table_dir
 from shoplens.sources import files, raw_json, storage
 from shoplens.sources import tables as T
 from shoplens.sources.schemas import schema
@@ -64,7 +64,7 @@ def test_replace_table_is_a_full_atomic_reload(spark, root):
     exports.replace_products(spark, root, target)
     final = exports.replace_products(spark, root, target)
     assert same_multiset(final, products)
-    half_written = f"{target}/v=999999999999999-unfinished"
+    half_written = f"{target}/{storage.VERSIONS}/v=999999999999999-unfinished"
     products.write.parquet(half_written)
     jvm = spark.sparkContext._jvm
     marker = jvm.org.apache.hadoop.fs.Path(f"{half_written}/_SUCCESS")
@@ -108,13 +108,71 @@ def test_raw_json_arrays_with_broken_and_absent_files(spark, tmp_path):
     broken = tmp_path / "sessions_1.json"
     broken.write_text('[{"session_id": "c", ')  # deliberately truncated for the test
     paths = [str(good), str(broken), str(tmp_path / "sessions_2.json")]
-    out = raw_json.ingest_json_arrays(spark, paths, schema(T.SESSIONS), new_run_dir(spark, "raw"))
+    out = raw_json.ingest_json(spark, paths, schema(T.SESSIONS), new_run_dir(spark, "raw"))
     rows = {r["session_id"]: r for r in out.rows.collect()}
     assert set(rows) == {"a", "b"}
     assert str(rows["a"]["start_time"]) == "2026-07-01 10:00:00.123456"
     assert str(rows["a"]["cart_contents"]["p"]["price"]) == "1.25"
     assert [r["file_name"] for r in out.quarantine.collect()] == ["sessions_1.json"]
-    assert {(r["file_name"], r["rows_read"]) for r in out.per_file.collect()} == {("sessions_0.json", 2)}
+    assert {(r["file_name"], r["rows_read"]) for r in out.per_file.collect()} == {
+        ("sessions_0.json", 2), ("sessions_1.json", 0)}
+
+
+def test_json_lines_keep_the_good_values_of_every_record(spark, tmp_path):
+    (tmp_path / "orders.json").write_text(  # lines made up for the test, some deliberately wrong
+        '{"transaction_id": "a", "total": 12.34, "items": [{"product_id": "p", "quantity": 2}]}\n'
+        '{"transaction_id": "b", "total": "n/a", "status": "completed"}\n'
+        '{"transaction_id": "c", "total": 1, "items": [{"product_id": "p", "quantity": "two"}]}\n'
+        '{"transaction_id": "d", \n')
+    out = raw_json.ingest_json(spark, [str(tmp_path / "orders.json"), str(tmp_path / "absent.json")],
+                               schema(T.TRANSACTIONS), new_run_dir(spark, "lines"), lines=True)
+    rows = {r["transaction_id"]: r for r in out.rows.collect()}
+    assert set(rows) == {"a", "b", "c"} and str(rows["a"]["total"]) == "12.34"
+    assert rows["b"]["total"] is None and rows["b"]["status"] == "completed"
+    listed = {(r["record_id"], r["field"]) for r in out.quarantine.collect()}
+    assert listed == {("b", "total"), ("c", "items"), (None, None)}
+    assert [tuple(r) for r in out.per_file.collect()] == [("orders.json", 4, 3)]
+
+
+@pytest.mark.parametrize("damage", ["footer", "pages"])
+def test_damaged_session_file_is_named_and_left_out(spark, root, tmp_path, damage):
+    sessions = jobs.read_declared(spark, root, T.SESSIONS).limit(500)
+    for name in ("good", "damaged"):
+        pq.write_table(sessions.toArrow(), tmp_path / f"{name}.parquet")
+    data = bytearray((tmp_path / "damaged.parquet").read_bytes())
+    start, end = (len(data) - 8, len(data)) if damage == "footer" else (4, 4000)
+    data[start:end] = bytes(end - start)  # deliberately overwritten for the test
+    (tmp_path / "damaged.parquet").write_bytes(data)
+    names = ["good", "damaged", "absent"]
+    loaded, counts = jobs.read_session_files(spark, [str(tmp_path / f"{n}.parquet") for n in names])
+    assert same_multiset(loaded, spark.read.parquet(str(tmp_path / "good.parquet")))
+    assert {tuple(r) for r in counts.collect()} == {("good.parquet", 500), ("damaged.parquet", 0)}
+
+
+def test_a_second_load_replaces_the_stored_documents(spark, root, tmp_path):
+    for name, users in (("first", ["a", "b"]), ("second", ["b", "c"])):
+        for table in T.ALL:
+            rows = jobs.read_declared(spark, root, table).limit(0)
+            if table == T.USERS:
+                rows = rows.unionByName(spark.createDataFrame([(u,) for u in users], "user_id string"), True)
+            rows.write.parquet(T.table_path(str(tmp_path / name), table))
+        exports.document_store_load(spark, str(tmp_path / name))
+        exports.user_documents(spark, str(tmp_path / name))
+    for target in (table_dir(spark, "user_documents"), f"{table_dir(spark, 'document_store')}/users"):
+        assert sorted(r["user_id"] for r in files.read_table(spark, target).collect()) == ["b", "c"]
+
+
+def test_hot_user_spreads_over_files_and_lookup_opens_only_its_own(spark, root):
+    sessions = jobs.read_declared(spark, root, T.SESSIONS).dropDuplicates(["session_id"])
+    target = new_run_dir(spark, "ranges")
+    files.write_with_ranges(sessions, target, "user_id", "start_time", files=32)
+    sizes = sorted(r["count"] for r in files.read_table(spark, target).groupBy(
+        F.col("_metadata.file_path")).count().collect())
+    assert sizes[-1] <= 3 * sizes[len(sizes) // 2]
+    found = files.read_key(spark, target, "user_id", "user_000000007")
+    assert same_multiset(found, sessions.where("user_id = 'user_000000007'"))
+    assert len(found.inputFiles()) < len(sizes) / 2
+    assert files.read_key(spark, target, "user_id", "nobody").count() == 0
 
 
 @pytest.mark.parametrize("stop_after", [0, 3, 9])
