@@ -25,7 +25,7 @@ Edit = tuple[int, int, str]
 """Replace the characters from a start up to an end by another text."""
 
 CONTACTS = re.compile(
-    r"[\w.+-]+@[\w-]+(?:\.[\w-]+)+|\+?\d[\d ().-]{7,}\d|\b\d{1,3}(?:\.\d{1,3}){3}\b")
+    r"(?<![\w.+-])[\w.+-]++@[\w-]+(?:\.[\w-]+)+|\+?\d[\d ().-]{7,}\d|\b\d{1,3}(?:\.\d{1,3}){3}\b")
 
 
 def mask_contacts(text: str) -> list[Edit]:
