@@ -74,7 +74,7 @@ class PieceEncoder:
         if len(self._ids) > self._remembered:
             self._older, self._ids = self._ids, {}  # what is still in use comes back from there
         new = pieces.difference(self._ids)
-        known = new.intersection(self._older)
+        known = {piece for piece in new if piece in self._older}  # set.intersection would go through the whole memory
         self._ids.update(zip(known, map(self._older.__getitem__, known)))
         new -= known
         parts = {piece: self._parts(piece) for piece in new}
