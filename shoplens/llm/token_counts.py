@@ -26,11 +26,14 @@ Edit = tuple[int, int, str]
 
 CONTACTS = re.compile(
     r"(?<![\w.+-])[\w.+-]++@[\w-]+(?:\.[\w-]+)+|\+?\d[\d ().-]{7,}\d|\b\d{1,3}(?:\.\d{1,3}){3}\b")
+# The same without addresses; all branches start with one set of characters, which the search skips to.
+NUMBERS = re.compile(
+    r"[+\d](?:(?<=\+)\d[\d ().-]{7,}\d|(?<=\d)[\d ().-]{7,}\d|(?<=\b\d)\d{0,2}(?:\.\d{1,3}){3}\b)")
 
 
 def mask_contacts(text: str) -> list[Edit]:
     """Edits that replace e-mail addresses, telephone and card numbers and IP addresses."""
-    return [(m.start(), m.end(), "[removed]") for m in CONTACTS.finditer(text)]
+    return [(m.start(), m.end(), "[removed]") for m in (CONTACTS if "@" in text else NUMBERS).finditer(text)]
 
 
 def leaves(text: str, tokens: PieceEncoder) -> np.ndarray:
