@@ -77,8 +77,8 @@ class PieceEncoder:
         known = {piece for piece in new if piece in self._older}  # set.intersection would go through the whole memory
         self._ids.update(zip(known, map(self._older.__getitem__, known)))
         new -= known
-        parts = {piece: self._parts(piece) for piece in new}
-        self._encode_new(list(set().union(*parts.values()).difference(self._ids)))
+        parts = {piece: of for piece in new if (of := self._parts(piece)) != (piece,)}
+        self._encode_new(list(new.difference(parts).union(*parts.values()).difference(self._ids)))
         for piece, of in parts.items():
             self._ids[piece] = b"".join(map(self._ids.__getitem__, of))
 
@@ -86,7 +86,7 @@ class PieceEncoder:
         """What a piece is put together from, so that its word is encoded once with any punctuation and case."""
         if self._folds_case and piece.isascii():
             piece = piece.lower()
-        match = WORD_AND_POINTS.fullmatch(piece)
+        match = None if piece[-1].isalnum() else WORD_AND_POINTS.fullmatch(piece)
         return match.groups() if match else (piece,)
 
     def _encode_new(self, pieces: list[str], together: int = 32) -> None:
