@@ -15,6 +15,8 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shoplens.llm.storage import stored
+
 CANDIDATE = r"[A-Za-z0-9_+/-]{16,}"
 WITH_DIGIT = rf"(?<![A-Za-z0-9_+/-])(?=[A-Za-z_+/-]*[0-9]){CANDIDATE}"
 CREDENTIAL_WORDS = r"(?i)(passw|pwd|secret|token|api.?key|access.?key|private.?key|credential|auth|bearer)"
@@ -92,9 +94,11 @@ def scan(documents: DataFrame, labelled: DataFrame | None = None, training_rows:
     and a ``source`` column is read as the path.  With labels of one kind only,
     that label is every score.
     """
-    found = described(candidates(documents))
+    # The steps below read the candidates several times; stored, the texts are searched only once.
+    found = stored(described(candidates(documents)).select("doc_id", "word", "value", *FEATURES), "candidates")
     examples = (labelled_by_form(found) if labelled is None else labelled).where("label is not null")
     sample = examples.select("label", "value", *FEATURES).orderBy(F.xxhash64("value"), "value", *FEATURES).limit(training_rows)
+    sample = stored(sample, "labelled")
     training = VectorAssembler(inputCols=FEATURES, outputCol="features").transform(sample)
     labels = sorted(r["label"] for r in sample.select("label").distinct().collect())
     if len(labels) < 2:
