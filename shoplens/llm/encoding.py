@@ -18,6 +18,7 @@ import numpy as np
 # The characters of Unicode's White_Space property.
 WHITE_SPACE = "\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 PIECE = re.compile(f"[{WHITE_SPACE}]*[^{WHITE_SPACE}]+|[{WHITE_SPACE}]+")
+WORD = re.compile(f"[^{WHITE_SPACE}]+")
 # A letter or digit is never merged with the ASCII punctuation behind it.
 WORD_AND_POINTS = re.compile(r"(.*[^\W_])([!-/:-@\[-`{-~]+)", re.DOTALL)
 
@@ -45,8 +46,9 @@ class PieceEncoder:
         self._remembered = remembered
         self._ids: dict[str, bytes] = {}
         self._older: dict[str, bytes] = {}
-        capital, small = (self._tokenizer.encode(c, add_special_tokens=False).ids for c in "Aa")
+        capital, small, apart = (self._tokenizer.encode(c, add_special_tokens=False).ids for c in ("A", "a", " \na\t"))
         self._folds_case = capital == small
+        self._pieces = WORD if apart == small else PIECE  # some vocabularies have no ids for white space
 
     def encode_pieces(self, pieces: list[str]) -> list[bytes]:
         self.learn(set(pieces))
@@ -57,7 +59,7 @@ class PieceEncoder:
         waiting: list[list[str]] = []
         size = 0
         for text in texts:
-            waiting.append(PIECE.findall(text) if text else [])
+            waiting.append(self._pieces.findall(text.lower() if self._folds_case and text.isascii() else text) if text else [])
             size += len(text or "")
             if size >= together:
                 yield from self._joined(waiting)
