@@ -83,28 +83,40 @@ def labelled_by_form(found: DataFrame) -> DataFrame:
     return found.withColumn("label", (F.col("value").rlike(ISSUED_KEYS) | named & plausible).cast("double"))
 
 
+def training_sample(examples: DataFrame, rows_per_label: int) -> DataFrame:
+    """Up to ``rows_per_label`` distinct values of each label, chosen by a hash of the value.
+
+    Secrets are rare and some values have very many copies; neither keeps a label
+    out of the sample.
+    """
+    once = examples.groupBy("label", "value").agg(F.min(F.struct(*FEATURES)).alias("f")).select("label", "value", "f.*")
+    once = stored(once, "examples")
+    harmless, secrets = (
+        once.where(F.col("label") == label).orderBy(F.xxhash64("value"), "value").limit(rows_per_label) for label in (0, 1))
+    return harmless.unionByName(secrets)
+
+
 def scan(documents: DataFrame, labelled: DataFrame | None = None, training_rows: int = 50_000, trees: int = 20,
          threshold: float = 0.5, seed: int = 7) -> DataFrame:
     """Rows (doc_id, word, value, score, is_secret), one per candidate in any text.
 
     ``labelled`` has described candidates with a label of 0 or 1; without it, the
     documents' own candidates are labelled by form.  The forest is trained on up to
-    ``training_rows`` of them, chosen by a hash of the value; every candidate is
-    scored.  Null and empty texts have none.  Repeated rows give repeated findings,
+    ``training_rows`` distinct values of each label; every candidate is scored.  Null and empty texts have none.  Repeated rows give repeated findings,
     and a ``source`` column is read as the path.  With labels of one kind only,
     that label is every score.
     """
     # The steps below read the candidates several times; stored, the texts are searched only once.
     found = stored(described(candidates(documents)).select("doc_id", "word", "value", *FEATURES), "candidates")
     examples = (labelled_by_form(found) if labelled is None else labelled).where("label is not null")
-    sample = examples.select("label", "value", *FEATURES).orderBy(F.xxhash64("value"), "value", *FEATURES).limit(training_rows)
-    sample = stored(sample, "labelled")
+    sample = stored(training_sample(examples, training_rows), "labelled")
     training = VectorAssembler(inputCols=FEATURES, outputCol="features").transform(sample)
     labels = sorted(r["label"] for r in sample.select("label").distinct().collect())
     if len(labels) < 2:
         scored = found.withColumn("score", F.lit(float(labels[0]) if labels else 0.0))
     else:
-        forest = RandomForestClassifier(numTrees=trees, maxDepth=6, seed=seed).fit(training)
+        # Every tree sees all rows, so that none misses the few of a rare label; they differ in the features they may split by.
+        forest = RandomForestClassifier(numTrees=trees, maxDepth=6, seed=seed, bootstrap=False).fit(training)
         scored = forest.transform(VectorAssembler(inputCols=FEATURES, outputCol="features").transform(found)).withColumn(
             "score", vector_to_array("probability")[1])
     return scored.select("doc_id", "word", "value", "score", (F.col("score") >= threshold).alias("is_secret"))
