@@ -20,7 +20,9 @@ from shoplens.llm.storage import stored
 CANDIDATE = r"[A-Za-z0-9_+/-]{16,}"
 WITH_DIGIT = rf"(?<![A-Za-z0-9_+/-])(?=[A-Za-z_+/-]*[0-9]){CANDIDATE}"
 CREDENTIAL_WORDS = r"(?i)(passw|pwd|secret|token|api.?key|access.?key|private.?key|credential|auth|bearer)"
-EXAMPLE_WORDS = r"(?i)(example|sample|dummy|placeholder|fixture|mock|test|demo|template)"
+EXAMPLE_WORDS = r"(?i)(?<![a-z])(examples?|samples?|dummy|placeholder|fixtures?|mock|tests?|demo|templates?)(?![a-z])"
+# The name that what follows is assigned to.
+ASSIGNED_NAME = r"""([\w.-]+)["'\]]*\s*[=:]+>?\s*["']*$"""
 # Key formats of well-known services.
 ISSUED_KEYS = r"^(AKIA[0-9A-Z]{16}|gh[pousr]_[0-9A-Za-z]{36,}|xox[abprs]-[0-9A-Za-z-]{10,}|sk_live_[0-9A-Za-z]{16,})$"
 # Words that people put into made-up or descriptive values.
@@ -31,24 +33,24 @@ DICTIONARY = (
 
 FEATURES = [
     "length", "changes", "digit_share", "capital_share", "dictionary_share", "named_inside", "named_before",
-    "assigned", "example_near", "example_path"]
+    "assigned", "example_named", "example_path"]
 
 
 def candidates(documents: DataFrame) -> DataFrame:
-    """Rows (doc_id, path, word, value, around, before, after): every word with a possible secret.
+    """Rows (doc_id, path, word, value, around, before): every word with a possible secret.
 
     ``word`` counts the words of the text before it.  Texts without a candidate
     are passed over before they are split into words.
     """
     words = F.split("text", r"\s+")
     at = F.filter(F.sequence(F.lit(0), F.size("words") - 1), lambda i: F.get("words", i).rlike(WITH_DIGIT))
-    beside = [F.coalesce(F.get("words", F.col("word") + i), F.lit("")) for i in (-2, -1, 1)]
+    beside = [F.coalesce(F.get("words", F.col("word") + i), F.lit("")) for i in (-2, -1)]
     path = F.coalesce(F.col("source"), F.lit("")) if "source" in documents.columns else F.lit("")
     found = documents.select("doc_id", path.alias("path"), "text").where(F.col("text").rlike(WITH_DIGIT)).select(
         "doc_id", "path", words.alias("words")).select("doc_id", "path", "words", F.explode(at).alias("word"))
     return found.select(
         "doc_id", "path", "word", F.get("words", F.col("word")).alias("around"),
-        F.concat_ws(" ", *beside[:2]).alias("before"), beside[2].alias("after")).select(
+        F.concat_ws(" ", *beside).alias("before")).select(
         "*", F.explode(F.regexp_extract_all("around", F.lit(f"({WITH_DIGIT})"), F.lit(1))).alias("value"))
 
 
@@ -59,6 +61,7 @@ def described(found: DataFrame) -> DataFrame:
 
     size = F.length("value").cast("double")
     lead = F.expr("substring_index(around, value, 1)")
+    name = F.regexp_extract(F.concat_ws(" ", "before", lead), ASSIGNED_NAME, 1)
     kinds = F.regexp_replace(F.regexp_replace(F.regexp_replace("value", "[a-z]+", "a"), "[A-Z]+", "A"), "[0-9]+", "0")
     left = F.regexp_replace(F.lower("value"), "|".join(sorted(DICTIONARY, key=len, reverse=True)), "")
     return found.select(
@@ -68,7 +71,7 @@ def described(found: DataFrame) -> DataFrame:
         (1 - F.length(left) / size).alias("dictionary_share"),
         flag(lead.rlike(CREDENTIAL_WORDS)).alias("named_inside"), flag(F.col("before").rlike(CREDENTIAL_WORDS)).alias("named_before"),
         flag(lead.rlike("[=:]") | F.col("before").rlike("[=:]$")).alias("assigned"),
-        flag(F.concat_ws(" ", "before", lead, "after").rlike(EXAMPLE_WORDS)).alias("example_near"),
+        flag(F.concat_ws(" ", name, "value").rlike(EXAMPLE_WORDS)).alias("example_named"),
         flag(F.col("path").rlike(EXAMPLE_WORDS)).alias("example_path"))
 
 
@@ -76,10 +79,11 @@ def labelled_by_form(found: DataFrame) -> DataFrame:
     """Described candidates labelled by rule, for use until people have reviewed findings.
 
     A secret is a value in a known service's format, or one assigned to a
-    credential's name; neither if it is digits alone or mostly dictionary words.
+    credential's name; the latter not if it is digits alone or mostly dictionary
+    words, or if the value or its name calls itself an example.
     """
     named = (F.col("assigned") > 0) & (F.col("named_inside") + F.col("named_before") > 0)
-    plausible = (F.col("digit_share") < 1) & (F.col("dictionary_share") < 0.5) & (F.col("example_near") == 0)
+    plausible = (F.col("digit_share") < 1) & (F.col("dictionary_share") < 0.5) & (F.col("example_named") == 0)
     return found.withColumn("label", (F.col("value").rlike(ISSUED_KEYS) | named & plausible).cast("double"))
 
 
