@@ -4,8 +4,9 @@ A page is a sequence of text blocks, each below a path of tags from the root.  T
 blocks of an article share few paths and are long and full of punctuation; menus,
 teasers and notices are short.  So text length and punctuation are averaged per
 path, smoothed along the page, multiplied, and compared with a threshold.  The
-article is the smallest element that holds what passes, with everything in it,
-short paragraphs and headings too.
+text is the <article> or <main> around most of what passes, or else the smallest
+element that holds all of it, with everything in it but asides, short paragraphs
+and headings too.
 """
 
 from __future__ import annotations
@@ -137,11 +138,15 @@ def main_text(html: str | None) -> str:
     chosen = [b for b, s in zip(page, scores) if s >= min(scores.mean(), scores.max() / 4)]
     total = sum(len(b.text) for b in chosen)
     held: dict[int, int] = {}
+    tags: dict[int, str] = {}
     for b in chosen:
+        tags.update(zip(b.elements, b.path.split("/")))
         for element in b.elements:
             held[element] = held.get(element, 0) + len(b.text)
     # Elements are numbered in page order, so the innermost of those that hold enough is the last.
-    article = max(e for e, chars in held.items() if chars >= 0.7 * total)
+    most = [e for e, chars in held.items() if chars >= 0.7 * total]
+    article = max([e for e in most if tags[e] == "article"] or [e for e in most if tags[e] == "main"]
+                  or [e for e in most if held[e] == total])
     inner = [b for b in page if article in b.elements]
     if len(inner) == 1:  # one long paragraph: its neighbours belong to the same text
         around = inner[0].elements[-2:][0]
