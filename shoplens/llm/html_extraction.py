@@ -35,8 +35,8 @@ ENDS = {"li": ({"li"}, {"ul", "ol", "menu"}), "dt": ({"dt", "dd"}, {"dl"}), "dd"
         "option": ({"option"}, {"select"})}
 PARAGRAPH_LIMITS = {"button", "td", "th", "table", "body"}
 
-# Elements that never belong to an article, and names that mark others as such.
-ASIDE = {"head", "nav", "footer", "aside", "form", "button", "select", "dialog", "menu", "object", "svg"} | RAW
+# Elements that never belong to an article, and names that mark others as such; forms count as so named.
+ASIDE = {"head", "nav", "footer", "aside", "button", "select", "dialog", "menu", "object", "svg"} | RAW
 ASIDE_NAMES = {
     "ad", "ads", "adsense", "advert", "adverts", "advertisement", "advertising", "alert", "banner", "breadcrumb",
     "breadcrumbs", "comment", "comments", "complementary", "consent", "contentinfo", "cookie", "cookies", "disqus",
@@ -44,23 +44,32 @@ ASIDE_NAMES = {
     "pagination", "popup", "promo", "promoted", "promotion", "related", "replies", "respond", "search", "share",
     "sharing", "sidebar", "social", "sponsor", "sponsored", "subscribe", "teaser", "toolbar", "widget"}
 BODY = {"html", "body", "main", "article"}
+# Asides that often hold much text, or articles of their own.
+APART = {"comment", "comments", "disqus", "promoted", "related", "replies", "respond", "sponsored", "teaser"}
+# "no-sidebar" and "content-with-sidebar" name what stands in or beside an element, not the element.
+BESIDE = re.compile(r"(?<![a-z])(?:has|have|hide|no|show|with|without)[-_]+[a-z]+")
 PUNCTUATION = re.compile(r"[.,;:!?…。，、；：！？¿¡]")
 
 
 @dataclass
 class Block:
-    """Text of one block element: the elements around it by number and by name, and whether one is an aside."""
+    """Text of one block element: the elements around it by number and by name, and those that are named as asides.
+
+    ``aside`` says whether one around it is an aside whatever it holds.
+    """
 
     elements: tuple[int, ...]
     path: str
     text: str
     aside: bool
+    named: tuple[int, ...]
 
 
 def blocks(html: str) -> list[Block]:
     """The non-empty text blocks of a page in order; tags that are missing or out of order do no harm."""
     found: list[Block] = []
-    stack: list[tuple[str, int, bool]] = [("", 0, False)]  # tag, number, whether it or one around it is an aside
+    # Tag, number, whether it or one around it is an aside, and the numbers of those named so (negative: set apart).
+    stack: list[tuple[str, int, bool, tuple[int, ...]]] = [("", 0, False, ())]
     parts: list[str] = []
     number = at = 0
 
@@ -69,7 +78,7 @@ def blocks(html: str) -> list[Block]:
         parts.clear()
         if text:
             around = [e for e in stack if e[0] not in INLINE]
-            found.append(Block(tuple(e[1] for e in around), "/".join(e[0] for e in around), text, stack[-1][2]))
+            found.append(Block(tuple(e[1] for e in around), "/".join(e[0] for e in around), text, *stack[-1][2:]))
 
     def close(names: set[str], limits: set[str]) -> None:
         for i in range(len(stack) - 1, 0, -1):
@@ -103,15 +112,17 @@ def blocks(html: str) -> list[Block]:
             if name in ENDS:
                 close(*ENDS[name])
         number += 1
-        inside = {tag for tag, _, _ in stack}
+        inside = {e[0] for e in stack}
         named = set() if name in BODY else {
-            w for m in NAMED.finditer(attributes) for w in re.split(r"[^a-z]+", (m[1] or m[2] or m[3] or "").lower())}
-        aside = name in ASIDE or bool(named & ASIDE_NAMES) or name == "header" and "article" not in inside
+            w for m in NAMED.finditer(attributes)
+            for w in re.split(r"[^a-z]+", BESIDE.sub("", (m[1] or m[2] or m[3] or "").lower()))}
+        aside = name in ASIDE or name == "header" and "article" not in inside
+        mark = (-number if named & APART else number,) if name == "form" or named & ASIDE_NAMES else ()
         if name in RAW:  # nothing in these is markup
             end = re.compile(f"</{name}\\s*>", re.IGNORECASE).search(html, at)
             at = end.end() if end else len(html)
         elif not attributes.endswith("/") or name in INLINE:
-            stack.append((name, number, aside or stack[-1][2]))
+            stack.append((name, number, aside or stack[-1][2], stack[-1][3] + mark))
     parts.append(html[at:])
     flush()
     return found
@@ -128,10 +139,30 @@ def path_scores(page: list[Block]) -> np.ndarray:
     return np.convolve(chars[of], bell)[2:-2] / near * (1 + np.convolve(points[of], bell)[2:-2] / near)
 
 
+def without_asides(page: list[Block]) -> list[Block]:
+    """The blocks that stand in no aside.
+
+    An element named as an aside is none if it holds the page's <main>, its only
+    <article>, or most of its text; comments and teasers always are, unless they
+    hold the <main>.
+    """
+    page = [b for b in page if not b.aside]
+    chars: dict[int, int] = {}
+    holds: dict[int, set[str]] = {}
+    for b in page:
+        for mark in b.named:
+            chars[mark] = chars.get(mark, 0) + len(b.text)
+            holds.setdefault(mark, set()).update(
+                tag for e, tag in zip(b.elements, b.path.split("/")) if e > abs(mark) and tag in ("article", "main"))
+    free = any("article" in b.path.split("/") for b in page if not b.named)
+    half = sum(len(b.text) for b in page) / 2
+    kept = {m for m in chars if "main" in holds[m] or m > 0 and (chars[m] > half or "article" in holds[m] and not free)}
+    return [b for b in page if kept.issuperset(b.named)]
+
+
 def main_text(html: str | None) -> str:
     """The article's blocks in page order, one per line."""
-    page = blocks(html or "")
-    page = [b for b in page if not b.aside]
+    page = without_asides(blocks(html or ""))
     if not page:
         return ""
     scores = path_scores(page)
