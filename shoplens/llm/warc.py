@@ -11,8 +11,9 @@ its archive.
 from __future__ import annotations
 
 import hashlib
+import uuid
 import zlib
-from bisect import bisect_right
+from bisect import bisect_left
 from collections.abc import Iterator
 from dataclasses import dataclass
 from datetime import datetime, timezone
@@ -27,14 +28,18 @@ from shoplens.llm.storage import new_file_dir, new_file_name, open_store, stored
 LINES_PER_BLOCK = 1000
 ARCHIVE_BYTES = 256 << 20
 RECORD_ID = "urn:page:"
+# Stands for a missing page id in the index: below every long, as nulls sort first.
+NO_ID = -2**63 - 1
 SAME_PAYLOAD = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 
+ESCAPES = {ord("\t"): "%09", ord("\n"): "%0A", ord("\r"): "%0D"}
+
 Key = tuple[str, int]
 
 
 def url_key(url: str | None) -> str:
-    """``com,example,www)/path?query`` for a URL; the text itself if it has no host."""
-    text = (url or "").strip()
+    """``com,example,www)/path?query`` for a URL; the text itself, without tabs and line breaks, if it has no host."""
+    text = (url or "").strip().translate(ESCAPES)
     try:
         parts = urlsplit(text)
         host, port = (parts.hostname or "").rstrip("."), parts.port
@@ -46,12 +51,13 @@ def url_key(url: str | None) -> str:
     return f"{','.join(reversed(host.split('.')))}{f':{port}' if port else ''}){parts.path or '/'}{query}"
 
 
-def record(page_id: int, url: str | None, payload: bytes, digest: str, refers_to: int | None, date: str) -> bytes:
-    """One WARC record, compressed.  A revisit holds the HTTP header alone."""
+def record(page_id: int | None, url: str | None, payload: bytes, digest: str, refers_to: int | None, date: str) -> bytes:
+    """One WARC record, compressed.  A revisit holds the HTTP header alone; a page without an id gets a random one."""
+    name = f"urn:uuid:{uuid.uuid4()}" if page_id is None else f"{RECORD_ID}{page_id}"
     http = f"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {len(payload)}\r\n\r\n".encode()
     block = http if refers_to is not None else http + payload
     lines = ["WARC/1.1", f"WARC-Type: {'response' if refers_to is None else 'revisit'}",
-             f"WARC-Record-ID: <{RECORD_ID}{page_id}>", f"WARC-Date: {date}"]
+             f"WARC-Record-ID: <{name}>", f"WARC-Date: {date}"]
     if url:
         lines.append(f"WARC-Target-URI: {''.join(url.split())}")
     lines.append(f"WARC-Payload-Digest: sha1:{digest}")
@@ -80,7 +86,7 @@ def with_references(pages: DataFrame, least_bytes: int) -> DataFrame:
     """Pages as (page_id, url, payload, digest, refers_to).
 
     Of equal payloads of at least ``least_bytes``, the page with the largest id
-    keeps its content and the others refer to it.  Equal payloads are counted by
+    keeps its content and the others refer to it; pages without an id keep theirs.  Equal payloads are counted by
     digest alone, so however many pages share one, they meet in a partial maximum.
     """
     payload = F.coalesce(F.col("html"), F.lit("")).cast("binary")
@@ -121,7 +127,7 @@ def write_archives(pages: DataFrame, least_bytes: int = 1000) -> DataFrame:
         if sink:
             sink.close()
 
-    return stored(with_references(pages, least_bytes).where("page_id is not null").mapInArrow(write, LOCATION_SQL), "captures")
+    return stored(with_references(pages, least_bytes).mapInArrow(write, LOCATION_SQL), "captures")
 
 
 LOCATION = pa.schema([("key", pa.string()), ("page_id", pa.int64()), ("archive", pa.string()), ("offset", pa.int64()), ("length", pa.int64())])
@@ -158,7 +164,7 @@ def write_index(captures: DataFrame) -> list[Shard]:
                 sink.write(data)
 
             for batch in batches:
-                waiting += zip(*(c.to_pylist() for c in batch.columns))
+                waiting += zip(batch["key"].to_pylist(), _ids(batch["page_id"]), *(c.to_pylist() for c in batch.columns[2:]))
                 while len(waiting) >= LINES_PER_BLOCK:
                     flush(waiting[:LINES_PER_BLOCK])
                     del waiting[:LINES_PER_BLOCK]
@@ -169,16 +175,26 @@ def write_index(captures: DataFrame) -> list[Shard]:
             size = sink.tell() - start
         if directory:
             yield pa.RecordBatch.from_pylist([{
-                "key": directory[0][0], "page_id": directory[0][1], "path": f"{folder}/{path.rpartition('/')[2]}",
+                "key": directory[0][0], "page_id": _id(directory[0][1]), "path": f"{folder}/{path.rpartition('/')[2]}",
                 "directory": start, "size": size}])
 
-    shards = stored(captures.repartitionByRange("key", "page_id").sortWithinPartitions("key", "page_id").mapInArrow(
+    # With the place in the order, captures of equal keys are dealt to several files.
+    order = ["key", "page_id", "archive", "offset"]
+    shards = stored(captures.repartitionByRange(*order).sortWithinPartitions(*order).mapInArrow(
         write, "key string, page_id long, path string, directory long, size long"), "capture_index_files")
-    return sorted((Shard((r.key, r.page_id), r.path, r.directory, r.size) for r in shards.collect()), key=lambda s: s.first)
+    return sorted((Shard((r.key, NO_ID if r.page_id is None else r.page_id), r.path, r.directory, r.size) for r in shards.collect()), key=lambda s: s.first)
+
+
+def _ids(column: pa.Array) -> list[int]:
+    return [NO_ID if i is None else i for i in column.to_pylist()]
+
+
+def _id(number: int) -> int | None:
+    return None if number == NO_ID else number
 
 
 def _lines(rows: list[tuple]) -> bytes:
-    return "\n".join("\t".join(map(str, (r[0].translate(ESCAPES), *r[1:]))) for r in rows).encode("utf-8", "replace")
+    return "\n".join("\t".join(map(str, r)) for r in rows).encode("utf-8", "replace")
 
 
 def _rows(data: bytes) -> list[tuple]:
@@ -186,45 +202,54 @@ def _rows(data: bytes) -> list[tuple]:
     return [(f[0], int(f[1]), *f[2:]) for f in fields]
 
 
-ESCAPES = {ord("\t"): "%09", ord("\n"): "%0A", ord("\r"): "%0D"}
-
-
 class IndexReader:
     """Searches for keys, best asked in their order: the last directory and block stay open."""
 
     def __init__(self, shards: list[Shard]):
         self._shards = shards
         self._firsts = [s.first for s in shards]
-        self._open: tuple[str, int] | None = None
+        self._open: int | None = None
         self._shard: Shard | None = None
 
-    def find(self, key: str, page_id: int) -> tuple | None:
-        """(key, page_id, archive, offset, length) of a capture, or None."""
-        wanted = (key.translate(ESCAPES), page_id)
-        at = bisect_right(self._firsts, wanted) - 1
-        if at < 0:
-            return None
-        if self._shards[at] is not self._shard:
-            self._shard = self._shards[at]
-            store, path = open_store(self._shard.path)
+    def find(self, key: str, page_id: int) -> Iterator[tuple]:
+        """(key, page_id, archive, offset, length) of every capture with this key and id."""
+        wanted = (key, page_id)
+        # Equal keys may begin in the file or block before the first that starts with them, and go on in later ones.
+        for at in range(max(bisect_left(self._firsts, wanted) - 1, 0), len(self._shards)):
+            if self._firsts[at] > wanted:
+                return
+            self._open_shard(self._shards[at])
+            for block in range(max(bisect_left(self._starts, wanted) - 1, 0), len(self._starts)):
+                if self._starts[block] > wanted:
+                    return
+                self._open_block(block)
+                row = bisect_left(self._keys, wanted)
+                while row < len(self._keys) and self._keys[row] == wanted:
+                    yield self._rows[row]
+                    row += 1
+
+    def _open_shard(self, shard: Shard) -> None:
+        if shard is not self._shard:
+            self._shard = shard
+            store, path = open_store(shard.path)
             self._file = store.open_input_file(path)
-            self._directory = _rows(self._file.read_at(self._shard.size, self._shard.directory))
-            self._starts = [(key, page_id) for key, page_id, *_ in self._directory]
+            self._directory = _rows(self._file.read_at(shard.size, shard.directory))
+            self._starts = [r[:2] for r in self._directory]
             self._open = None
-        block = bisect_right(self._starts, wanted) - 1
-        if block < 0:
-            return None
-        if self._open != (self._shard.path, block):
+
+    def _open_block(self, block: int) -> None:
+        if self._open != block:
             _, _, offset, length = self._directory[block]
             self._rows = _rows(self._file.read_at(int(length), int(offset)))
             self._keys = [r[:2] for r in self._rows]
-            self._open = (self._shard.path, block)
-        row = bisect_right(self._keys, wanted) - 1
-        return self._rows[row] if row >= 0 and self._keys[row] == wanted else None
+            self._open = block
 
 
 def find_captures(requests: DataFrame, shards: list[Shard]) -> DataFrame:
-    """Locations of the requested (page_id, url) captures; those not in the index are left out."""
+    """Locations of all captures of the requested (page_id, url), each once; a null id asks for pages without one.
+
+    Requests that are not in the index are left out.
+    """
     def keyed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             yield pa.record_batch([pa.array([url_key(u) for u in batch["url"].to_pylist()], pa.string()), batch["page_id"]], ["key", "page_id"])
@@ -232,12 +257,17 @@ def find_captures(requests: DataFrame, shards: list[Shard]) -> DataFrame:
     def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         reader = IndexReader(shards)
         for batch in batches:
-            found = (reader.find(k, i) for k, i in zip(batch["key"].to_pylist(), batch["page_id"].to_pylist()))
-            rows = [{"key": f[0], "page_id": f[1], "archive": f[2], "offset": int(f[3]), "length": int(f[4])} for f in found if f]
+            rows = []
+            for key, page_id in zip(batch["key"].to_pylist(), _ids(batch["page_id"])):
+                for f in reader.find(key, page_id):
+                    rows.append({"key": f[0], "page_id": _id(f[1]), "archive": f[2], "offset": int(f[3]), "length": int(f[4])})
+                    if len(rows) == 10_000:
+                        yield pa.RecordBatch.from_pylist(rows, LOCATION)
+                        rows = []
             yield pa.RecordBatch.from_pylist(rows, LOCATION)
 
-    keys = requests.select(F.col("page_id").cast("long"), "url").where("page_id is not null").mapInArrow(
-        keyed, "key string, page_id long")
+    keys = requests.select(F.col("page_id").cast("long"), "url").mapInArrow(
+        keyed, "key string, page_id long").distinct()
     return keys.repartitionByRange("key", "page_id").sortWithinPartitions("key", "page_id").mapInArrow(look_up, LOCATION_SQL)
 
 
@@ -258,9 +288,9 @@ def read_records(locations: DataFrame, tasks: int) -> DataFrame:
                     name, source = archive, store.open_input_file(path)
                 fields, http, payload = parse(source.read_at(length, offset))
                 response = fields["warc-type"] == "response"
-                refers_to = fields.get("warc-refers-to", "")
+                refers_to, name_of = fields.get("warc-refers-to", ""), fields["warc-record-id"][1:-1]
                 rows.append({
-                    "page_id": int(fields["warc-record-id"][len(RECORD_ID) + 1:-1]),
+                    "page_id": int(name_of[len(RECORD_ID):]) if name_of.startswith(RECORD_ID) else None,
                     "payload_bytes": len(payload) if response else int(http["content-length"]),
                     "payload_digest": hashlib.sha1(payload).hexdigest() if response else fields["warc-payload-digest"][5:],
                     "record_type": fields["warc-type"],
