@@ -1,7 +1,8 @@
 """Credentials in documents, with a random forest that sorts out false findings.
 
-Any long run of letters and digits with a digit in it may be a secret; most are
-card numbers, identifiers or file names.  A forest decides from the candidate's
+Any long run of letters and digits with a digit in it may be a secret, and so may
+whatever is assigned to a credential's name; most are card numbers, identifiers,
+file names or settings.  A forest decides from the candidate's
 length, how often its characters change kind, how much of it is dictionary words,
 the words beside it and the path of its document.  It is trained on labelled
 findings.  All steps are column expressions and Spark's own forest.
@@ -20,6 +21,21 @@ from shoplens.llm.storage import stored
 CANDIDATE = r"[A-Za-z0-9_+/-]{16,}"
 WITH_DIGIT = rf"(?<![A-Za-z0-9_+/-])(?=[A-Za-z_+/-]*[0-9]){CANDIDATE}"
 CREDENTIAL_WORDS = r"(?i)(passw|pwd|secret|token|api.?key|access.?key|private.?key|credential|auth|bearer)"
+CREDENTIAL_NAME = (
+    r"(?i:passw|passphrase|pwd|secret(?!ar)|token|api.?key|access.?key|private.?key|credential|auth(?!or))[\w.-]{0,60}")
+# What stands before a value that is assigned to a credential's name.
+ASSIGNED_TO = rf"""{CREDENTIAL_NAME}["'\]]{{0,2}}[ \t]{{0,9}}(?:=>|:=|[=:]{{1,2}})[ \t]{{0,9}}["']?"""
+# All between quotes, or all up to white space, a quote, a tag or the next setting, without closing punctuation.
+BARE = r"""(?=[^\s"'<>])[^\s"'<>&,;]*(?:[&,;](?![\w.-]+=)[^\s"'<>&,;]*){0,50}(?<![.,;:)\]}])"""
+ASSIGNED = rf"""(?<=")[^"\n]+(?=")|(?<=')[^'\n]+(?=')|{BARE}"""
+# A run that itself holds the name of a setting is no value.
+RUN = rf"{WITH_DIGIT}".replace("(?=", rf"(?![\w+/-]*?{ASSIGNED_TO}[^\s=])(?=", 1)
+NAMED_VALUE = rf"(?:{ASSIGNED_TO})({ASSIGNED})"
+FOUND = rf"(?:{NAMED_VALUE}|({RUN}))"
+# Values that stand for another or for none.
+NO_VALUE = (
+    r"^(?:(?i:true|false|null|none|nil|undefined|yes|no|required|optional)|\$?\{.*|\$\(.*|\$[A-Z_]+|%\w+%|<.*|[*•.?_x-]+"
+    r"|[\w.]+\(.*)$")
 EXAMPLE_WORDS = r"(?i)(?<![a-z])(examples?|samples?|dummy|placeholder|fixtures?|mock|tests?|demo|templates?)(?![a-z])"
 # The name that what follows is assigned to.
 ASSIGNED_NAME = r"""([\w.-]+)["'\]]*\s*[=:]+>?\s*["']*$"""
@@ -32,26 +48,30 @@ DICTIONARY = (
     "report", "sample", "secret", "server", "service", "test", "token", "user", "value", "version", "word", "your")
 
 FEATURES = [
-    "length", "changes", "digit_share", "capital_share", "dictionary_share", "named_inside", "named_before",
-    "assigned", "example_named", "example_path"]
+    "length", "changes", "digit_share", "capital_share", "dictionary_share", "named", "named_before",
+    "assigned", "issued", "no_value", "example_named", "example_path"]
 
 
 def candidates(documents: DataFrame) -> DataFrame:
-    """Rows (doc_id, path, word, value, around, before): every word with a possible secret.
+    """Rows (doc_id, path, word, value, named, lead): every possible secret.
 
-    ``word`` counts the words of the text before it.  Texts without a candidate
-    are passed over before they are split into words.
+    ``word`` counts the words of the text before it, ``lead`` has the last
+    characters before it, and ``named`` says whether it is assigned to a
+    credential's name.
     """
-    words = F.split("text", r"\s+")
-    at = F.filter(F.sequence(F.lit(0), F.size("words") - 1), lambda i: F.get("words", i).rlike(WITH_DIGIT))
-    beside = [F.coalesce(F.get("words", F.col("word") + i), F.lit("")) for i in (-2, -1)]
+    # Each match goes on from the end of the last, so that together they hold the text up to the last value.
+    parts = [F.regexp_extract_all("text", F.lit(rf"(?s)\G.*?{FOUND}"), F.lit(group)).alias(name)
+             for group, name in enumerate(["upto", "assigned", "run"])]
     path = F.coalesce(F.col("source"), F.lit("")) if "source" in documents.columns else F.lit("")
-    found = documents.select("doc_id", path.alias("path"), "text").where(F.col("text").rlike(WITH_DIGIT)).select(
-        "doc_id", "path", words.alias("words")).select("doc_id", "path", "words", F.explode(at).alias("word"))
-    return found.select(
-        "doc_id", "path", "word", F.get("words", F.col("word")).alias("around"),
-        F.concat_ws(" ", *beside).alias("before")).select(
-        "*", F.explode(F.regexp_extract_all("around", F.lit(f"({WITH_DIGIT})"), F.lit(1))).alias("value"))
+    found = documents.select("doc_id", path.alias("path"), "text").where(F.col("text").rlike(FOUND)).select("doc_id", "path", *parts)
+    gaps = F.transform("upto", lambda part: F.size(F.split(part, r"\s+")) - 1)
+    ends = F.aggregate(gaps, F.array(F.lit(0)), lambda sums, n: F.concat(sums, F.array(F.element_at(sums, -1) + n)))
+    each = found.withColumn("words", ends).select("doc_id", "path", F.explode(F.arrays_zip("upto", "assigned", "run", "words")).alias("f"))
+    value = F.concat("f.assigned", "f.run")
+    lead = F.left("f.upto", F.length("f.upto") - F.length(value))
+    return each.where(F.length(value) > 0).select(
+        "doc_id", "path", (F.col("f.words") + F.size(F.split(lead, r"\s+")) - 1).alias("word"), value.alias("value"),
+        (F.length("f.assigned") > 0).alias("named"), F.right(lead, F.lit(200)).alias("lead"))
 
 
 def described(found: DataFrame) -> DataFrame:
@@ -60,17 +80,20 @@ def described(found: DataFrame) -> DataFrame:
         return F.coalesce(condition, F.lit(False)).cast("double")
 
     size = F.length("value").cast("double")
-    lead = F.expr("substring_index(around, value, 1)")
-    name = F.regexp_extract(F.concat_ws(" ", "before", lead), ASSIGNED_NAME, 1)
+    near = F.regexp_extract("lead", r"(?:\S+\s+){0,2}\S*$", 0)
+    name = F.regexp_extract("lead", ASSIGNED_NAME, 1)
+    # A single word after a colon and a space is prose.
+    prose = F.col("value").rlike(r"^\p{L}\p{Ll}*$") & F.col("lead").rlike(r":\s+$")
     kinds = F.regexp_replace(F.regexp_replace(F.regexp_replace("value", "[a-z]+", "a"), "[A-Z]+", "A"), "[0-9]+", "0")
     left = F.regexp_replace(F.lower("value"), "|".join(sorted(DICTIONARY, key=len, reverse=True)), "")
     return found.select(
-        "*", size.alias("length"), (F.length(kinds) / size).alias("changes"),
+        *(c for c in found.columns if c != "named"), size.alias("length"), (F.length(kinds) / size).alias("changes"),
         (F.length(F.regexp_replace("value", "[^0-9]", "")) / size).alias("digit_share"),
         (F.length(F.regexp_replace("value", "[^A-Z]", "")) / size).alias("capital_share"),
         (1 - F.length(left) / size).alias("dictionary_share"),
-        flag(lead.rlike(CREDENTIAL_WORDS)).alias("named_inside"), flag(F.col("before").rlike(CREDENTIAL_WORDS)).alias("named_before"),
-        flag(lead.rlike("[=:]") | F.col("before").rlike("[=:]$")).alias("assigned"),
+        flag(F.col("named")).alias("named"), flag(near.rlike(CREDENTIAL_WORDS)).alias("named_before"),
+        flag(F.col("lead").rlike(r"""[=:]\s*["']?$""")).alias("assigned"), flag(F.col("value").rlike(ISSUED_KEYS)).alias("issued"),
+        flag(F.col("value").rlike(NO_VALUE) | prose).alias("no_value"),
         flag(F.concat_ws(" ", name, "value").rlike(EXAMPLE_WORDS)).alias("example_named"),
         flag(F.col("path").rlike(EXAMPLE_WORDS)).alias("example_path"))
 
@@ -80,11 +103,12 @@ def labelled_by_form(found: DataFrame) -> DataFrame:
 
     A secret is a value in a known service's format, or one assigned to a
     credential's name; the latter not if it is digits alone or mostly dictionary
-    words, or if the value or its name calls itself an example.
+    words, if it stands for another value or for none, or if it or its name calls
+    itself an example.
     """
-    named = (F.col("assigned") > 0) & (F.col("named_inside") + F.col("named_before") > 0)
-    plausible = (F.col("digit_share") < 1) & (F.col("dictionary_share") < 0.5) & (F.col("example_named") == 0)
-    return found.withColumn("label", (F.col("value").rlike(ISSUED_KEYS) | named & plausible).cast("double"))
+    named = (F.col("named") > 0) | (F.col("assigned") > 0) & (F.col("named_before") > 0)
+    plausible = (F.col("digit_share") < 1) & (F.col("dictionary_share") < 0.5) & (F.col("example_named") + F.col("no_value") == 0)
+    return found.withColumn("label", ((F.col("issued") > 0) | named & plausible).cast("double"))
 
 
 def training_sample(examples: DataFrame, rows_per_label: int) -> DataFrame:
@@ -127,9 +151,19 @@ def scan(documents: DataFrame, labelled: DataFrame | None = None, training_rows:
 
 
 def masked(documents: DataFrame, findings: DataFrame, mask: str = "[secret]") -> DataFrame:
-    """The documents with every found secret replaced in their texts; columns and other rows stay as they are."""
+    """The documents with every found secret replaced in their texts; columns and other rows stay as they are.
+
+    Short secrets are replaced only where they are no part of a longer word.
+    """
     values = findings.where("is_secret").groupBy("doc_id").agg(
         F.array_sort(F.collect_set("value"), lambda a, b: F.length(b) - F.length(a)).alias("_secrets"))
-    clean = F.aggregate("_secrets", F.col("text"), lambda text, secret: F.replace(text, secret, F.lit(mask)))
+    literal = mask.replace("\\", r"\\").replace("$", r"\$")
+
+    def clean(text: Column, secret: Column) -> Column:
+        quoted = F.concat(F.lit(r"(?<![A-Za-z0-9])\Q"), F.replace(secret, F.lit(r"\E"), F.lit(r"\E\\E\Q")), F.lit(r"\E(?![A-Za-z0-9])"))
+        return F.when(F.length(secret) < 16, F.regexp_replace(text, quoted, F.lit(literal))).otherwise(
+            F.replace(text, secret, F.lit(mask)))
+
     return documents.join(values, "doc_id", "left").withColumn(
-        "text", F.when(F.col("_secrets").isNull(), F.col("text")).otherwise(clean)).select(*documents.columns)
+        "text", F.when(F.col("_secrets").isNull(), F.col("text")).otherwise(F.aggregate("_secrets", F.col("text"), clean))).select(
+        *documents.columns)
