@@ -1,7 +1,8 @@
 """Credentials in documents, with a random forest that sorts out false findings.
 
 Any long run of letters and digits with a digit in it may be a secret, and so may
-whatever is assigned to a credential's name; most are card numbers, identifiers,
+whatever is assigned to a credential's name, stands in a tag of such a name or
+follows "Bearer"; private keys are taken as whole blocks.  Most are card numbers, identifiers,
 file names or settings.  A forest decides from the candidate's
 length, how often its characters change kind, how much of it is dictionary words,
 the words beside it and the path of its document.  It is trained on labelled
@@ -22,19 +23,26 @@ CANDIDATE = r"[A-Za-z0-9_+/-]{16,}"
 WITH_DIGIT = rf"(?<![A-Za-z0-9_+/-])(?=[A-Za-z_+/-]*[0-9]){CANDIDATE}"
 CREDENTIAL_WORDS = r"(?i)(passw|pwd|secret|token|api.?key|access.?key|private.?key|credential|auth|bearer)"
 CREDENTIAL_NAME = (
-    r"(?i:passw|passphrase|pwd|secret(?!ar)|token|api.?key|access.?key|private.?key|credential|auth(?!or))[\w.-]{0,60}")
+    r"(?i:passw|passphrase|pwd|secret(?!ar)|token|api.?key|access.?key|private.?key|credential|auth(?!or(?!i[sz])))[\w.-]{0,60}")
 # What stands before a value that is assigned to a credential's name.
-ASSIGNED_TO = rf"""{CREDENTIAL_NAME}["'\]]{{0,2}}[ \t]{{0,9}}(?:=>|:=|[=:]{{1,2}})[ \t]{{0,9}}["']?"""
+ASSIGNED_TO = rf"""{CREDENTIAL_NAME}["'\]]{{0,2}}[ \t]{{0,9}}(?:=>|:=|[=:]{{1,2}})[ \t]{{0,9}}["']?(?i:(?:bearer|basic|token)[ \t]+)?"""
+TAGGED_AS = rf"(?<=<[\w:.-]{{0,40}}){CREDENTIAL_NAME}(?:\s[^<>]{{0,300}})?>\s{{0,50}}(?:<!\[CDATA\[)?"
+BEARER = r"(?i:\bbearer)[ \t]+(?=[\w.~+/-]{8})"
+TAGGED = r"(?<=>\s{0,50}|<!\[CDATA\[)[^<>\s](?:[^<>]*[^<>\s])?(?=\s*(?:\]\]>\s*)?</)"
+# A private key up to its end mark, or as far as its lines go where that is missing.
+PRIVATE_KEY = (
+    r"-----BEGIN [A-Z0-9 ]*PRIVATE KEY[A-Z ]*-----(?:[^-]*+(?:-(?!----)[^-]*+){0,50}-----END [A-Z0-9 ]*PRIVATE KEY[A-Z ]*-----"
+    r"|(?:\s+[A-Za-z0-9+/=]{16,}){0,400})")
 # All between quotes, or all up to white space, a quote, a tag or the next setting, without closing punctuation.
 BARE = r"""(?=[^\s"'<>])[^\s"'<>&,;]*(?:[&,;](?![\w.-]+=)[^\s"'<>&,;]*){0,50}(?<![.,;:)\]}])"""
-ASSIGNED = rf"""(?<=")[^"\n]+(?=")|(?<=')[^'\n]+(?=')|{BARE}"""
+ASSIGNED = rf"""{PRIVATE_KEY}|{TAGGED}|(?<=")[^"\n]+(?=")|(?<=')[^'\n]+(?=')|{BARE}"""
 # A run that itself holds the name of a setting is no value.
 RUN = rf"{WITH_DIGIT}".replace("(?=", rf"(?![\w+/-]*?{ASSIGNED_TO}[^\s=])(?=", 1)
-NAMED_VALUE = rf"(?:{ASSIGNED_TO})({ASSIGNED})"
-FOUND = rf"(?:{NAMED_VALUE}|({RUN}))"
+NAMED_VALUE = rf"(?:{ASSIGNED_TO}|{TAGGED_AS}|{BEARER})({ASSIGNED})"
+FOUND = rf"(?:{NAMED_VALUE}|({PRIVATE_KEY}|{RUN}))"
 # Values that stand for another or for none.
 NO_VALUE = (
-    r"^(?:(?i:true|false|null|none|nil|undefined|yes|no|required|optional)|\$?\{.*|\$\(.*|\$[A-Z_]+|%\w+%|<.*|[*•.?_x-]+"
+    r"^(?:(?i:true|false|null|none|nil|undefined|yes|no|required|optional)|\$?\{.*|\$\(.*|\$[A-Z_]+|%\w+%|<.*|[*•.?_x|>-]+"
     r"|[\w.]+\(.*)$")
 EXAMPLE_WORDS = r"(?i)(?<![a-z])(examples?|samples?|dummy|placeholder|fixtures?|mock|tests?|demo|templates?)(?![a-z])"
 # The name that what follows is assigned to.
@@ -57,7 +65,7 @@ def candidates(documents: DataFrame) -> DataFrame:
 
     ``word`` counts the words of the text before it, ``lead`` has the last
     characters before it, and ``named`` says whether it is assigned to a
-    credential's name.
+    credential's name, in a tag of such a name or after "Bearer".
     """
     # Each match goes on from the end of the last, so that together they hold the text up to the last value.
     parts = [F.regexp_extract_all("text", F.lit(rf"(?s)\G.*?{FOUND}"), F.lit(group)).alias(name)
@@ -82,8 +90,8 @@ def described(found: DataFrame) -> DataFrame:
     size = F.length("value").cast("double")
     near = F.regexp_extract("lead", r"(?:\S+\s+){0,2}\S*$", 0)
     name = F.regexp_extract("lead", ASSIGNED_NAME, 1)
-    # A single word after a colon and a space is prose.
-    prose = F.col("value").rlike(r"^\p{L}\p{Ll}*$") & F.col("lead").rlike(r":\s+$")
+    # A single word after "Bearer" or a colon and a space is prose.
+    prose = F.col("value").rlike(r"^\p{L}\p{Ll}*$") & F.col("lead").rlike(r"(?i)(:|bearer)\s+$")
     kinds = F.regexp_replace(F.regexp_replace(F.regexp_replace("value", "[a-z]+", "a"), "[A-Z]+", "A"), "[0-9]+", "0")
     left = F.regexp_replace(F.lower("value"), "|".join(sorted(DICTIONARY, key=len, reverse=True)), "")
     return found.select(
@@ -92,7 +100,7 @@ def described(found: DataFrame) -> DataFrame:
         (F.length(F.regexp_replace("value", "[^A-Z]", "")) / size).alias("capital_share"),
         (1 - F.length(left) / size).alias("dictionary_share"),
         flag(F.col("named")).alias("named"), flag(near.rlike(CREDENTIAL_WORDS)).alias("named_before"),
-        flag(F.col("lead").rlike(r"""[=:]\s*["']?$""")).alias("assigned"), flag(F.col("value").rlike(ISSUED_KEYS)).alias("issued"),
+        flag(F.col("lead").rlike(r"""[=:]\s*["']?$""")).alias("assigned"), flag(F.col("value").rlike(f"{ISSUED_KEYS}|^{PRIVATE_KEY}$")).alias("issued"),
         flag(F.col("value").rlike(NO_VALUE) | prose).alias("no_value"),
         flag(F.concat_ws(" ", name, "value").rlike(EXAMPLE_WORDS)).alias("example_named"),
         flag(F.col("path").rlike(EXAMPLE_WORDS)).alias("example_path"))
@@ -101,8 +109,8 @@ def described(found: DataFrame) -> DataFrame:
 def labelled_by_form(found: DataFrame) -> DataFrame:
     """Described candidates labelled by rule, for use until people have reviewed findings.
 
-    A secret is a value in a known service's format, or one assigned to a
-    credential's name; the latter not if it is digits alone or mostly dictionary
+    A secret is a private key, a value in a known service's format, or one assigned
+    to a credential's name, in a tag of such a name or after "Bearer"; the latter not if it is digits alone or mostly dictionary
     words, if it stands for another value or for none, or if it or its name calls
     itself an example.
     """
