@@ -23,11 +23,11 @@ CANDIDATE = r"[A-Za-z0-9_+/-]{16,}"
 WITH_DIGIT = rf"(?<![A-Za-z0-9_+/-])(?=[A-Za-z_+/-]*[0-9]){CANDIDATE}"
 CREDENTIAL_WORDS = r"(?i)(passw|pwd|secret|token|api.?key|access.?key|private.?key|credential|auth|bearer)"
 CREDENTIAL_NAME = (
-    r"(?i:passw|passphrase|pwd|secret(?!ar)|token|api.?key|access.?key|private.?key|credential|auth(?!or(?!i[sz])))[\w.-]{0,60}")
+    r"(?=[acpstACPST])(?i:passw|passphrase|pwd|secret(?!ar)|token|api.?key|access.?key|private.?key|credential|auth(?!or(?!i[sz])))[\w.-]{0,60}")
 # What stands before a value that is assigned to a credential's name.
 ASSIGNED_TO = rf"""{CREDENTIAL_NAME}["'\]]{{0,2}}[ \t]{{0,9}}(?:=>|:=|[=:]{{1,2}})[ \t]{{0,9}}["']?(?i:(?:bearer|basic|token)[ \t]+)?"""
-TAGGED_AS = rf"(?<=<[\w:.-]{{0,40}}){CREDENTIAL_NAME}(?:\s[^<>]{{0,300}})?>\s{{0,50}}(?:<!\[CDATA\[)?"
-BEARER = r"(?i:\bbearer)[ \t]+(?=[\w.~+/-]{8})"
+TAGGED_AS = rf"{CREDENTIAL_NAME}(?<=<[\w:.-]{{1,120}})(?:\s[^<>]{{0,300}})?>\s{{0,50}}(?:<!\[CDATA\[)?"
+BEARER = r"(?i:bearer)[ \t]+(?=[\w.~+/-]{8})"
 TAGGED = r"(?<=>\s{0,50}|<!\[CDATA\[)[^<>\s](?:[^<>]*[^<>\s])?(?=\s*(?:\]\]>\s*)?</)"
 # A private key up to its end mark, or as far as its lines go where that is missing.
 PRIVATE_KEY = (
@@ -37,7 +37,7 @@ PRIVATE_KEY = (
 BARE = r"""(?=[^\s"'<>])[^\s"'<>&,;]*(?:[&,;](?![\w.-]+=)[^\s"'<>&,;]*){0,50}(?<![.,;:)\]}])"""
 ASSIGNED = rf"""{PRIVATE_KEY}|{TAGGED}|(?<=")[^"\n]+(?=")|(?<=')[^'\n]+(?=')|{BARE}"""
 # A run that itself holds the name of a setting is no value.
-RUN = rf"{WITH_DIGIT}".replace("(?=", rf"(?![\w+/-]*?{ASSIGNED_TO}[^\s=])(?=", 1)
+RUN = WITH_DIGIT.replace(CANDIDATE, rf"(?={CANDIDATE})(?![\w+/-]*?{ASSIGNED_TO}[^\s=]){CANDIDATE}")
 NAMED_VALUE = rf"(?:{ASSIGNED_TO}|{TAGGED_AS}|{BEARER})({ASSIGNED})"
 FOUND = rf"(?:{NAMED_VALUE}|({PRIVATE_KEY}|{RUN}))"
 # Values that stand for another or for none.
