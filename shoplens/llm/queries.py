@@ -7,7 +7,9 @@ from pyspark.sql import functions as F
 
 from shoplens.llm import (
     decontamination,
+    hard_negatives,
     html_extraction,
+    nearest,
     packing,
     quality_classifier,
     quality_rules,
@@ -19,6 +21,7 @@ from shoplens.llm import (
 )
 from shoplens.llm.encoding import vocabulary
 from shoplens.llm.storage import stored
+from shoplens.llm.vectors import finite
 from shoplens.sources.tables import read
 
 
@@ -84,3 +87,19 @@ def main_texts(spark: SparkSession, root: str) -> DataFrame:
 def found_secrets(spark: SparkSession, root: str) -> DataFrame:
     """Every possible credential in the documents, scored; values are shortened to their first characters."""
     return secret_scan.scan(read(spark, root, "documents")).withColumn("value", F.concat(F.left("value", F.lit(6)), F.lit("...")))
+
+
+def mined_negatives(spark: SparkSession, root: str) -> DataFrame:
+    """Hard negatives of every hundredth embedding, on components in steps of 1/256.
+
+    The label of every seventh embedding is moved on by one, so that labels don't follow the vectors alone.
+    """
+    moved = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    steps = F.transform("embedding", lambda x: F.floor(256 * x.cast("double")).cast("double"))
+    rows = read(spark, root, "embeddings").where(finite("embedding"))
+    return hard_negatives.mine(rows.select("vec_id", moved.alias("label"), steps.alias("embedding")), "vec_id % 100 = 0")
+
+
+def nearest_embeddings(spark: SparkSession, root: str) -> DataFrame:
+    """The 20 nearest embeddings of every twentieth one."""
+    return nearest.neighbours(read(spark, root, "embeddings"), "vec_id % 20 = 0", k=20)
