@@ -87,12 +87,16 @@ class Directory:
     """All buckets in use, and the blocks that hold their rows; at most tables * classes * intervals^functions."""
 
     def __init__(self, buckets: list[tuple[int, int, int]], size: int):
-        """``buckets``: table, code and number of rows; a bucket of more than ``size`` rows gets blocks of its own."""
+        """``buckets``: table, code and number of rows.
+
+        A block holds buckets of one table, so that no vector is in it twice; a bucket
+        of more than ``size`` rows gets blocks of its own.
+        """
         self.table, self.code, self.rows = np.array(sorted(buckets), np.int64).reshape(-1, 3).T
         self.first, self.parts = np.zeros(len(self.rows), np.int64), -(-self.rows // size)
         block, held = 0, 0
         for i, rows in enumerate(self.rows.tolist()):
-            if held and held + rows > size:
+            if held and (held + rows > size or self.table[i] != self.table[i - 1]):
                 block, held = block + 1, 0
             self.first[i] = block
             held += rows
