@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoplens.llm import (
+    alignment,
     decontamination,
     hard_negatives,
     html_extraction,
@@ -89,6 +90,11 @@ def found_secrets(spark: SparkSession, root: str) -> DataFrame:
     return secret_scan.scan(read(spark, root, "documents")).withColumn("value", F.concat(F.left("value", F.lit(6)), F.lit("...")))
 
 
+def token_alignment(spark: SparkSession, root: str) -> DataFrame:
+    """How the tokens of a byte-level and a sentencepiece vocabulary line up in every document."""
+    return alignment.alignment(read(spark, root, "documents"), vocabulary("byte_bpe_50k.json"), vocabulary("piece_bpe_32k.model"))
+
+
 def mined_negatives(spark: SparkSession, root: str) -> DataFrame:
     """Hard negatives of every hundredth embedding, on components in steps of 1/256.
 
