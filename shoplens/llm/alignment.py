@@ -1,34 +1,29 @@
 """Which tokens of two tokenizers end together, over a whole corpus.
 
-Neither tokenizer merges across the end of a word that white space follows, so a
-text is aligned piece by piece, and a piece that comes again isn't encoded again.  Most
-groups are one token on either side with the same bytes.  These are counted in one
-vector as long as the first vocabulary; only the other links are shuffled as
-pairs of ids.
+Most places where tokens of both end lie behind one token on either side with the same
+bytes.  These links are counted in one vector as long as the first vocabulary;
+only the others are shuffled as pairs of ids.
 """
 
 from __future__ import annotations
 
 import functools
 import hashlib
-import os
 import re
-from collections import Counter
 from collections.abc import Iterator
-from dataclasses import dataclass
-from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shoplens.llm.encoding import WHITE_SPACE
+from shoplens.llm.encoding import WHITE_SPACE, encoder
 from shoplens.llm.storage import stored
 
-# White space with the word after it; a carriage return may belong to a token of the word before it.
-PIECE = re.compile("[S]*[^S]+(?:\r[S]*[^S]*)*|[S]+".replace("S", WHITE_SPACE))
-LONGEST_REMEMBERED = 64
+# Neither tokenizer merges across the end of a word that a space and another word follow.
+WORD_END = re.compile(f"(?<=[^{WHITE_SPACE}])(?= +[^ ])")
+STRETCH = 100_000  # characters encoded at a time
+DOCUMENTS = 500  # whose links are held at a time
 SPACE_MARK = "▁"
 
 
@@ -39,84 +34,77 @@ def characters_of_bytes() -> dict[str, int]:
     return {chr(b): b for b in printable} | {chr(256 + i): b for i, b in enumerate(rest)}
 
 
-@dataclass(slots=True, eq=False)
-class Aligned:
-    """A stretch of text: its groups as text, its numbers of tokens, and the ids that end each group."""
-
-    groups: str
-    n_a: int
-    n_b: int
-    same: tuple[int, ...]  # ids of the first vocabulary in groups of one token and its equal
-    other: tuple[tuple[int, int], ...]
+def stretches(text: str) -> Iterator[str]:
+    """The text in parts of about ``STRETCH`` characters that can be encoded on their own."""
+    start = 0
+    while end := WORD_END.search(text, start + STRETCH):
+        yield text[start:end.start()]
+        start = end.start()
+    yield text[start:]
 
 
 class Aligner:
     """Aligns texts between a byte-level vocabulary and a sentencepiece model."""
 
-    def __init__(self, byte_level: str, pieces: str, remembered: int = 500_000):
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs the tasks side by side already
+    def __init__(self, byte_level: str, pieces: str):
         from sentencepiece import SentencePieceProcessor
         from tokenizers import Tokenizer
 
-        self._first = Tokenizer.from_file(byte_level)
-        self._first.encode_special_tokens = True
-        self._second = SentencePieceProcessor(model_file=pieces)
+        self._first, self._second = encoder(byte_level), SentencePieceProcessor(model_file=pieces)
         of = characters_of_bytes()
-        names = sorted(self._first.get_vocab().items(), key=lambda item: item[1])
-        self.bytes_a = [bytes(of[c] for c in name) if all(c in of for c in name) else name.encode() for name, _ in names]
-        self.bytes_b = [self._piece_bytes(i) for i in range(len(self._second))]
-        by_bytes = {b: i for i, b in reversed(list(enumerate(self.bytes_b)))}
-        self.equal = np.array([by_bytes.get(b, -1) for b in self.bytes_a])
-        self._equal = self.equal.tolist()
-        self._space = self._second.piece_to_id(SPACE_MARK)
-        self._remembered, self._known, self._older = remembered, {}, {}
+        names = sorted(Tokenizer.from_file(byte_level).get_vocab().items(), key=lambda item: item[1])
+        bytes_a = [bytes(of[c] for c in name) if all(c in of for c in name) else name.encode() for name, _ in names]
+        bytes_b = [self._piece_bytes(i) for i in range(len(self._second))]
+        by_bytes = {b: i for i, b in reversed(list(enumerate(bytes_b)))}
+        self.equal = np.array([by_bytes.get(b, -1) for b in bytes_a])
+        self.sizes = len(bytes_a), len(bytes_b)
+        self._bytes = bytes_a, bytes_b
+        self._lengths = [np.array([len(b) for b in side]) for side in self._bytes]
+        # Every token as it is written inside a group and at the end of its side.
+        self._written = [f"{i}{mark}" for n, marks in zip(self.sizes, (",|", ",;")) for i in range(n) for mark in marks]
 
     def _piece_bytes(self, i: int) -> bytes:
         piece = self._second.id_to_piece(i)
         return bytes([int(piece[3:5], 16)]) if self._second.is_byte(i) else piece.replace(SPACE_MARK, " ").encode()
 
-    def _second_ids(self, piece: str) -> list[int]:
-        """Ids of a piece inside a text; the model itself puts a space before what it encodes."""
-        return (self._second.encode(piece[1:]) or [self._space]) if piece[0] == " " else self._second.encode(piece)[1:]
-
-    def _align_piece(self, piece: str) -> Aligned | None:
-        """None if the bytes of either side's tokens differ from the text."""
-        ids_a, ids_b = self._first.encode(piece, add_special_tokens=False).ids, self._second_ids(piece)
-        parts_a, parts_b = [self.bytes_a[i] for i in ids_a], [self.bytes_b[i] for i in ids_b]
-        if not b"".join(parts_a) == b"".join(parts_b) == piece.encode():
-            return None
-        ends_b = {end: i for i, end in enumerate(accumulate(map(len, parts_b)), 1)}
-        groups, same, other, a, b = [], [], [], 0, 0
-        for next_a, end in enumerate(accumulate(map(len, parts_a)), 1):
-            if next_b := ends_b.get(end):
-                groups.append(f"{','.join(map(str, ids_a[a:next_a]))}|{','.join(map(str, ids_b[b:next_b]))}")
-                if self._equal[ids_a[next_a - 1]] == ids_b[next_b - 1]:
-                    same.append(ids_a[next_a - 1])
-                else:
-                    other.append((ids_a[next_a - 1], ids_b[next_b - 1]))
-                a, b = next_a, next_b
-        return Aligned(";".join(groups), len(ids_a), len(ids_b), tuple(same), tuple(other))
-
-    def align(self, text: str) -> list[Aligned]:
-        """The aligned pieces of a space and the text; none if a token's bytes differ from it."""
-        known, found = self._known, []
-        for piece in PIECE.findall(" " + text):
-            part = known.get(piece)
-            if part is None:
-                part = self._older.get(piece) or self._align_piece(piece)
-                if part is None:
-                    return []
-                if len(piece) <= LONGEST_REMEMBERED:
-                    known[piece] = part
-            found.append(part)
-        if len(known) > self._remembered:
-            self._older, self._known = known, {}
-        return found
+    def align(self, texts: list[str | None]) -> Iterator[tuple[np.ndarray, np.ndarray, str]]:
+        """For a space and each whole text: the numbers of tokens and groups, the links, and the digest of the groups.
+
+        A text has no tokens if it is null or empty, or if either side's don't give back its bytes.
+        """
+        first = self._first.encode_texts(part for text in texts if text for part in stretches(" " + text))
+        for text in texts:
+            numbers, links, digest, mark, whole = np.zeros(3, np.int64), [np.empty((2, 0), np.int64)], hashlib.sha256(), "", bool(text)
+            for part in stretches(" " + text) if text else []:
+                a, b = np.frombuffer(next(first), "<u4").astype(np.int64), self._second.encode(part[1:])
+                data = part.encode()
+                whole = whole and b"".join(map(self._bytes[0].__getitem__, a.tolist())) == data
+                if whole := whole and b"".join(map(self._bytes[1].__getitem__, b)) == data:
+                    counted, ends, groups = self._ends(a, np.array(b, np.int64))
+                    numbers += counted
+                    links.append(ends)
+                    digest.update((mark + groups[:-1]).encode())
+                    mark = groups[-1]
+            yield (numbers, np.concatenate(links, axis=1), digest.hexdigest()) if whole else (numbers * 0, links[0], "")
+
+    def _ends(self, a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray, str]:
+        """Numbers, links (ids of both sides) and written groups of tokens; each group ends with a semicolon."""
+        ends_a, ends_b = np.cumsum(self._lengths[0][a]), np.cumsum(self._lengths[1][b])
+        _, last_a, last_b = np.intersect1d(ends_a, ends_b, assume_unique=True, return_indices=True)
+        written = np.empty(len(a) + len(b), np.int64)
+        before_b, before_a = np.append(0, last_b + 1), last_a + 1
+        closes_a, closes_b = np.zeros(len(a), np.int64), np.zeros(len(b), np.int64)
+        closes_a[last_a] = closes_b[last_b] = 1
+        group_a, group_b = np.cumsum(closes_a) - closes_a, np.cumsum(closes_b) - closes_b
+        written[np.arange(len(a)) + before_b[group_a]] = 2 * a + closes_a
+        written[np.arange(len(b)) + before_a[group_b]] = 2 * (b + self.sizes[0]) + closes_b
+        groups = "".join(map(self._written.__getitem__, written.tolist()))
+        return np.array([len(a), len(b), len(last_a)]), np.stack([a[last_a], b[last_b]]), groups
 
 
 @functools.cache
 def aligner(byte_level: str, pieces: str) -> Aligner:
-    """The aligner of this process; a reused Python worker keeps what it has learnt."""
+    """The aligner of this process, kept by a reused Python worker."""
     return Aligner(byte_level, pieces)
 
 
@@ -125,35 +113,39 @@ def aligned(documents: DataFrame, byte_level: str, pieces: str) -> DataFrame:
 
     Links of equal tokens are kept as ids of the first vocabulary (``same``), others as pairs (``other``).
     """
-    count = pa.struct([("id", pa.int32()), ("n", pa.int64())])
-    link = pa.struct([("a", pa.int32()), ("b", pa.int32()), ("n", pa.int64())])
-
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = aligner(byte_level, pieces)
-        for batch in batches:
-            rows = []
-            for text in batch["text"]:
-                parts = known.align(text.as_py()) if text.as_py() else []
-                same, other = Counter(), Counter()
-                for part, times in (tally := Counter(parts)).items():
-                    for a in part.same:
-                        same[a] += times
-                    for pair in part.other:
-                        other[pair] += times
-                digest = hashlib.sha256(";".join([p.groups for p in parts]).encode())
-                rows.append((sum(p.n_a * n for p, n in tally.items()), sum(p.n_b * n for p, n in tally.items()),
-                             same.total() + other.total(), digest.hexdigest() if parts else "",
-                             [{"id": a, "n": n} for a, n in same.items()],
-                             [{"a": a, "b": b, "n": n} for (a, b), n in other.items()]))
-            types = [pa.int64(), pa.int64(), pa.int64(), pa.string(), pa.list_(count), pa.list_(link)]
-            columns = [pa.array(c, t) for c, t in zip(zip(*rows), types)] if rows else [pa.array([], t) for t in types]
-            yield pa.record_batch([batch["doc_id"], *columns],
-                                  ["doc_id", "n_a", "n_b", "n_groups", "groups_sha256", "same", "other"])
+        for batch in (b.slice(i, DOCUMENTS) for b in batches for i in range(0, max(len(b), 1), DOCUMENTS)):
+            numbers, digests, same, other = [np.empty((0, 3), np.int64)], [], [], []
+            for counted, (a, b), digest in known.align(batch["text"].to_pylist()):
+                numbers.append(counted[None])
+                digests.append(digest)
+                equal = known.equal[a] == b
+                same.append(np.unique(a[equal], return_counts=True))
+                other.append(np.unique(a[~equal] * known.sizes[1] + b[~equal], return_counts=True))
+            ids, n = _lists(same)
+            pairs, times = _lists(other)
+            sides = np.divmod(pairs.flatten().to_numpy(), known.sizes[1])
+            yield pa.record_batch(
+                [batch["doc_id"], *map(pa.array, np.concatenate(numbers).T), pa.array(digests, pa.string()),
+                 _structs(ids, id=ids.flatten(), n=n), _structs(pairs, a=pa.array(sides[0]), b=pa.array(sides[1]), n=times)],
+                ["doc_id", "n_a", "n_b", "n_groups", "groups_sha256", "same", "other"])
 
     id_type = documents.schema["doc_id"].dataType.simpleString()
     return documents.select("doc_id", "text").mapInArrow(
         run, f"doc_id {id_type}, n_a bigint, n_b bigint, n_groups bigint, groups_sha256 string, "
-             "same array<struct<id:int,n:bigint>>, other array<struct<a:int,b:int,n:bigint>>")
+             "same array<struct<id:bigint,n:bigint>>, other array<struct<a:bigint,b:bigint,n:bigint>>")
+
+
+def _lists(counted: list[tuple[np.ndarray, np.ndarray]]) -> tuple[pa.ListArray, pa.Array]:
+    """The values of each document as a list, and all their counts."""
+    values, counts = (np.concatenate([np.empty(0, np.int64), *side]) for side in (zip(*counted) if counted else ((), ())))
+    ends = np.cumsum([0, *(len(v) for v, _ in counted)])
+    return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(values)), pa.array(counts)
+
+
+def _structs(like: pa.ListArray, **fields: pa.Array) -> pa.ListArray:
+    return pa.ListArray.from_arrays(like.offsets, pa.StructArray.from_arrays(list(fields.values()), list(fields)))
 
 
 def _count_equal(links: DataFrame, ids: int) -> np.ndarray:
@@ -211,7 +203,7 @@ def alignment(documents: DataFrame, byte_level: str, pieces: str) -> DataFrame:
     pairs = stored(links.select(F.inline("other")).groupBy("a", "b").agg(F.sum("n").alias("count")), "pairs")
 
     # Highest count of each second id: one number per id of the vocabulary.
-    highest = np.zeros(len(known.bytes_b), np.int64)
+    highest = np.zeros(known.sizes[1], np.int64)
     has_equal = known.equal >= 0
     np.maximum.at(highest, known.equal[has_equal], counts[has_equal])
     for row in pairs.groupBy("b").agg(F.max("count").alias("count")).collect():
@@ -219,7 +211,7 @@ def alignment(documents: DataFrame, byte_level: str, pieces: str) -> DataFrame:
     best = (has_equal & (counts == highest[known.equal])).astype(np.int64)
     base = _sums_of_equal(links, counts, best)
 
-    tops = F.broadcast(spark.createDataFrame(list(enumerate(highest.tolist())), "b int, highest bigint"))
+    tops = F.broadcast(spark.createDataFrame(list(enumerate(highest.tolist())), "b bigint, highest bigint"))
     marked = pairs.join(tops, "b").select("a", "b", "count", (F.col("count") == F.col("highest")).cast("int").alias("top"))
     others = links.select("row", F.inline("other")).join(marked, ["a", "b"]).groupBy("row").agg(
         F.sum(F.col("n") * F.col("top")).alias("more_best"), F.sum(F.col("n") * F.col("count")).alias("more_counts"))

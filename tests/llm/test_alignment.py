@@ -50,7 +50,7 @@ def all_links():
     return found
 
 
-def test_alignment_equals_that_of_whole_texts(spark):
+def test_alignment_equals_that_of_whole_texts(spark, monkeypatch):
     found = all_links()
     counts = Counter(link for *_, links in found for link in links)
     highest = Counter()
