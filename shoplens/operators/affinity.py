@@ -2,7 +2,7 @@
 counts, a random-pairing baseline, lift/PMI and a Poisson check.
 
 Pairs are generated inside each session row from its sorted, distinct product
-list (a nested ``transform`` over the array), which is equivalent to the
+list (one product after the other), which is equivalent to the
 self-join on (session, p1 < p2) but needs neither the join nor its shuffle.
 """
 
@@ -29,21 +29,16 @@ def multi_product_views(sessions: DataFrame) -> DataFrame:
     return session_products(sessions).select("session_id", F.explode("products").alias("product_id"))
 
 
-def _pairs(arr: str = "products"):
-    return F.flatten(
-        F.transform(
-            arr,
-            lambda a, i: F.transform(
-                F.slice(F.col(arr), i + 2, F.size(F.col(arr))),
-                lambda b: F.struct(a.alias("product_a"), b.alias("product_b")),
-            ),
-        )
-    )
+def _pairs(products: DataFrame, *keep: str) -> DataFrame:
+    """Rows (*keep, product_a, product_b); no row ever holds all pairs of a session."""
+    first = products.select(*keep, "products", F.posexplode("products").alias("_at", "product_a"))
+    others = F.slice("products", F.col("_at") + 2, F.size("products"))
+    return first.select(*keep, "product_a", F.explode(others).alias("product_b"))
 
 
 def coview_pairs(sessions: DataFrame) -> DataFrame:
     """Every unordered pair (product_a < product_b) viewed in the same session."""
-    return session_products(sessions).select("session_id", F.inline(_pairs()))
+    return _pairs(session_products(sessions), "session_id")
 
 
 def product_cooccurrence(sessions: DataFrame) -> DataFrame:
@@ -53,8 +48,7 @@ def product_cooccurrence(sessions: DataFrame) -> DataFrame:
 
 def cooccurrence_of(products: DataFrame) -> DataFrame:
     """Pair counts from a ``session_products`` frame."""
-    pairs = products.select(F.inline(_pairs()))
-    return pairs.groupBy("product_a", "product_b").agg(F.count("*").alias("co_occurrence_count"))
+    return _pairs(products).groupBy("product_a", "product_b").agg(F.count("*").alias("co_occurrence_count"))
 
 
 def top_product_pairs(cooccurrence: DataFrame, k: int = TOP_PAIRS) -> DataFrame:

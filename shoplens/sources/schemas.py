@@ -48,6 +48,8 @@ PAGE_EVENTS_DDL = (
     "price decimal(18,2), device_type string, referrer string"
 )
 
+STOCK_REQUESTS_DDL = "request_id bigint, product_id string, requested_at timestamp, quantity int"
+
 DDL = {
     "shop_categories": CATEGORIES_DDL,
     "shop_products": PRODUCTS_DDL,
@@ -55,6 +57,7 @@ DDL = {
     "web_sessions": SESSIONS_DDL,
     "shop_transactions": TRANSACTIONS_DDL,
     "page_events": PAGE_EVENTS_DDL,
+    "stock_requests": STOCK_REQUESTS_DDL,
 }
 
 # First column of each table: its natural key.
@@ -65,6 +68,7 @@ KEYS = {
     "web_sessions": "session_id",
     "shop_transactions": "transaction_id",
     "page_events": "event_id",
+    "stock_requests": "request_id",
 }
 
 

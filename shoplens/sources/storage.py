@@ -74,7 +74,7 @@ def current_version(spark: SparkSession, target: str) -> str | None:
     return v[-1] if v else None
 
 
-def write_version(df: DataFrame, target: str, fmt: str = "parquet", **options: str) -> str:
+def write_version(df: DataFrame, target: str, fmt: str = "parquet", partition_by: str | None = None, **options: str) -> str:
     """Write ``df`` as a new version of ``target`` and return its folder.
 
     The write goes to a fresh folder (error if it exists), so no earlier
@@ -83,6 +83,8 @@ def write_version(df: DataFrame, target: str, fmt: str = "parquet", **options: s
     """
     path = new_version_path(target)
     w = df.write.mode("errorifexists").format(fmt)
+    if partition_by:
+        w = w.partitionBy(partition_by)
     for k, v in options.items():
         w = w.option(k, v)
     w.save(path)

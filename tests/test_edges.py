@@ -9,10 +9,10 @@ import inspect
 import pytest
 from pyspark.sql import functions as F
 
-from shoplens.plans import affinity, clickstream, core, customers, inventory, revenue, sales, tracker
+from shoplens.plans import affinity, clickstream, core, customers, inventory, revenue, reviews, sales, tracker
 from tests import golden
 
-PLAN_MODULES = [affinity, clickstream, core, customers, inventory, revenue, sales, tracker]
+PLAN_MODULES = [affinity, clickstream, core, customers, inventory, revenue, reviews, sales, tracker]
 
 
 def plan_functions():

@@ -15,6 +15,7 @@ from shoplens.plans import (
     inventory,
     jobs,
     revenue,
+    reviews,
     sales,
     streams,
     tracker,
@@ -22,6 +23,9 @@ from shoplens.plans import (
 from tests.conftest import assert_same_rows, duck, spark_rows
 
 CASES = {
+    "order_attribution": (reviews.order_attribution, reviews.ORDER_ATTRIBUTION_SQL),
+    "buyer_cohorts": (reviews.buyer_cohorts, reviews.BUYER_COHORTS_SQL),
+    "store_audit_job": (reviews.store_audit_job, reviews.STORE_AUDIT_SQL),
     "clean_sessions": (core.clean_sessions, core.CLEAN_SESSIONS_SQL),
     "clean_transactions": (core.clean_transactions, core.CLEAN_TRANSACTIONS_SQL),
     "clean_users": (core.clean_users, core.CLEAN_USERS_SQL),
