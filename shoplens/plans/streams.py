@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from shoplens.session import new_run_dir
 from shoplens.sources import storage
 from shoplens.sources import tables as T
+from shoplens.streaming import reminders
 from shoplens.streaming import tracker as ST
 
 
@@ -41,6 +42,11 @@ def stream_late_events(spark: SparkSession, root: str) -> DataFrame:
     return ST.late_events(spark, _feed(spark, root), new_run_dir(spark, "stream_late"))
 
 
+def stream_cart_reminders(spark: SparkSession, root: str) -> DataFrame:
+    """Visits that leave products in the cart without an order after them."""
+    return reminders.cart_reminders(spark, _feed(spark, root), new_run_dir(spark, "stream_reminders"))
+
+
 _EVENTS = "WITH e AS (SELECT DISTINCT ON (event_id) * FROM page_events)\n"
 
 STREAM_DEDUPE_EVENTS_SQL = _EVENTS + """
@@ -87,3 +93,15 @@ SELECT session_key, CAST(session_no AS INTEGER) AS session_no, max(user_id) AS u
        count(*) FILTER (WHERE event_type = 'add_to_cart') AS cart_adds
 FROM n GROUP BY session_key, session_no
 """
+
+STREAM_CART_REMINDERS_SQL = _EVENTS + """
+, k AS (SELECT * FROM e WHERE session_key IS NOT NULL),
+c AS (SELECT session_key, max(event_time) AS ordered FROM k
+      WHERE event_type = 'page_view' AND lower(trim(page_type)) = 'confirmation' GROUP BY session_key),
+u AS (SELECT session_key, arg_max(user_id, (event_time, event_id)) AS user_id FROM k WHERE user_id IS NOT NULL GROUP BY session_key)
+SELECT session_key, any_value(u.user_id) AS user_id, max(event_time) AS last_add_time, count(DISTINCT product_id) AS products,
+       CAST(sum(quantity) AS BIGINT) AS units, CAST(sum(quantity * coalesce(price, 0)) AS DECIMAL(18,2)) AS cart_value
+FROM k LEFT JOIN c USING (session_key) LEFT JOIN u USING (session_key)
+WHERE event_type = 'add_to_cart' AND quantity > 0 AND (ordered IS NULL OR event_time > ordered)
+GROUP BY session_key
+"""

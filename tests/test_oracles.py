@@ -95,6 +95,7 @@ CASES = {
     "clickstream_store_load": (exports.clickstream_store_load, exports.CLICKSTREAM_STORE_LOAD_SQL),
     "spark_analysis_job": (exports.spark_analysis_job, revenue.TOP_STATES_SQL),
     "table_counts": (jobs.table_counts, jobs.TABLE_COUNTS_SQL),
+    "stream_cart_reminders": (streams.stream_cart_reminders, streams.STREAM_CART_REMINDERS_SQL),
     "stream_dedupe_events": (streams.stream_dedupe_events, streams.STREAM_DEDUPE_EVENTS_SQL),
     "stream_late_events": (streams.stream_late_events, streams.STREAM_LATE_EVENTS_SQL),
     "stream_product_daily_metrics": (streams.stream_product_daily_metrics, streams.STREAM_PRODUCT_DAILY_METRICS_SQL),

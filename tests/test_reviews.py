@@ -58,5 +58,5 @@ def test_audit_sets_broken_records_apart(spark):
     counts = {r["rule"]: (r["checked"], r["broken"]) for r in files.read_table(spark, f"{target}/counts").collect()}
     assert counts["order_subtotal"] == (8, 0) and counts["session_user"] == (4, 1) and len(counts) == 8
     whole = files.read_table(spark, f"{target}/orders")
-    assert {r["transaction_id"] for r in whole.where("sound").collect()} == {"t1", "t2", "t3", "t4", "t5", "t7"}
+    assert {r["transaction_id"] for r in whole.where("sound = 'true'").collect()} == {"t1", "t2", "t3", "t4", "t5", "t7"}
     assert whole.where("transaction_id = 't8'").first()["items"]
