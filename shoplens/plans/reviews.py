@@ -1,4 +1,4 @@
-"""Jobs that look back at stored orders: who led to them, who came back, and what doesn't add up."""
+"""Jobs over visits and orders together: what led to an order, who came back, what to show next, and what doesn't add up."""
 
 from __future__ import annotations
 
@@ -7,7 +7,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoplens.operators import attribution, audit, cohorts
+from shoplens.operators import attribution, audit, cohorts, recommend
 from shoplens.session import table_dir
 from shoplens.sources import files, storage
 from shoplens.sources import tables as T
@@ -26,6 +26,11 @@ def buyer_cohorts(spark: SparkSession, root: str) -> DataFrame:
     return cohorts.buyer_cohorts(T.transactions(spark, root))
 
 
+def product_recommendations(spark: SparkSession, root: str) -> DataFrame:
+    """Ten products for every user, by what is viewed together with those they have seen."""
+    return recommend.product_recommendations(T.sessions(spark, root), T.products(spark, root))
+
+
 def store_audit_job(spark: SparkSession, root: str) -> DataFrame:
     """Check the stored tables against each other; broken records are stored whole, apart from the good ones.
 
@@ -107,3 +112,26 @@ UNION ALL SELECT 'product_category', product_id FROM shop_products
 WHERE category_id IS NOT NULL AND category_id NOT IN (SELECT category_id FROM shop_categories)
 UNION ALL SELECT 'user_dates', user_id FROM shop_users WHERE last_active < registration_date
 """
+
+PRODUCT_RECOMMENDATIONS_SQL = """
+WITH v AS (
+  SELECT DISTINCT session_id, user_id, unnest(viewed_products) AS p FROM web_sessions
+),
+s AS (SELECT * FROM v WHERE p IS NOT NULL),
+n AS (SELECT p, count(*) AS n FROM s GROUP BY p),
+l AS (
+  SELECT a.p AS seen, b.p AS candidate, count(*) / sqrt(any_value(na.n)::DOUBLE * any_value(nb.n)) AS likeness
+  FROM s a JOIN s b ON a.session_id = b.session_id AND a.p <> b.p JOIN n na ON na.p = a.p JOIN n nb ON nb.p = b.p
+  GROUP BY a.p, b.p
+),
+u AS (SELECT DISTINCT user_id, p FROM s WHERE user_id IS NOT NULL),
+c AS (
+  SELECT u.user_id, l.candidate AS product_id, round(sum(l.likeness), 9) AS score
+  FROM u JOIN l ON l.seen = u.p JOIN shop_products o ON o.product_id = l.candidate AND o.is_active AND o.current_stock > 0
+  WHERE NOT EXISTS (SELECT 1 FROM u w WHERE w.user_id = u.user_id AND w.p = l.candidate)
+  GROUP BY u.user_id, l.candidate
+)
+SELECT user_id, CAST(rank AS INTEGER) AS rank, product_id, score
+FROM (SELECT *, row_number() OVER (PARTITION BY user_id ORDER BY score DESC, product_id) AS rank FROM c WHERE score > 0)
+WHERE rank <= 10
+"""

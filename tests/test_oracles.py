@@ -23,6 +23,7 @@ from shoplens.plans import (
 from tests.conftest import assert_same_rows, duck, spark_rows
 
 CASES = {
+    "product_recommendations": (reviews.product_recommendations, reviews.PRODUCT_RECOMMENDATIONS_SQL),
     "order_attribution": (reviews.order_attribution, reviews.ORDER_ATTRIBUTION_SQL),
     "buyer_cohorts": (reviews.buyer_cohorts, reviews.BUYER_COHORTS_SQL),
     "store_audit_job": (reviews.store_audit_job, reviews.STORE_AUDIT_SQL),
