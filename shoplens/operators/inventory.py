@@ -6,13 +6,15 @@ still pass.  A negative quantity is a delivery and raises the stock.  This is an
 ordered fold, not a running sum, and one product may hold most requests.
 
 So the requests are laid out in order and cut into chunks of bounded size, and
-every chunk is replayed on its own once its start stock is known.  That takes
-two steps over the chunks.  A request never lowers the stock by more than its
-quantity, and never below zero, which gives a lower bound from running sums alone.
-A request is only ever rejected while stock is below its quantity, so the true
-stock exceeds that bound by at most the product's largest quantity.  Each chunk
-is folded for those few possible start stocks, and the true one follows from
-chunk to chunk.
+every chunk is replayed on its own once its start stock is known.  A chunk turns
+its start stock into its end stock by a step function: stocks between two break
+points accept the same requests, so each loses the same amount.  Running the
+functions one after another gives the start stocks.
+
+Most break points can be left out.  A request never lowers the stock by more
+than its quantity, and never below zero, which gives a lower bound from running sums
+alone.  A request is only ever rejected while stock is below its quantity, so the true
+stock exceeds that bound by at most the product's largest quantity.
 """
 
 from __future__ import annotations
@@ -39,6 +41,8 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 CHUNK_BITS = 17
 """A chunk holds at most 2 ** CHUNK_BITS requests."""
 
+FEW_REQUESTS, FEW_STOCKS = 256, 4096
+
 CHUNK = ["product_id", "chunk"]
 
 
@@ -89,26 +93,60 @@ def _lower_bounds(chunked: DataFrame, order: Sequence[str]) -> DataFrame:
         F.max("largest").over(product).alias("width"))
 
 
-def _end_stocks(order: Sequence[str]):
+def steps(quantities: np.ndarray, low: int, high: int) -> tuple[np.ndarray, np.ndarray]:
+    """What stocks from ``low`` to ``high`` lose over the requests: the stock at which each step begins, and its loss.
+
+    A wide range of stocks over many requests is put together from two halves, so
+    that requests are only tried against the steps of a few others.
+    """
+    if len(quantities) <= FEW_REQUESTS or high - low <= FEW_STOCKS:
+        return _tried(quantities, low, high)
+    half = len(quantities) // 2
+    starts, lost = steps(quantities[:half], low, high)
+    left, most = starts - lost, np.append(starts[1:] - 1, high) - lost
+    then, also_lost = steps(quantities[half:], int(left.min()), int(most.max()))
+    first, last = np.searchsorted(then, left, "right") - 1, np.searchsorted(then, most, "right") - 1
+    step = np.repeat(np.arange(len(starts)), last - first + 1)
+    after = np.arange(len(step)) - np.searchsorted(step, step) + first[step]
+    return np.maximum(left[step], then[after]) + lost[step], lost[step] + also_lost[after]
+
+
+def _tried(quantities: np.ndarray, low: int, high: int) -> tuple[np.ndarray, np.ndarray]:
+    starts, lost = np.array([low], np.int64), np.zeros(1, np.int64)
+    for quantity in quantities.tolist():
+        covered = starts - lost >= quantity
+        # Lower stocks of a step may not cover the request while its higher ones do.
+        split = np.flatnonzero(~covered & (np.append(starts[1:], high + 1) - lost > quantity))
+        if len(split):
+            starts = np.insert(starts, split + 1, lost[split] + quantity)
+            lost = np.insert(lost, split + 1, lost[split])
+            covered = np.insert(covered, split + 1, True)
+        lost += covered * quantity
+    return starts, lost
+
+
+def _chunk_steps(order: Sequence[str]):
     def fold(rows: pd.DataFrame) -> pd.DataFrame:
-        """The stock after a chunk for each stock that it may start with."""
         first = rows.iloc[0]
-        stock = first["low"] + np.arange(first["width"] + 1)
-        for quantity in rows.sort_values(list(order))["quantity"].dropna().astype("int64"):
-            stock = np.where(stock >= quantity, stock - quantity, stock)
-        return pd.DataFrame({"product_id": [first["product_id"]], "next": [first["next"]], "low": [first["low"]],
-                             "opening_stock": [first["opening_stock"]], "ends": [stock]})
+        quantities = rows.sort_values(list(order))["quantity"].dropna().astype("int64").to_numpy()
+        starts, lost = steps(quantities, int(first["low"]), int(first["low"] + first["width"]))
+        return pd.DataFrame({"product_id": [first["product_id"]], "next": [first["next"]],
+                             "opening_stock": [first["opening_stock"]], "starts": [starts], "lost": [lost]})
     return fold
 
 
-def _follow(chunks: pd.DataFrame) -> pd.DataFrame:
-    """The true start stock of every later chunk of one product."""
-    chunks = chunks.sort_values("next")
-    stock, starts = int(chunks["opening_stock"].iloc[0]), []
-    for low, ends in zip(chunks["low"], chunks["ends"]):
-        stock = int(ends[stock - low])
-        starts.append(stock)
-    return pd.DataFrame({"product_id": chunks["product_id"], "chunk": chunks["next"], "start": starts})
+def _follow(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The true start stock of every later chunk; chunks arrive product by product, in order."""
+    product, stock = None, 0
+    for batch in batches:
+        found = []
+        for of, opening, starts, lost in zip(*(batch[c] for c in ("product_id", "opening_stock", "starts", "lost"))):
+            if of.as_py() != product:
+                product, stock = of.as_py(), opening.as_py()
+            step = np.searchsorted(starts.values.to_numpy(), stock, "right") - 1
+            stock -= lost[int(step)].as_py()
+            found.append(stock)
+        yield pa.record_batch([batch["product_id"], batch["next"], pa.array(found, pa.int64())], ["product_id", "chunk", "start"])
 
 
 def _replay(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -139,8 +177,9 @@ def replay_requests(requests: DataFrame, order: Sequence[str], chunk_bits: int =
     # Only a chunk with another one behind it has to hand its stock on.
     ends = chunked.select(*CHUNK, *order, "quantity").join(bounds.where("next is not null"), CHUNK).groupBy(
         *CHUNK).applyInPandas(
-        _end_stocks(order), "product_id string, next long, low long, opening_stock long, ends array<long>")
-    later = ends.groupBy("product_id").applyInPandas(_follow, "product_id string, chunk long, start long")
+        _chunk_steps(order), "product_id string, next long, opening_stock long, starts array<long>, lost array<long>")
+    later = ends.repartition("product_id").sortWithinPartitions("product_id", "next").mapInArrow(
+        _follow, "product_id string, chunk long, start long")
     ready = chunked.join(later, CHUNK, "left").withColumn("start", F.coalesce("start", "opening_stock"))
     schema = ready.schema.add("accepted", "boolean").add("stock_after", "long")
     return ready.repartition(*CHUNK).sortWithinPartitions(*CHUNK, *order).mapInArrow(_replay, schema)

@@ -101,12 +101,31 @@ def _place(uri: str) -> tuple[str, str]:
     return parts.netloc, unquote(parts.path)
 
 
+# How Spark and Parquet word it when a file's own bytes are at fault.
+DAMAGE = ("is not a Parquet file", "corrupt", "could not read footer", "could not read page", "can not read value",
+          "expected magic number", "decodingexception", "invalid page header", "unexpected end", "eofexception",
+          "could not skip", "snappy", "uncompress")
+
+
+def _is_damaged(spark: SparkSession, path: str) -> bool:
+    """Whether a file can't be read to its end because of what it holds; any other failure to read it stops the load."""
+    rows = spark.read.schema(schema(T.SESSIONS)).option("ignoreCorruptFiles", "false").parquet(path)
+    try:
+        rows.agg(*(F.count(c) for c in rows.columns)).collect()
+    except Exception as error:
+        if any(sign.lower() in str(error).lower() for sign in DAMAGE):
+            return True
+        raise
+    return False
+
+
 def read_session_files(spark: SparkSession, paths: list[str]) -> tuple[DataFrame, DataFrame]:
     """Stored session files read with the declared schema, and the rows read per file.
 
-    Absent files are skipped.  A file that cannot be read to its end counts 0 rows,
-    and none of its rows are used.  To find these, every file is read once in full
-    and its rows are compared with the number that its footer states.
+    Absent files are skipped.  A damaged file counts 0 rows, and none of its rows are
+    used.  To find these, every file is read once in full and its rows are compared
+    with the number that its footer states.  A file that falls short is read again on
+    its own: a passing failure to read it leaves no sound file out.
     """
     present = [p for p in paths if storage.exists(spark, p)]
     counts_schema = "file_name string, rows_read bigint"
@@ -116,11 +135,14 @@ def read_session_files(spark: SparkSession, paths: list[str]) -> tuple[DataFrame
     path = F.col("_metadata.file_path").alias("path")
     stated = {_place(r["path"]): r["count"] for r in lenient.groupBy(path).count().collect()}
     in_full = lenient.groupBy(path).agg(F.count("*").alias("rows"), *(F.count(c).alias(c) for c in lenient.columns))
-    whole = {_place(r["path"]) for r in in_full.collect() if r["rows"] == stated.get(_place(r["path"]))}
-    found = lenient.inputFiles()
-    good = [unquote(f) for f in found if _place(f) in whole]
+    read = {_place(r["path"]): r["rows"] for r in in_full.collect()}
+    found = [unquote(f) for f in lenient.inputFiles()]
+    good = [f for f in found if read.get(_place(f), -1) == stated.get(_place(f), -2) or not _is_damaged(spark, f)]
     sessions = spark.read.schema(schema(T.SESSIONS)).parquet(*(present if len(good) == len(found) else good))
-    counts = [(unquote(f).rsplit("/", 1)[-1], stated[_place(f)] if _place(f) in whole else 0) for f in found]
+    # A file that was only read the second time has no count yet.
+    late = [f for f in good if _place(f) not in stated]
+    stated |= {_place(f): spark.read.schema(schema(T.SESSIONS)).parquet(f).count() for f in late}
+    counts = [(f.rsplit("/", 1)[-1], stated[_place(f)] if f in set(good) else 0) for f in found]
     return sessions if good else lenient.limit(0), spark.createDataFrame(counts, counts_schema)
 
 

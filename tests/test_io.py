@@ -211,3 +211,11 @@ def test_user_lookup_reads_only_files_covering_the_user(spark, root):
     read = {r[0] for r in stored.filter(F.col("user_id") == user).select("_metadata.file_path").distinct().collect()}
     assert read and read <= covering and len(covering) < len(per_file)
     assert path
+
+
+def test_only_damage_leaves_a_session_file_out(spark, root, tmp_path):
+    """A file that can be read on a second try counts as sound; an error that isn't one of damage stops the load."""
+    jobs.read_declared(spark, root, T.SESSIONS).limit(5).coalesce(1).write.parquet(str(tmp_path / "sound"))
+    assert not jobs._is_damaged(spark, str(tmp_path / "sound"))
+    with pytest.raises(Exception, match="does not exist"):
+        jobs._is_damaged(spark, str(tmp_path / "gone"))

@@ -6,6 +6,7 @@ from __future__ import annotations
 
 import math
 import os
+import random
 
 import numpy as np
 import pytest
@@ -83,6 +84,38 @@ def test_request_ledger_with_deliveries_and_one_hot_product(spark, chunk_bits):
     assert sorted(map(tuple, got)) == sorted(want)
 
 
+def test_one_huge_quantity_on_a_hot_product(spark):
+    """Made-up requests: the size of the step functions follows the requests, not the largest quantity."""
+    r = random.Random(9)
+    requests = [(i, "hot", i // 3, r.choice([1, 2, 3, 40, -90, None])) for i in range(30_000)]
+    requests[12_345] = (12_345, "hot", 4115, 2_000_000_000)
+    products = spark.createDataFrame([("hot", 700)], "product_id string, current_stock int")
+    feed = spark.createDataFrame(requests, "request_id long, product_id string, t long, quantity int")
+    got = inventory.request_ledger(feed.withColumn("requested_at", F.timestamp_seconds("t")), products, 12).collect()
+    stock, want = 700, []
+    for i, product, _, quantity in requests:
+        accepted = quantity is not None and quantity <= stock
+        stock -= quantity if accepted else 0
+        want.append((i, product, quantity, accepted, stock))
+    assert sorted(map(tuple, got)) == want
+
+
+@pytest.mark.parametrize("few", [(256, 4096), (3, 5)])
+def test_steps_give_the_end_of_every_start(monkeypatch, few):
+    monkeypatch.setattr(inventory, "FEW_REQUESTS", few[0])
+    monkeypatch.setattr(inventory, "FEW_STOCKS", few[1])
+    r = random.Random(2)
+    for _ in range(40):
+        quantities = np.array([r.choice([1, 2, 5, 30, -20]) for _ in range(60)])
+        low = r.randrange(50)
+        starts, lost = inventory.steps(quantities, low, low + 200)
+        for start in range(low, low + 201):
+            stock = start
+            for quantity in quantities.tolist():
+                stock -= quantity if quantity <= stock else 0
+            assert start - lost[np.searchsorted(starts, start, "right") - 1] == stock
+
+
 def test_stock_ledger_against_python_fold(spark, root):
     req = inventory.order_requests(T.transactions(spark, root), T.products(spark, root)).collect()
     by_product = {}
