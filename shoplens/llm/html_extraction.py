@@ -3,10 +3,13 @@
 A page is a sequence of text blocks, each below a path of tags from the root.  The
 blocks of an article share few paths and are long and full of punctuation; menus,
 teasers and notices are short.  So text length and punctuation are averaged per
-path, smoothed along the page, multiplied, and compared with a threshold.  The
-text is the <article> or <main> around most of what passes, or else the smallest
-element that holds all of it, with everything in it but asides, short paragraphs
-and headings too.
+path, smoothed along the page, multiplied, and compared with a threshold.  Class names
+and ids that speak of an aside only lower a path's score.
+
+What passes lies in the article: in the <article> or <main> around most of it, or
+else in the smallest element that holds all of it.  Short paragraphs, headings and
+lists belong to it too; where no such tag bounds the article, only those that stand
+among the passing blocks or beside them.
 """
 
 from __future__ import annotations
@@ -44,6 +47,10 @@ ASIDE_NAMES = {
     "pagination", "popup", "promo", "promoted", "promotion", "related", "replies", "respond", "search", "share",
     "sharing", "sidebar", "social", "sponsor", "sponsored", "subscribe", "teaser", "toolbar", "widget"}
 BODY = {"html", "body", "main", "article"}
+# Headings and paragraphs carry ids and classes that speak of what they say.
+WORDED = BODY | {"h1", "h2", "h3", "h4", "h5", "h6", "p", "pre", "blockquote"}
+NAMED_SCORE = 0.05
+LISTS = {"ul", "ol", "li", "dl", "dt", "dd", "table", "thead", "tbody", "tr", "td", "th", "figure"}
 # Asides that often hold much text, or articles of their own.
 APART = {"comment", "comments", "disqus", "promoted", "related", "replies", "respond", "sponsored", "teaser"}
 # "no-sidebar" and "content-with-sidebar" name what stands in or beside an element, not the element.
@@ -113,10 +120,10 @@ def blocks(html: str) -> list[Block]:
                 close(*ENDS[name])
         number += 1
         inside = {e[0] for e in stack}
-        named = set() if name in BODY else {
+        named = set() if name in WORDED else {
             w for m in NAMED.finditer(attributes)
             for w in re.split(r"[^a-z]+", BESIDE.sub("", (m[1] or m[2] or m[3] or "").lower()))}
-        aside = name in ASIDE or name == "header" and "article" not in inside
+        aside = name in ASIDE or name == "header" and not inside & {"article", "main"}
         mark = (-number if named & APART else number,) if name == "form" or named & ASIDE_NAMES else ()
         if name in RAW:  # nothing in these is markup
             end = re.compile(f"</{name}\\s*>", re.IGNORECASE).search(html, at)
@@ -129,24 +136,24 @@ def blocks(html: str) -> list[Block]:
 
 
 def path_scores(page: list[Block]) -> np.ndarray:
-    """Smoothed text length times smoothed punctuation of each block's path."""
+    """Text length times punctuation of each block's path, fused with the same of the blocks around it."""
     _, of = np.unique([b.path for b in page], return_inverse=True)
     blocks_of = np.bincount(of)
     chars = np.bincount(of, [len(b.text) for b in page]) / blocks_of
     points = np.bincount(of, [len(PUNCTUATION.findall(b.text)) for b in page]) / blocks_of
     bell = np.exp(-np.arange(-2, 3) ** 2 / 2)
     near = np.convolve(np.ones(len(page)), bell)[2:-2]
-    return np.convolve(chars[of], bell)[2:-2] / near * (1 + np.convolve(points[of], bell)[2:-2] / near)
+    around = np.convolve(chars[of], bell)[2:-2] / near * (1 + np.convolve(points[of], bell)[2:-2] / near)
+    return np.sqrt(chars * (1 + points))[of] * np.sqrt(around)
 
 
-def without_asides(page: list[Block]) -> list[Block]:
-    """The blocks that stand in no aside.
+def stands_aside(page: list[Block]) -> np.ndarray:
+    """Which blocks stand in an element that is named as an aside.
 
-    An element named as an aside is none if it holds the page's <main>, its only
-    <article>, or most of its text; comments and teasers always are, unless they
-    hold the <main>.
+    Such a name means nothing if the element holds the page's <main>, or, where no
+    <article> stands outside, an <article> or most of the text; comments and
+    teasers always count, unless they hold the <main>.
     """
-    page = [b for b in page if not b.aside]
     chars: dict[int, int] = {}
     holds: dict[int, set[str]] = {}
     for b in page:
@@ -156,17 +163,25 @@ def without_asides(page: list[Block]) -> list[Block]:
                 tag for e, tag in zip(b.elements, b.path.split("/")) if e > abs(mark) and tag in ("article", "main"))
     free = any("article" in b.path.split("/") for b in page if not b.named)
     half = sum(len(b.text) for b in page) / 2
-    kept = {m for m in chars if "main" in holds[m] or m > 0 and (chars[m] > half or "article" in holds[m] and not free)}
-    return [b for b in page if kept.issuperset(b.named)]
+    meaningless = {m for m in chars if "main" in holds[m] or m > 0 and not free and (chars[m] > half or "article" in holds[m])}
+    return np.array([not meaningless.issuperset(b.named) for b in page], bool)
+
+
+def place(block: Block) -> int:
+    """The element that a block stands in, itself not a list or table."""
+    above = [e for e, tag in zip(block.elements, block.path.split("/")) if tag not in LISTS]
+    return above[-2:][0] if block.path.rsplit("/")[-1] not in LISTS else above[-1]
 
 
 def main_text(html: str | None) -> str:
     """The article's blocks in page order, one per line."""
-    page = without_asides(blocks(html or ""))
-    if not page:
+    page = [b for b in blocks(html or "") if not b.aside]
+    aside = stands_aside(page)
+    if aside.all():
         return ""
-    scores = path_scores(page)
-    chosen = [b for b, s in zip(page, scores) if s >= min(scores.mean(), scores.max() / 4)]
+    scores = path_scores(page) * np.where(aside, NAMED_SCORE, 1)
+    passes = scores >= min(scores[~aside].mean(), scores.max() / 4)
+    chosen = [b for b, p in zip(page, passes) if p]
     total = sum(len(b.text) for b in chosen)
     held: dict[int, int] = {}
     tags: dict[int, str] = {}
@@ -178,11 +193,16 @@ def main_text(html: str | None) -> str:
     most = [e for e, chars in held.items() if chars >= 0.7 * total]
     article = max([e for e in most if tags[e] == "article"] or [e for e in most if tags[e] == "main"]
                   or [e for e in most if held[e] == total])
-    inner = [b for b in page if article in b.elements]
-    if len(inner) == 1:  # one long paragraph: its neighbours belong to the same text
-        around = inner[0].elements[-2:][0]
-        inner = [b for b in page if around in b.elements]
-    return "\n".join(b.text for b in inner)
+    if len([b for b in page if article in b.elements]) == 1:  # one long paragraph: its neighbours belong to the same text
+        article = chosen[0].elements[-2:][0]
+
+    inner = [i for i, b in enumerate(page) if article in b.elements and (passes[i] or not aside[i])]
+    if tags.get(article) in ("article", "main"):
+        return "\n".join(page[i].text for i in inner)
+    # An element without such a tag may hold more than the article.
+    passing = [i for i in inner if passes[i]]
+    beside = {article} | {place(page[i]) for i in passing}
+    return "\n".join(page[i].text for i in inner if passing[0] <= i <= passing[-1] or beside & {place(page[i]), page[i].elements[-1]})
 
 
 def extract(pages: DataFrame) -> DataFrame:
