@@ -32,25 +32,27 @@ def product_daily_metrics(sessions: DataFrame, already_distinct: bool = False) -
     de-duplication for a session table stored one row per session.  Both kinds of contribution come out
     of one generator per session and meet in a single partially-aggregated sum.
     """
-    s = sessions.select("session_id", "start_time", "page_views", "cart_contents", "conversion_status")
+    # Only product ids and cart units go through the de-duplication.
+    cart = F.transform(F.map_entries("cart_contents"), lambda e: F.struct(e["key"].alias("key"), e["value"]["quantity"].alias("quantity")))
+    s = sessions.select("session_id", utc_date("start_time").alias("date"), F.array_compact("page_views.product_id").alias("viewed"),
+                        F.array_sort(cart).alias("cart"), (F.col("conversion_status") == F.lit(CONVERTED)).alias("converted"))
     if not already_distinct:
         s = distinct_sessions(s)
-    converted = F.col("conversion_status") == F.lit(CONVERTED)
+    converted = F.col("converted")
     views = F.transform(
-        F.filter("page_views", lambda v: v["product_id"].isNotNull()),
-        lambda v: F.struct(v["product_id"].alias("product_id"), F.lit(1).alias("views"), F.lit(0).alias("carts"),
+        "viewed",
+        lambda product: F.struct(product.alias("product_id"), F.lit(1).alias("views"), F.lit(0).alias("carts"),
                            F.lit(0).cast("long").alias("purchases")),
     )
     carts = F.transform(
-        F.map_entries(F.coalesce(F.col("cart_contents"), F.create_map().cast("map<string,struct<quantity:int,price:decimal(18,2)>>"))),
+        F.coalesce("cart", F.array().cast("array<struct<key:string,quantity:int>>")),
         lambda e: F.struct(
             e["key"].alias("product_id"), F.lit(0).alias("views"), F.lit(1).alias("carts"),
-            F.when(converted, F.coalesce(e["value"]["quantity"], F.lit(1))).otherwise(F.lit(0)).cast("long").alias("purchases"),
+            F.when(converted, F.coalesce(e["quantity"], F.lit(1))).otherwise(F.lit(0)).cast("long").alias("purchases"),
         ),
     )
     contrib = s.select(
-        utc_date("start_time").alias("date"),
-        F.inline(F.concat(F.coalesce(views, F.array().cast(_CONTRIB)), carts)),
+        "date", F.inline(F.concat(F.coalesce(views, F.array().cast(_CONTRIB)), carts)),
     )
     agg = contrib.groupBy("product_id", "date").agg(
         F.sum("views").cast("long").alias("views"),

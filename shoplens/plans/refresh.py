@@ -1,6 +1,6 @@
-"""A store that takes in orders and sessions delivery by delivery.
+"""Stored tables that take in orders and sessions delivery by delivery.
 
-The store holds the orders and session ids of every delivery, by day, and three
+``DeliveryStore`` holds the orders and session ids of every delivery, by day, and three
 tables that are kept up to date: users' summaries, daily category sales and daily
 business.  A delivery is first reduced to the orders and sessions that the days it
 touches don't hold yet; their sums are then merged into the three tables, so
@@ -22,9 +22,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shoplens.functions.columns import MONEY, utc_date
-from shoplens.operators import sales
+from shoplens.operators import audience, sales
 from shoplens.operators.cleaning import COMPLETED, distinct_orders
-from shoplens.sources import storage
+from shoplens.sources import files, storage
 
 LOG = "delivery string, number int, orders string, sessions string, unplaced string, users string, categories string, days string"
 SESSION_DAYS = "session_id string, date date"
@@ -132,3 +132,13 @@ def _merged_days(stored: DataFrame, orders: DataFrame, visits: DataFrame) -> Dat
         "date", "sessions", none.alias("orders"), none.alias("sales"), F.lit(0).cast(MONEY).alias("revenue"))
     return stored.union(ordered).union(visited).groupBy("date").agg(
         *(F.sum(c).alias(c) for c in ("sessions", "orders", "sales")), F.sum("revenue").cast(MONEY).alias("revenue"))
+
+
+def take_in_audience(sessions: DataFrame, transactions: DataFrame, target: str) -> DataFrame:
+    """Add sessions and orders to the stored daily summaries; returns all summaries.  Earlier rows aren't read again."""
+    spark = sessions.sparkSession
+    new = audience.daily_audience(sessions, transactions)
+    if storage.current_version(spark, target):
+        new = audience.merged(storage.read_current(spark, target, schema=audience.SUMMARY).union(new))
+    files.replace_table(new, target)
+    return storage.read_current(spark, target, schema=audience.SUMMARY)

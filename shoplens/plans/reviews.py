@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+import datetime as dt
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoplens.operators import attribution, audit, cohorts, recommend
-from shoplens.session import table_dir
+from shoplens.operators import attribution, audience, audit, cohorts, propensity, recommend
+from shoplens.plans import refresh
+from shoplens.session import new_run_dir, table_dir
 from shoplens.sources import files, storage
 from shoplens.sources import tables as T
 
@@ -31,6 +33,18 @@ def product_recommendations(spark: SparkSession, root: str) -> DataFrame:
     return recommend.product_recommendations(T.sessions(spark, root), T.products(spark, root))
 
 
+def purchase_propensity(spark: SparkSession, root: str,
+                        cutoff: dt.datetime = dt.datetime(2026, 8, 30, tzinfo=dt.timezone.utc)) -> DataFrame:
+    """Every user's chance of an order in the 30 days from the cutoff on."""
+    return propensity.purchase_propensity(T.users(spark, root), T.sessions(spark, root), T.transactions(spark, root), cutoff)
+
+
+def audience_job(spark: SparkSession, root: str) -> DataFrame:
+    """Store a summary of each day's visitors and buyers, and report the last 7 and 30 days of every date from these."""
+    stored = refresh.take_in_audience(T.sessions(spark, root), T.transactions(spark, root), new_run_dir(spark, "audience"))
+    return audience.audience(stored)
+
+
 def store_audit_job(spark: SparkSession, root: str) -> DataFrame:
     """Check the stored tables against each other; broken records are stored whole, apart from the good ones.
 
