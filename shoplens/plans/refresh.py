@@ -46,6 +46,8 @@ class DeliveryStore:
         return storage.read_current(self.spark, f"{self.target}/log", schema=LOG).orderBy("number").collect()
 
     def _write(self, rows: DataFrame, table: str, partition_by: str | None = None) -> str:
+        if partition_by:  # a big day is spread over several files, small ones get one each
+            rows = rows.repartitionByRange(partition_by, rows.columns[0])
         return storage.write_version(rows, f"{self.target}/{table}", partition_by=partition_by)
 
     def _read(self, path: str | None, schema: str) -> DataFrame:
