@@ -91,7 +91,11 @@ def affinity_lift(sessions: DataFrame, cooccurrence: DataFrame | None = None) ->
     The per-product session counts are one row per product; AQE broadcasts
     them when they are small at run time, else both joins are sort-merge.
     """
-    sp = session_products(sessions)
+    return lift_of(session_products(sessions), cooccurrence)
+
+
+def lift_of(sp: DataFrame, cooccurrence: DataFrame | None = None) -> DataFrame:
+    """The same from a ``session_products`` frame (and its pair counts)."""
     if cooccurrence is None:
         cooccurrence = cooccurrence_of(sp)
     s_total = sp.agg(F.count("*").alias("S"))

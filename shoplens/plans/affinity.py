@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shoplens.operators import affinity as A
 from shoplens.operators import funnel, reports
+from shoplens.session import new_run_dir
+from shoplens.sources import storage
 from shoplens.sources import tables as T
 
 
@@ -29,14 +31,20 @@ def affinity_baseline(spark: SparkSession, root: str) -> DataFrame:
     return A.affinity_baseline(T.sessions(spark, root))
 
 
+def _shared_counts(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
+    """Each session's products, and the pair counts from them, both worked out once."""
+    run = new_run_dir(spark, "affinity")
+    products = storage.computed_once(A.session_products(T.sessions(spark, root)), f"{run}/session_products")
+    return products, storage.computed_once(A.cooccurrence_of(products), f"{run}/pairs")
+
+
 def affinity_lift(spark: SparkSession, root: str) -> DataFrame:
-    return A.affinity_lift(T.sessions(spark, root))
+    return A.lift_of(*_shared_counts(spark, root))
 
 
 def affinity_poisson_check(spark: SparkSession, root: str) -> DataFrame:
-    sessions = T.sessions(spark, root)
-    cooc = A.product_cooccurrence(sessions)
-    return A.affinity_poisson_check(A.affinity_baseline(sessions, cooc), cooc)
+    products, pairs = _shared_counts(spark, root)
+    return A.affinity_poisson_check(A.baseline_of(products, pairs), pairs)
 
 
 def label_product_pairs(spark: SparkSession, root: str) -> DataFrame:

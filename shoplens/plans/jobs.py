@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from shoplens.operators import affinity as A
 from shoplens.operators import cleaning, clickstream, customers, documents, reports, revenue, sales
+from shoplens.session import new_run_dir
 from shoplens.sources import files, storage
 from shoplens.sources import tables as T
 from shoplens.sources.schemas import KEYS, schema
@@ -174,21 +175,24 @@ def visual_report_data(spark: SparkSession, root: str) -> DataFrame:
     state_rows = region.select(F.lit("state_revenue").alias("chart"), F.col("state").alias("key"),
                                F.col("region").alias("series"), F.col("revenue_m").alias("value"))
 
-    sessions = T.sessions(spark, root)
-    cooc = A.product_cooccurrence(sessions)
+    # Charts share their sources: each is worked out once.
+    run = new_run_dir(spark, "report_data")
+    products = storage.computed_once(A.session_products(T.sessions(spark, root)), f"{run}/session_products")
+    cooc = storage.computed_once(A.cooccurrence_of(products), f"{run}/pairs")
     pairs = reports.label_product_pairs(A.top_product_pairs(cooc), T.products(spark, root))
     pair_rows = pairs.select(F.lit("product_affinity"), F.col("pair_label"), F.lit("co_occurrence_count"),
                              F.col("co_occurrence_count").cast("double"))
-    base_rows = A.affinity_baseline(sessions, cooc).select(
+    base_rows = A.baseline_of(products, cooc).select(
         F.lit("product_affinity"), F.lit("baseline"), F.lit("expected_count_per_pair"),
         F.col("expected_count_per_pair"))
 
-    daily = sales.daily_sales_by_category(txns, T.products(spark, root), T.categories(spark, root))
+    daily = storage.computed_once(
+        sales.daily_sales_by_category(txns, T.products(spark, root), T.categories(spark, root)), f"{run}/daily_sales")
     trend = sales.category_revenue_trend(daily, sales.top_categories(daily))
     trend_rows = trend.select(F.lit("category_trend"), F.col("date").cast("string"), F.col("category_name"),
                               F.col("rolling_mean"))
 
-    summary = customers.user_lifetime_summary(txns)
+    summary = storage.computed_once(customers.user_lifetime_summary(txns), f"{run}/summary")
     seg = reports.report_labels(customers.segment_summary(
         customers.segmentation_tags(summary, customers.segmentation_thresholds(summary))))
     seg_rows = seg.select(F.lit("user_segments"), F.col("segment_title"), F.lit("user_count"),

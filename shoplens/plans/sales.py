@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from shoplens.operators import sales as S
+from shoplens.session import new_run_dir
+from shoplens.sources import storage
 from shoplens.sources import tables as T
 
 
@@ -27,7 +29,7 @@ def category_revenue_pivot(spark: SparkSession, root: str) -> DataFrame:
 
 
 def category_revenue_trend(spark: SparkSession, root: str, n: int = 5) -> DataFrame:
-    daily = daily_sales_by_category(spark, root)
+    daily = storage.computed_once(daily_sales_by_category(spark, root), new_run_dir(spark, "daily_sales"))
     return S.category_revenue_trend(daily, S.top_categories(daily, n))
 
 

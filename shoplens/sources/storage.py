@@ -107,3 +107,8 @@ def read_current(spark: SparkSession, target: str, fmt: str = "parquet", schema=
     for k, v in options.items():
         r = r.option(k, v)
     return r.load(path)
+
+
+def computed_once(df: DataFrame, path: str) -> DataFrame:
+    """``df`` written below ``path`` and read back, for results that several later steps share."""
+    return df.sparkSession.read.schema(df.schema).parquet(write_version(df, path))
