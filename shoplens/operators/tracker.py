@@ -157,10 +157,9 @@ def late_events(events: DataFrame, max_delay_seconds: int = 3600) -> DataFrame:
 def approx_top_viewed_products(events: DataFrame, k: int = 20) -> DataFrame:
     """The ``k`` most viewed products with their view counts.
 
-    Counting per product is a single aggregation with map-side combining, so
-    exact counts cost no more than a sketch here and meet any error bound;
-    repeated deliveries are removed by counting distinct event ids.  The
-    ranking is a distributed top-k.
+    Repeated deliveries are removed by counting distinct event ids, which
+    shuffles every id once; in return the counts are exact and meet any error
+    bound, however large a product's share.  The ranking is a distributed top-k.
     """
     v = events.filter((F.col("event_type") == PAGE_VIEW) & F.col("product_id").isNotNull())
     counts = v.groupBy("product_id").agg(F.count_distinct("event_id").alias("approx_views"))
