@@ -6,13 +6,15 @@ a run replaces what readers find there, and nothing is deleted.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoplens.operators import cleaning
 from shoplens.plans import clickstream, customers, jobs, revenue
 from shoplens.session import table_dir
-from shoplens.sources import files
+from shoplens.sources import files, two_way
 from shoplens.sources import tables as T
 from shoplens.sources.schemas import schema
 
@@ -33,6 +35,19 @@ def session_store_lookup(spark: SparkSession, root: str, user_id: str = "user_00
     return files.read_key(spark, target, "user_id", user_id).orderBy(F.desc("start_time"), "session_id")
 
 
+def two_way_session_lookup(spark: SparkSession, root: str, user_id: str = "user_000000007",
+                           date: dt.date = dt.date(2026, 8, 15)) -> DataFrame:
+    """The sessions of one user and those of one day, from one stored table that serves both.
+
+    ``<target>/_lookups`` has the number of files stored and read for each.
+    """
+    target = table_dir(spark, "sessions_two_way")
+    two_way.write_two_way(jobs.read_declared(spark, root, T.SESSIONS), target, "session_id", "user_id", "start_time")
+    columns = ["session_id", "user_id", "start_time", "duration_seconds", "conversion_status"]
+    of_user = two_way.rows_of_key(spark, target, "user_id", user_id).select(F.lit("user").alias("lookup"), *columns)
+    return of_user.union(two_way.rows_of_day(spark, target, "start_time", date).select(F.lit("date"), *columns))
+
+
 def write_state_revenue_csv(spark: SparkSession, root: str) -> DataFrame:
     """State revenue written as a headed CSV result and read back with its declared schema."""
     target = table_dir(spark, "state_revenue_csv")
@@ -86,6 +101,12 @@ SESSION_STORE_LOOKUP_SQL = """
 SELECT DISTINCT * FROM web_sessions WHERE user_id = 'user_000000007'
 """
 
+TWO_WAY_SESSION_LOOKUP_SQL = """
+WITH s AS (SELECT DISTINCT session_id, user_id, start_time, duration_seconds, conversion_status FROM web_sessions)
+SELECT 'user' AS lookup, * FROM s WHERE user_id = 'user_000000007'
+UNION ALL SELECT 'date', * FROM s WHERE CAST(timezone('UTC', start_time) AS DATE) = DATE '2026-08-15'
+"""
+
 DOCUMENT_STORE_LOAD_SQL = customers.USER_DOCUMENTS_SQL
 
 CLICKSTREAM_STORE_LOAD_SQL = clickstream.PRODUCT_DAILY_METRICS_SQL

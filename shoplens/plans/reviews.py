@@ -8,7 +8,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoplens.operators import attribution, audience, audit, cohorts, propensity, recommend
+from shoplens.operators import accounts, attribution, audience, audit, cohorts, edits, propensity, recommend, restock
 from shoplens.plans import refresh
 from shoplens.session import new_run_dir, table_dir
 from shoplens.sources import files, storage
@@ -39,6 +39,23 @@ def purchase_propensity(spark: SparkSession, root: str,
     return propensity.purchase_propensity(T.users(spark, root), T.sessions(spark, root), T.transactions(spark, root), cutoff)
 
 
+def restock_job(spark: SparkSession, root: str, cutoff: dt.datetime = dt.datetime(2026, 9, 15, tzinfo=dt.timezone.utc)) -> DataFrame:
+    """What every product is expected to sell in the two weeks from the cutoff on, and how much to buy in."""
+    target = table_dir(spark, "restock")
+    files.replace_table(restock.restock(T.products(spark, root), T.transactions(spark, root), cutoff), target)
+    return files.read_table(spark, target)
+
+
+def linked_accounts(spark: SparkSession, root: str) -> DataFrame:
+    """Groups of accounts that share network addresses, with the discounts they took."""
+    return accounts.linked_accounts(T.sessions(spark, root), T.transactions(spark, root))
+
+
+def document_edits(spark: SparkSession, root: str) -> DataFrame:
+    """Length and tokens of every shop text after each of its edits."""
+    return edits.document_edits(T.read(spark, root, "text_edits"))
+
+
 def audience_job(spark: SparkSession, root: str) -> DataFrame:
     """Store a summary of each day's visitors and buyers, and report the last 7 and 30 days of every date from these."""
     stored = refresh.take_in_audience(T.sessions(spark, root), T.transactions(spark, root), new_run_dir(spark, "audience"))
@@ -109,6 +126,21 @@ SELECT cohort_week, week_no, buyers, coalesce(active, 0) AS active_buyers,
 FROM g LEFT JOIN a USING (cohort_week, week_no)
 """
 
+LINKED_ACCOUNTS_SQL = """
+WITH RECURSIVE used AS (
+  SELECT DISTINCT geo_data.ip_address AS address, user_id FROM web_sessions WHERE geo_data.ip_address <> '' AND user_id IS NOT NULL
+),
+links AS (SELECT DISTINCT a.user_id AS a, b.user_id AS b FROM used a JOIN used b ON a.address = b.address AND a.user_id <> b.user_id),
+reach AS (SELECT a, b FROM links UNION SELECT r.a, l.b FROM reach r JOIN links l ON r.b = l.a),
+members AS (SELECT a AS user_id, min(b) AS group_id FROM reach GROUP BY a),
+o AS (SELECT DISTINCT transaction_id, user_id, discount FROM shop_transactions),
+per_group AS (
+  SELECT group_id, count(DISTINCT user_id) AS accounts, count(transaction_id) AS orders, coalesce(sum(discount), 0) AS discount
+  FROM members LEFT JOIN o USING (user_id) GROUP BY group_id
+)
+SELECT user_id, group_id, accounts, orders, discount FROM members JOIN per_group USING (group_id)
+"""
+
 STORE_AUDIT_SQL = """
 WITH o AS (SELECT DISTINCT ON (transaction_id) * FROM shop_transactions)
 SELECT 'order_user' AS rule, transaction_id AS record_id FROM o

@@ -50,6 +50,8 @@ PAGE_EVENTS_DDL = (
 
 STOCK_REQUESTS_DDL = "request_id bigint, product_id string, requested_at timestamp, quantity int"
 
+TEXT_EDITS_DDL = "edit_id bigint, doc_id bigint, edited_at timestamp, position int, removed int, inserted string"
+
 DDL = {
     "shop_categories": CATEGORIES_DDL,
     "shop_products": PRODUCTS_DDL,
@@ -58,6 +60,7 @@ DDL = {
     "shop_transactions": TRANSACTIONS_DDL,
     "page_events": PAGE_EVENTS_DDL,
     "stock_requests": STOCK_REQUESTS_DDL,
+    "text_edits": TEXT_EDITS_DDL,
 }
 
 # First column of each table: its natural key.
@@ -69,6 +72,7 @@ KEYS = {
     "shop_transactions": "transaction_id",
     "page_events": "event_id",
     "stock_requests": "request_id",
+    "text_edits": "edit_id",
 }
 
 

@@ -85,11 +85,12 @@ SESSIONS = [
 
 PAGE_EVENTS: list[dict] = []
 STOCK_REQUESTS: list[dict] = []
+TEXT_EDITS: list[dict] = []
 
 TABLES = {
     "shop_categories": CATEGORIES, "shop_products": PRODUCTS, "shop_users": USERS,
     "shop_transactions": TRANSACTIONS, "web_sessions": SESSIONS, "page_events": PAGE_EVENTS,
-    "stock_requests": STOCK_REQUESTS,
+    "stock_requests": STOCK_REQUESTS, "text_edits": TEXT_EDITS,
 }
 
 

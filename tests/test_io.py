@@ -172,6 +172,8 @@ def test_hot_user_spreads_over_files_and_lookup_opens_only_its_own(spark, root):
     found = files.read_key(spark, target, "user_id", "user_000000007")
     assert same_multiset(found, sessions.where("user_id = 'user_000000007'"))
     assert len(found.inputFiles()) < len(sizes) / 2
+    report = files.read_table(spark, f"{target}/_lookups").first()
+    assert 0 < report["files_read"] < report["files_stored"] / 4
     assert files.read_key(spark, target, "user_id", "nobody").count() == 0
 
 

@@ -24,6 +24,8 @@ from tests.conftest import assert_same_rows, duck, spark_rows
 
 CASES = {
     "product_recommendations": (reviews.product_recommendations, reviews.PRODUCT_RECOMMENDATIONS_SQL),
+    "linked_accounts": (reviews.linked_accounts, reviews.LINKED_ACCOUNTS_SQL),
+    "two_way_session_lookup": (exports.two_way_session_lookup, exports.TWO_WAY_SESSION_LOOKUP_SQL),
     "order_attribution": (reviews.order_attribution, reviews.ORDER_ATTRIBUTION_SQL),
     "buyer_cohorts": (reviews.buyer_cohorts, reviews.BUYER_COHORTS_SQL),
     "store_audit_job": (reviews.store_audit_job, reviews.STORE_AUDIT_SQL),
