@@ -34,7 +34,7 @@ def vocabulary(name: str, folder: str | None = None) -> str:
 class PieceEncoder:
     """Ids as bytes (little-endian, four per id), with a bounded memory of pieces.
 
-    Special tokens' names inside a text count as ordinary text.
+    Special tokens' names inside a text count as ordinary text, unless ``encode_texts`` is told otherwise.
     """
 
     def __init__(self, path: str, remembered: int = 700_000):
@@ -43,6 +43,9 @@ class PieceEncoder:
 
         self._tokenizer = Tokenizer.from_file(path)
         self._separator = self._tokenizer.token_to_id(SEPARATOR)
+        self._special = {
+            token.content: int(i).to_bytes(ID_BYTES, "little")
+            for i, token in self._tokenizer.get_added_tokens_decoder().items() if token.special}
         self._remembered = remembered
         self._ids: dict[str, bytes] = {}
         self._older: dict[str, bytes] = {}
@@ -54,11 +57,19 @@ class PieceEncoder:
         self.learn(set(pieces))
         return list(map(self._ids.__getitem__, pieces))
 
-    def encode_texts(self, texts: Iterable[str | None], together: int = 1_000_000) -> Iterator[bytes]:
-        """Ids of each text in turn; about ``together`` characters are taken up at a time."""
+    def encode_texts(self, texts: Iterable[str | None], together: int = 1_000_000, special: bool = False) -> Iterator[bytes]:
+        """Ids of each text in turn; about ``together`` characters are taken up at a time.
+
+        With ``special``, the names of special tokens are those tokens, as in a plain call of the tokenizer.
+        """
         waiting: list[list[str]] = []
         size = 0
         for text in texts:
+            if special and text and any(map(text.__contains__, self._special)):
+                yield from self._joined(waiting)
+                waiting, size = [], 0
+                yield self._with_special(text)
+                continue
             waiting.append(self._pieces.findall(text.lower() if self._folds_case and text.isascii() else text) if text else [])
             size += len(text or "")
             if size >= together:
@@ -66,6 +77,12 @@ class PieceEncoder:
                 waiting, size = [], 0
         yield from self._joined(waiting)
 
+    def _with_special(self, text: str) -> bytes:
+        """Ids of a text that names special tokens; what stands between them is encoded by itself."""
+        parts = re.split(f"({'|'.join(map(re.escape, self._special))})", text)
+        between = self.encode_texts(parts[::2])
+        return b"".join(self._special[part] if i % 2 else next(between) for i, part in enumerate(parts))
+
     def _joined(self, texts: list[list[str]]) -> Iterator[bytes]:
         self.learn(set().union(*texts))
         for pieces in texts:

@@ -113,7 +113,7 @@ def pieces(documents: DataFrame, vocabulary: str, length: int, end_id: int) -> D
         for batch in batches:
             rows = []
             texts = (t.as_py() for t in batch["text"])
-            for doc_id, ids in zip(batch["doc_id"].to_pylist(), encoder(vocabulary).encode_texts(texts)):
+            for doc_id, ids in zip(batch["doc_id"].to_pylist(), encoder(vocabulary).encode_texts(texts, special=True)):
                 ids += end
                 for at in range(0, len(ids), length * ID_BYTES):
                     part = ids[at:at + length * ID_BYTES]

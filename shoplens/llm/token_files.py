@@ -204,7 +204,7 @@ def write_tokens(documents: DataFrame, vocabulary: str, end_id: int = 1) -> Data
         def encoded() -> Iterator[tuple[int | None, bytes]]:
             for batch in batches:
                 texts = (t.as_py() for t in batch["text"])
-                for doc_id, ids in zip(batch["doc_id"].to_pylist(), encoder(vocabulary).encode_texts(texts)):
+                for doc_id, ids in zip(batch["doc_id"].to_pylist(), encoder(vocabulary).encode_texts(texts, special=True)):
                     yield doc_id, ids + end
 
         with store.open_output_stream(path) as sink:

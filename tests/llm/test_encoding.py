@@ -12,16 +12,18 @@ from shoplens.llm.encoding import PieceEncoder, vocabulary
 from shoplens.llm.token_counts import CONTACTS, NUMBERS
 
 
+@pytest.mark.parametrize("special", [False, True])
 @pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
-def test_ids_are_those_of_the_whole_text(name):
+def test_ids_are_those_of_the_whole_text(name, special):
     whole = Tokenizer.from_file(vocabulary(name))
-    whole.encode_special_tokens = True
+    whole.encode_special_tokens = not special
     chance = random.Random(5)
-    words = ["Don't", "STOP.", "über", "É", "x1,", "\x1c", "12", "<|endoftext|>", "​", "ΑΣ", *map(str, range(200))]
+    words = ["Don't", "STOP.", "über", "É", "x1,", "\x1c", "12", "<|endoftext|>",
+             "a<|endoftext|><|endoftext|>b", "<|startoftext|>", "<|ENDOFTEXT|>", "​", "ΑΣ", *map(str, range(200))]
     texts = ["", " ", "\n\t", *("".join(
         chance.choice(words) + chance.choice([" ", "\n", "  ", "\x85", "　"]) for _ in range(30)) for _ in range(60))]
     pieces = PieceEncoder(vocabulary(name), remembered=50)
-    for text, ids in zip(texts, pieces.encode_texts(texts, together=500), strict=True):
+    for text, ids in zip(texts, pieces.encode_texts(texts, together=500, special=special), strict=True):
         assert np.frombuffer(ids, "<u4").tolist() == whole.encode(text, add_special_tokens=False).ids, repr(text)
 
 
