@@ -61,7 +61,7 @@ FEATURES = [
 
 
 def candidates(documents: DataFrame) -> DataFrame:
-    """Rows (doc_id, path, word, value, named, lead): every possible secret.
+    """Rows (doc_id, text_hash, path, word, value, named, lead): every possible secret.
 
     ``word`` counts the words of the text before it, ``lead`` has the last
     characters before it, and ``named`` says whether it is assigned to a
@@ -71,14 +71,16 @@ def candidates(documents: DataFrame) -> DataFrame:
     parts = [F.regexp_extract_all("text", F.lit(rf"(?s)\G.*?{FOUND}"), F.lit(group)).alias(name)
              for group, name in enumerate(["upto", "assigned", "run"])]
     path = F.coalesce(F.col("source"), F.lit("")) if "source" in documents.columns else F.lit("")
-    found = documents.select("doc_id", path.alias("path"), "text").where(F.col("text").rlike(FOUND)).select("doc_id", "path", *parts)
+    found = documents.select("doc_id", path.alias("path"), "text").where(F.col("text").rlike(FOUND)).select(
+        "doc_id", F.xxhash64("text").alias("text_hash"), "path", *parts)
     gaps = F.transform("upto", lambda part: F.size(F.split(part, r"\s+")) - 1)
     ends = F.aggregate(gaps, F.array(F.lit(0)), lambda sums, n: F.concat(sums, F.array(F.element_at(sums, -1) + n)))
-    each = found.withColumn("words", ends).select("doc_id", "path", F.explode(F.arrays_zip("upto", "assigned", "run", "words")).alias("f"))
+    each = found.withColumn("words", ends).select(
+        "doc_id", "text_hash", "path", F.explode(F.arrays_zip("upto", "assigned", "run", "words")).alias("f"))
     value = F.concat("f.assigned", "f.run")
     lead = F.left("f.upto", F.length("f.upto") - F.length(value))
     return each.where(F.length(value) > 0).select(
-        "doc_id", "path", (F.col("f.words") + F.size(F.split(lead, r"\s+")) - 1).alias("word"), value.alias("value"),
+        "doc_id", "text_hash", "path", (F.col("f.words") + F.size(F.split(lead, r"\s+")) - 1).alias("word"), value.alias("value"),
         (F.length("f.assigned") > 0).alias("named"), F.right(lead, F.lit(200)).alias("lead"))
 
 
@@ -134,7 +136,7 @@ def training_sample(examples: DataFrame, rows_per_label: int) -> DataFrame:
 
 def scan(documents: DataFrame, labelled: DataFrame | None = None, training_rows: int = 50_000, trees: int = 20,
          threshold: float = 0.5, seed: int = 7) -> DataFrame:
-    """Rows (doc_id, word, value, score, is_secret), one per candidate in any text.
+    """Rows (doc_id, word, value, score, is_secret, text_hash), one per candidate in any text.
 
     ``labelled`` has described candidates with a label of 0 or 1; without it, the
     documents' own candidates are labelled by form.  The forest is trained on up to
@@ -143,7 +145,7 @@ def scan(documents: DataFrame, labelled: DataFrame | None = None, training_rows:
     that label is every score.
     """
     # The steps below read the candidates several times; stored, the texts are searched only once.
-    found = stored(described(candidates(documents)).select("doc_id", "word", "value", *FEATURES), "candidates")
+    found = stored(described(candidates(documents)).select("doc_id", "text_hash", "word", "value", *FEATURES), "candidates")
     examples = (labelled_by_form(found) if labelled is None else labelled).where("label is not null")
     sample = stored(training_sample(examples, training_rows), "labelled")
     training = VectorAssembler(inputCols=FEATURES, outputCol="features").transform(sample)
@@ -155,15 +157,17 @@ def scan(documents: DataFrame, labelled: DataFrame | None = None, training_rows:
         forest = RandomForestClassifier(numTrees=trees, maxDepth=6, seed=seed, bootstrap=False).fit(training)
         scored = forest.transform(VectorAssembler(inputCols=FEATURES, outputCol="features").transform(found)).withColumn(
             "score", vector_to_array("probability")[1])
-    return scored.select("doc_id", "word", "value", "score", (F.col("score") >= threshold).alias("is_secret"))
+    return scored.select("doc_id", "word", "value", "score", (F.col("score") >= threshold).alias("is_secret"), "text_hash")
 
 
 def masked(documents: DataFrame, findings: DataFrame, mask: str = "[secret]") -> DataFrame:
     """The documents with every found secret replaced in their texts; columns and other rows stay as they are.
 
-    Short secrets are replaced only where they are no part of a longer word.
+    Short secrets are replaced only where they are no part of a longer word.  Findings belong to
+    a document's id and text, so rows without an id, or with a repeated one, are masked like any other.
     """
-    values = findings.where("is_secret").groupBy("doc_id").agg(
+    key = ["doc_id", "text_hash"]
+    values = findings.where("is_secret").groupBy(*(F.col(c).alias(f"_{c}") for c in key)).agg(
         F.array_sort(F.collect_set("value"), lambda a, b: F.length(b) - F.length(a)).alias("_secrets"))
     literal = mask.replace("\\", r"\\").replace("$", r"\$")
 
@@ -172,6 +176,7 @@ def masked(documents: DataFrame, findings: DataFrame, mask: str = "[secret]") ->
         return F.when(F.length(secret) < 16, F.regexp_replace(text, quoted, F.lit(literal))).otherwise(
             F.replace(text, secret, F.lit(mask)))
 
-    return documents.join(values, "doc_id", "left").withColumn(
+    same = (F.xxhash64("text") == F.col("_text_hash")) & F.col("doc_id").eqNullSafe(F.col("_doc_id"))
+    return documents.join(values, same, "left").withColumn(
         "text", F.when(F.col("_secrets").isNull(), F.col("text")).otherwise(F.aggregate("_secrets", F.col("text"), clean))).select(
         *documents.columns)
