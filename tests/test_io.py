@@ -3,6 +3,7 @@ clustered layout, raw JSON with broken and absent files, restartable loads."""
 
 from __future__ import annotations
 
+import gzip
 import os
 import uuid
 
@@ -118,6 +119,32 @@ def test_raw_json_arrays_with_broken_and_absent_files(spark, tmp_path):
         ("sessions_0.json", 2), ("sessions_1.json", 0)}
 
 
+def test_a_json_array_file_is_read_by_several_tasks(spark, tmp_path):
+    # Records and damages made up for the test; each file says what it should give.
+    row = '{"session_id": "%s", "referrer": "}, {[\\\\\\" \\\\", "page_views": [{"page_type": "home"}]}'
+    many = ", ".join(row % i for i in range(200))
+    texts = {"all good.json": f"[{many}]\n", "open.json": f"[{many}", "cut.json": f'[{many}, {{"session_id": "c', "comma.json": f"[{row} {row}]",
+             "number.json": f"[1, {row}]", "bad.json": f'[{row}, {{"session_id" 1}}]', "empty.json": "[ ]", "one.json": row % "one"}
+    for name, text in texts.items():
+        (tmp_path / name).write_text(text)
+    (tmp_path / "packed.json.gz").write_bytes(gzip.compress(f"[{row % 'packed'}]".encode()))
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "5000")
+    try:
+        out = raw_json.ingest_json(spark, [str(p) for p in tmp_path.iterdir()], schema(T.SESSIONS), f"{tmp_path}/out")
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    rows = out.rows.collect()
+    assert sorted(r["session_id"] for r in rows) == sorted([*map(str, range(200)), "one", "packed"])
+    assert {(r["referrer"], r["page_views"][0]["page_type"]) for r in rows} == {('}, {[\\" \\', "home")}
+    read = {r["file_name"]: (r["records_read"], r["rows_read"]) for r in out.per_file.collect()}
+    broken = {"open.json", "cut.json", "comma.json", "number.json", "bad.json"}
+    assert read == {"all%20good.json": (200, 200), "one.json": (1, 1), "packed.json.gz": (1, 1), **dict.fromkeys(broken, (1, 0))}
+    assert sorted(r["file_name"] for r in out.quarantine.collect()) == sorted(broken)
+    written = storage.list_files(spark, storage.current_version(spark, f"{tmp_path}/out/_staged"))
+    assert sum("/part-" in f for f in written) > len(texts)
+
+
 def test_json_lines_keep_the_good_values_of_every_record(spark, tmp_path):
     (tmp_path / "orders.json").write_text(  # lines made up for the test, some deliberately wrong
         '{"transaction_id": "a", "total": 12.34, "items": [{"product_id": "p", "quantity": 2}]}\n'
