@@ -34,8 +34,12 @@ def _text(c):
 
 
 def sessions_to_cells(sessions: DataFrame) -> DataFrame:
-    """Flatten each session into session, geo, device and activity cells."""
-    s = distinct_sessions(sessions)
+    """Flatten each session into session, geo, device and activity cells.
+
+    Sessions are dealt out by row key while they are still compact, so that merging the
+    many cells of a key afterwards moves no cell.
+    """
+    s = distinct_sessions(sessions.withColumn("row_key", session_row_key()).repartition("row_key"))
     fixed = [
         _cell("session", "session_id", _text(F.col("session_id"))),
         _cell("session", "duration_seconds", _text(F.col("duration_seconds"))),
@@ -67,7 +71,7 @@ def sessions_to_cells(sessions: DataFrame) -> DataFrame:
         ),
     )
     cells = F.concat(F.array(*fixed), views, carts)
-    return s.select("session_id", session_row_key().alias("row_key"), F.inline(cells)).select(
+    return s.select("session_id", "row_key", F.inline(cells)).select(
         "session_id", "row_key", "family", "qualifier", "value"
     )
 
