@@ -94,7 +94,10 @@ def cells_to_sessions(cells: DataFrame) -> DataFrame:
     null fields.  Views are ordered by view time, then seq; views with no
     valid time sort last.
     """
-    act = cells.filter(F.col("family") == "activity")
+    # Other cells only tell that their row key exists, so they go along without their contents.
+    activity = F.col("family") == "activity"
+    act = cells.select(*[c for c in cells.columns if c in ("session_id", "row_key")],
+                       *[F.when(activity, F.col(c)).alias(c) for c in ("family", "qualifier", "value")])
     if "session_id" in cells.columns:
         act = upsert_cells(act)
     q = F.col("qualifier")
@@ -111,37 +114,26 @@ def cells_to_sessions(cells: DataFrame) -> DataFrame:
     in_range = (ms > 0) & (millis <= F.lit(253402300799999)) & (millis >= F.lit(-62135596800000))
     view_time = F.when(in_range, F.timestamp_millis(F.when(in_range, millis).otherwise(F.lit(0))))
     payload = F.from_json(F.col("value"), VIEW_PAYLOAD)
-    pv = act.filter(q.startswith("pv_")).select(
-        "row_key",
-        F.struct(
-            view_time.isNull().alias("_late"), view_time.alias("view_time"), seq.alias("seq"),
-            ptype.alias("page_type"), payload["product_id"].alias("product_id"),
-            payload["category_id"].alias("category_id"), payload["duration"].alias("duration"),
-        ).alias("v"),
-    )
-    views = pv.groupBy("row_key").agg(F.array_sort(F.collect_list("v")).alias("_v"))
-    views = views.select(
-        "row_key",
-        F.transform("_v", lambda e: F.struct(e["view_time"].alias("view_time"), e["page_type"].alias("page_type"),
-                                             e["seq"].alias("seq"), e["product_id"].alias("product_id"),
-                                             e["category_id"].alias("category_id"),
-                                             e["duration"].alias("duration"))).alias("page_views"),
+    view = F.struct(
+        view_time.isNull().alias("_late"), view_time.alias("view_time"), seq.alias("seq"),
+        ptype.alias("page_type"), payload["product_id"].alias("product_id"),
+        payload["category_id"].alias("category_id"), payload["duration"].alias("duration"),
     )
     cart_payload = F.from_json(F.col("value"), CART_PAYLOAD)
-    cart = act.filter(q.startswith("cart_")).select(
-        "row_key", F.struct(F.substring(q, 6, 1 << 30).alias("k"),
-                            F.struct(cart_payload["quantity"].alias("quantity"),
-                                     cart_payload["price"].alias("price")).alias("v")).alias("e"),
-    )
-    carts = cart.groupBy("row_key").agg(F.map_from_entries(F.collect_list("e")).alias("cart"))
-    keys = cells.select("row_key").distinct()
-    empty_views = F.array().cast("array<struct<view_time:timestamp,page_type:string,seq:int,product_id:string,"
-                                 "category_id:string,duration:int>>")
-    empty_cart = F.create_map().cast("map<string,struct<quantity:int,price:decimal(18,2)>>")
-    return (
-        keys.join(views, "row_key", "left").join(carts, "row_key", "left")
-        .select("row_key", F.coalesce("page_views", empty_views).alias("page_views"),
-                F.coalesce("cart", empty_cart).alias("cart"))
+    entry = F.struct(F.substring(q, 6, 1 << 30).alias("k"),
+                     F.struct(cart_payload["quantity"].alias("quantity"), cart_payload["price"].alias("price")).alias("v"))
+    keyed = F.col("row_key").isNotNull()
+    rows = act.select("row_key", F.when(keyed & q.startswith("pv_"), view).alias("view"),
+                      F.when(keyed & q.startswith("cart_"), entry).alias("entry"))
+    # collect_list passes over nulls, so a key without views or cart cells gets empty ones.
+    rows = rows.groupBy("row_key").agg(F.array_sort(F.collect_list("view")).alias("views"), F.collect_list("entry").alias("cart"))
+    return rows.select(
+        "row_key",
+        F.transform("views", lambda e: F.struct(e["view_time"].alias("view_time"), e["page_type"].alias("page_type"),
+                                                e["seq"].alias("seq"), e["product_id"].alias("product_id"),
+                                                e["category_id"].alias("category_id"),
+                                                e["duration"].alias("duration"))).alias("page_views"),
+        F.map_from_entries("cart").alias("cart"),
     )
 
 

@@ -16,3 +16,8 @@ def shuffles(df) -> int:
 def test_merging_cells_moves_no_cell(spark):
     sessions = T.sessions(spark, os.path.join(data_root(), "sf0.001"))
     assert shuffles(cells.upsert_cells(cells.sessions_to_cells(sessions))) == 1
+
+
+def test_rebuilding_sessions_moves_no_cell(spark):
+    sessions = T.sessions(spark, os.path.join(data_root(), "sf0.001"))
+    assert shuffles(cells.cells_to_sessions(cells.sessions_to_cells(sessions))) == 1
