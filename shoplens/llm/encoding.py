@@ -14,13 +14,19 @@ import re
 from collections.abc import Iterable, Iterator
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 
 # The characters of Unicode's White_Space property.
 WHITE_SPACE = "\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 PIECE = re.compile(f"[{WHITE_SPACE}]*[^{WHITE_SPACE}]+|[{WHITE_SPACE}]+")
-WORD = re.compile(f"[^{WHITE_SPACE}]+")
-# A letter or digit is never merged with the ASCII punctuation behind it.
-WORD_AND_POINTS = re.compile(r"(.*[^\W_])([!-/:-@\[-`{-~]+)", re.DOTALL)
+# The same characters in UTF-8: a mark for each byte of ASCII, and the others as numbers by their length.
+ASCII_SPACE = np.isin(np.arange(256), [*range(9, 14), 32])
+WIDE_SPACE = {size: [int.from_bytes(c) for i in range(128, 0x3001)
+                     if len(c := chr(i).encode("utf-8", "replace")) == size and re.match(f"[{WHITE_SPACE}]", chr(i))]
+              for size in (2, 3)}
+# A letter or digit is never merged with the ASCII punctuation behind it, but the dot that a small \u0130 ends in is.
+WORD_AND_POINTS = re.compile(r"(.*[^\W_\u0130])([!-/:-@\[-`{-~]+)", re.DOTALL)
 
 ID_BYTES = 4
 SEPARATOR = "<|endoftext|>"
@@ -31,6 +37,26 @@ def vocabulary(name: str, folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
+def cut_before_spaces(texts: pa.LargeStringArray) -> tuple[pa.LargeStringArray, np.ndarray]:
+    """All pieces of the texts in turn, and the number of pieces before each text and before the end.
+
+    A piece begins where a text does, or with ASCII white space after another character.
+    """
+    _, offsets, data = texts.buffers()
+    text_starts, raw = np.frombuffer(offsets, np.int64)[:len(texts) + 1], np.frombuffer(data, np.uint8)
+    space = ASCII_SPACE[raw]
+    begins = np.zeros(len(raw) + 1, bool)
+    begins[1:-1] = space[1:] > space[:-1]
+    wide = np.flatnonzero(begins[:-1])
+    wide = wide[raw[wide - 1] > 127]
+    last = sum(raw[wide - i].astype(np.int64) << 8 * (i - 1) for i in (1, 2, 3))
+    begins[wide[np.isin(last, WIDE_SPACE[3]) | np.isin(last & 0xFFFF, WIDE_SPACE[2])]] = False
+    begins[text_starts] = True
+    starts = np.flatnonzero(begins)
+    pieces = pa.LargeStringArray.from_buffers(len(starts) - 1, pa.py_buffer(starts), data)
+    return pieces, np.searchsorted(starts, text_starts)
+
+
 class PieceEncoder:
     """Ids as bytes (little-endian, four per id), with a bounded memory of pieces.
 
@@ -49,20 +75,19 @@ class PieceEncoder:
         self._remembered = remembered
         self._ids: dict[str, bytes] = {}
         self._older: dict[str, bytes] = {}
-        capital, small, apart = (self._tokenizer.encode(c, add_special_tokens=False).ids for c in ("A", "a", " \na\t"))
+        capital, small = (self._tokenizer.encode(c, add_special_tokens=False).ids for c in "Aa")
         self._folds_case = capital == small
-        self._pieces = WORD if apart == small else PIECE  # some vocabularies have no ids for white space
 
     def encode_pieces(self, pieces: list[str]) -> list[bytes]:
         self.learn(set(pieces))
         return list(map(self._ids.__getitem__, pieces))
 
-    def encode_texts(self, texts: Iterable[str | None], together: int = 1_000_000, special: bool = False) -> Iterator[bytes]:
+    def encode_texts(self, texts: Iterable[str | None], together: int = 4_000_000, special: bool = False) -> Iterator[bytes]:
         """Ids of each text in turn; about ``together`` characters are taken up at a time.
 
         With ``special``, the names of special tokens are those tokens, as in a plain call of the tokenizer.
         """
-        waiting: list[list[str]] = []
+        waiting: list[str] = []
         size = 0
         for text in texts:
             if special and text and any(map(text.__contains__, self._special)):
@@ -70,7 +95,7 @@ class PieceEncoder:
                 waiting, size = [], 0
                 yield self._with_special(text)
                 continue
-            waiting.append(self._pieces.findall(text.lower() if self._folds_case and text.isascii() else text) if text else [])
+            waiting.append(text or "")
             size += len(text or "")
             if size >= together:
                 yield from self._joined(waiting)
@@ -83,10 +108,15 @@ class PieceEncoder:
         between = self.encode_texts(parts[::2])
         return b"".join(self._special[part] if i % 2 else next(between) for i, part in enumerate(parts))
 
-    def _joined(self, texts: list[list[str]]) -> Iterator[bytes]:
-        self.learn(set().union(*texts))
-        for pieces in texts:
-            yield b"".join(map(self._ids.__getitem__, pieces))
+    def _joined(self, texts: list[str]) -> Iterator[bytes]:
+        column = pa.array(texts, pa.large_string())
+        pieces, firsts = cut_before_spaces(pc.ascii_lower(column) if self._folds_case else column)
+        coded = pieces.dictionary_encode()
+        ids = pa.array(self.encode_pieces(coded.dictionary.to_numpy(zero_copy_only=False).tolist()), pa.large_binary()).take(coded.indices)
+        _, offsets, data = ids.buffers()
+        bounds = np.frombuffer(offsets, np.int64)[firsts].tolist()
+        for start, end in zip(bounds, bounds[1:]):
+            yield data[start:end].to_pybytes()
 
     def learn(self, pieces: set[str]) -> None:
         """Make sure that the ids of all these pieces are in memory."""
